@@ -51,6 +51,7 @@ def shortest_double_text(x: float) -> str:
     one fraction digit (``5.0``, ``-0.5``); others as ``d.dddEn`` (``1.0E7``,
     ``1.5E-4``).
     """
+    x = float(x)
     if math.isnan(x):
         return "NaN"
     if math.isinf(x):

@@ -60,7 +60,10 @@ def encode_number(number: str | Column) -> Column:
     hex_bytes = []
     for i in range(MAX_VARINT_BYTES):
         rest = F.shiftrightunsigned(v, 7 * i)
-        more = F.shiftrightunsigned(v, 7 * (i + 1)) != F.lit(0)
+        # The tenth byte is always the last; Java masks shift distances to six
+        # bits, so shifting by 70 would not give zero.
+        last = i == MAX_VARINT_BYTES - 1
+        more = F.lit(False) if last else F.shiftrightunsigned(v, 7 * (i + 1)) != F.lit(0)
         byte = rest.bitwiseAND(F.lit(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
         text = F.lpad(F.hex(byte), 2, "0")
         hex_bytes.append(text if i == 0 else F.when(rest != F.lit(0), text).otherwise(F.lit("")))
