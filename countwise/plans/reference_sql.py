@@ -1,0 +1,45 @@
+"""DuckDB SQL stating what some of the jobs return, used to test them.
+
+Each ``sql/NAME.sql`` file computes the result of the job ``NAME`` (or of a job
+that shares it) over views named after the input tables. SQL exists only where
+it can state the result exactly; jobs whose results depend on byte-level codecs
+(UTF-8 repair, protobuf varints) or on sketches have none.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+from countwise.functions.numbers import non_ascii_digits
+
+# Job name -> SQL file computing its result.
+SQL_FILES = {
+    "word_frequency": "word_frequency",
+    "word_frequency_stream": "word_frequency",
+    "word_frequency_lines": "word_frequency_lines",
+    "count_words": "count_words",
+    "extract_words": "extract_words",
+    "word_frequency_per_file": "word_frequency_per_file",
+    "line_length_stats": "line_length_stats",
+    "count_blank_lines": "count_blank_lines",
+    "line_stats_per_file": "line_stats_per_file",
+    "line_length_stats_stream": "line_length_figures",
+    "flatten_grouped_pairs": "grouped_pair_lines",
+    "regional_mean": "regional_mean",
+    "regional_mean_by_country": "regional_mean_by_country",
+    "recent_case_records": "recent_case_records",
+    "distinct_location_names": "distinct_location_names",
+    "cogroup_by_location": "cogroup_by_location",
+}
+
+
+def sql_for(file_name: str) -> str:
+    """Text of ``sql/<file_name>.sql`` with the digit placeholders filled in."""
+    text = resources.files("countwise.plans").joinpath("sql", f"{file_name}.sql").read_text(encoding="utf-8")
+    digits, values = non_ascii_digits()
+    return text.replace("{digits}", digits).replace("{digit_values}", values)
+
+
+def all_queries() -> dict[str, str]:
+    """Job name -> DuckDB SQL for every job that has one."""
+    return {job: sql_for(f) for job, f in SQL_FILES.items()}

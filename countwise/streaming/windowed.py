@@ -26,6 +26,21 @@ from countwise.streaming.runner import drain
 ARRIVAL_STAMP = "stamped_at"
 
 
+def watermarked_window_means(
+    rows: DataFrame,
+    time_col: str,
+    value: str = "number",
+    size: str = DEFAULT_WINDOW,
+    lateness: str = "0 seconds",
+) -> DataFrame:
+    """Streaming ``window_start, window_end, mean`` of ``value`` per window of
+    ``time_col``, emitted once the watermark (latest time seen minus
+    ``lateness``) passes the window's end. Rows behind the watermark are
+    dropped, since their window was already emitted."""
+    rows = rows.select(time_col, value).withWatermark(time_col, lateness)
+    return window_means(rows, time_col, value, size)
+
+
 def closed_window_means(
     messages: DataFrame,
     time_col: str | None = "arrival_time",
@@ -42,8 +57,7 @@ def closed_window_means(
     if time_col is None:
         rows = stamp_arrival(rows, ARRIVAL_STAMP)
         time_col = ARRIVAL_STAMP
-    rows = rows.select(time_col, "number").withWatermark(time_col, lateness)
-    return window_means(rows, time_col, "number", size)
+    return watermarked_window_means(rows, time_col, "number", size, lateness)
 
 
 def append_window_means(
