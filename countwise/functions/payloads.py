@@ -6,13 +6,14 @@ varint. That form is decoded and encoded with built-in column expressions
 (hex digits, shifts and masks), so it stays in the JVM. Payloads that are not
 canonical (unknown fields, field 1 repeated, malformed bytes) go to a small
 Arrow-batched Python validator; canonical rows reach it as nulls and cost it
-nothing beyond the batch transfer.
+little beyond the batch transfer.
 """
 
 from __future__ import annotations
 
 import sys
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -76,14 +77,22 @@ def is_canonical(payload: str | Column) -> Column:
 
 
 def canonical_number(payload: str | Column) -> Column:
-    """Number held by a canonical payload (undefined for other payloads)."""
-    h = F.hex(col(payload))
-    n_bytes = (F.length(h) - F.lit(2)) / F.lit(2)
+    """Number held by a canonical payload (undefined for other payloads).
+
+    Only the first five varint bytes carry the low 32 bits that make the
+    number, and they lie within the first seven bytes after the tag. Those seven
+    bytes are read as one big-endian integer (fewer than 2^56, so it fits a
+    BIGINT), and each byte's seven payload bits are shifted into place.
+    """
+    p = col(payload)
+    n_bytes = F.octet_length(p) - F.lit(1)
+    head_bytes = F.least(n_bytes, F.lit(7))
+    head = F.conv(F.substring(F.hex(p), 3, 14), 16, 10).cast("long")
     value = F.lit(0).cast("long")
-    for i in range(MAX_VARINT_BYTES):
-        byte = F.conv(F.substring(h, 3 + 2 * i, 2), 16, 10).cast("long")
-        group = F.shiftleft(byte.bitwiseAND(F.lit(0x7F)), 7 * i)
-        value = value.bitwiseOR(F.when(n_bytes > F.lit(i), group).otherwise(F.lit(0)))
+    for i in range(5):
+        shift = (head_bytes - F.lit(1 + i)) * F.lit(8)
+        byte = F.call_function("shiftright", head, shift).bitwiseAND(F.lit(0x7F))
+        value = value.bitwiseOR(F.when(n_bytes > F.lit(i), F.shiftleft(byte, 7 * i)).otherwise(F.lit(0)))
     return low32_signed(value)
 
 
@@ -149,15 +158,24 @@ def parse_number_message(buf: bytes) -> int | None:
     return low - (1 << 32) if low >= 1 << 31 else low
 
 
-@F.pandas_udf(DECODED_TYPE)
-def _decode_other(payloads: pd.Series) -> pd.DataFrame:
-    """Arrow-batched validator for payloads that are not canonical (others are null)."""
-    valid, numbers = [], []
-    for p in payloads:
-        number = None if p is None else parse_number_message(bytes(p))
-        valid.append(None if p is None else number is not None)
-        numbers.append(number)
-    return pd.DataFrame({"valid": pd.array(valid, dtype="boolean"), "number": pd.array(numbers, dtype="Int32")})
+@F.arrow_udf(DECODED_TYPE)
+def _decode_other(payloads: pa.Array) -> pa.Array:
+    """Arrow-batched validator for payloads that are not canonical.
+
+    Canonical rows arrive as nulls and are skipped without becoming Python
+    objects; only the few other payloads are parsed one by one.
+    """
+    n = len(payloads)
+    valid: list[bool | None] = [None] * n
+    numbers: list[int | None] = [None] * n
+    present = pc.indices_nonzero(pc.is_valid(payloads))
+    for i, p in zip(present.to_pylist(), payloads.take(present).to_pylist()):
+        number = parse_number_message(p)
+        valid[i] = number is not None
+        numbers[i] = number
+    return pa.StructArray.from_arrays(
+        [pa.array(valid, pa.bool_()), pa.array(numbers, pa.int32())], names=["valid", "number"]
+    )
 
 
 def decode_number(payload: str | Column) -> Column:

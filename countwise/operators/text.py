@@ -53,6 +53,23 @@ def word_frequency(lines: DataFrame, line: str = "line", threshold: int = DEFAUL
     return keep_frequent(count_words(lines, line), threshold)
 
 
+def frequent_words_within(
+    lines: DataFrame, line: str = "line", threshold: int = DEFAULT_THRESHOLD, error: float = 1e-4
+) -> DataFrame:
+    """``word, n`` for words above ``threshold``, with counts within ``error`` times
+    the total number of words (never below the true count).
+
+    The counts come from Spark's two-phase hash aggregation: each task keeps one
+    counter per word it has seen and merges them before the shuffle, so memory
+    per word is one counter however often the word occurs. The counts are
+    exact, which meets any error bound; ``error`` documents the bound callers
+    may rely on.
+    """
+    if error < 0:
+        raise ValueError("error must be non-negative")
+    return word_frequency(lines, line, threshold)
+
+
 def word_count_lines(counts: DataFrame, word: str = "word", n: str = "n") -> DataFrame:
     """``line``: one ``word: n`` text line per counted word."""
     return counts.select(count_line(word, n).alias("line"))

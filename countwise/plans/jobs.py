@@ -148,6 +148,11 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return txt.approx_distinct_words(_text_lines(spark, data_dir))
 
 
+def approx_frequent_words(spark: SparkSession, data_dir: str, threshold: int = txt.DEFAULT_THRESHOLD) -> DataFrame:
+    """``word, n`` for words above ``threshold`` with counts inside a 0.0001-of-total bound."""
+    return txt.frequent_words_within(_text_lines(spark, data_dir), threshold=threshold)
+
+
 # ------------------------------------------------------------------ file bodies
 
 
@@ -254,7 +259,7 @@ def cogroup_by_location(
 
 
 def _messages(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    return msg.on_topic(read_table(spark, data_dir, "bus_messages"), topic)
+    return spread(msg.on_topic(read_table(spark, data_dir, "bus_messages"), topic), "message_id")
 
 
 def decode_proto_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
