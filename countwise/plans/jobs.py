@@ -41,7 +41,8 @@ FILES_PER_TRIGGER = 64
 # ------------------------------------------------------------------ text lines
 
 
-def _text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, line_no, line`` of the ``text_lines`` table, spread over the cores."""
     return spread(read_table(spark, data_dir, "text_lines").select("path", "line_no", "line"), "path", "line_no")
 
 
@@ -85,14 +86,14 @@ def word_frequency(spark: SparkSession, data_dir: str, threshold: int = txt.DEFA
 
     Also writes the ``word: n`` lines and logs the input's line metrics.
     """
-    counts, _, _ = frequent_words_to_text(_text_lines(spark, data_dir), run_folder(spark, "word_frequency"), threshold)
+    counts, _, _ = frequent_words_to_text(text_lines_of(spark, data_dir), run_folder(spark, "word_frequency"), threshold)
     return counts
 
 
 def word_frequency_lines(spark: SparkSession, data_dir: str, threshold: int = txt.DEFAULT_THRESHOLD) -> DataFrame:
     """The ``word: n`` lines the word-frequency job writes, read back: ``line``."""
     _, written, _ = frequent_words_to_text(
-        _text_lines(spark, data_dir), run_folder(spark, "word_frequency_lines"), threshold
+        text_lines_of(spark, data_dir), run_folder(spark, "word_frequency_lines"), threshold
     )
     return written
 
@@ -110,66 +111,67 @@ def word_frequency_of_files(
 
 def count_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word, n`` for every distinct lower-cased word of ``text_lines``."""
-    return txt.count_words(_text_lines(spark, data_dir))
+    return txt.count_words(text_lines_of(spark, data_dir))
 
 
 def extract_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """``path, line_no, position, word`` per word occurrence of ``text_lines``."""
-    return txt.extract_words(_text_lines(spark, data_dir), keep=["path", "line_no"])
+    return txt.extract_words(text_lines_of(spark, data_dir), keep=["path", "line_no"])
 
 
 def word_frequency_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """``path, word, n``: word counts within each source file."""
-    return txt.word_counts_per_group(_text_lines(spark, data_dir), "path")
+    return txt.word_counts_per_group(text_lines_of(spark, data_dir), "path")
 
 
 def line_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """``n_lines, total, shortest, longest, mean`` of line lengths in UTF-16 units."""
-    return txt.line_length_stats(_text_lines(spark, data_dir))
+    return txt.line_length_stats(text_lines_of(spark, data_dir))
 
 
 def count_blank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``blank_lines``: lines holding nothing above U+0020."""
-    return txt.count_blank_lines(_text_lines(spark, data_dir))
+    return txt.count_blank_lines(text_lines_of(spark, data_dir))
 
 
 def line_stats_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """``path, n_lines, blank_lines, total, longest`` for each source file."""
-    return txt.line_stats_per_group(_text_lines(spark, data_dir), "path")
+    return txt.line_stats_per_group(text_lines_of(spark, data_dir), "path")
 
 
 def approx_line_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """``q, length`` for the median, 90th and 99th percentile of line length."""
-    return txt.line_length_quantiles(_text_lines(spark, data_dir))
+    return txt.line_length_quantiles(text_lines_of(spark, data_dir))
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """``distinct_words``: sketch estimate of the number of distinct words."""
-    return txt.approx_distinct_words(_text_lines(spark, data_dir))
+    return txt.approx_distinct_words(text_lines_of(spark, data_dir))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, threshold: int = txt.DEFAULT_THRESHOLD) -> DataFrame:
     """``word, n`` for words above ``threshold`` with counts inside a 0.0001-of-total bound."""
-    return txt.frequent_words_within(_text_lines(spark, data_dir), threshold=threshold)
+    return txt.frequent_words_within(text_lines_of(spark, data_dir), threshold=threshold)
 
 
 # ------------------------------------------------------------------ file bodies
 
 
-def _blob_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def blob_lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``blob_id, line_no, line`` of every body in the ``text_blobs`` table."""
     blobs = spread(read_table(spark, data_dir, "text_blobs").select("blob_id", "body"), "blob_id")
     return lines_of_bodies(blobs)
 
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``blob_id, line_no, line`` for every line of the raw bodies in ``text_blobs``."""
-    return _blob_lines(spark, data_dir)
+    return blob_lines_of(spark, data_dir)
 
 
 def word_frequency_from_blobs(spark: SparkSession, data_dir: str, threshold: int = txt.DEFAULT_THRESHOLD) -> DataFrame:
     """Frequent words over the lines of raw bodies; also writes ``word: n`` lines."""
     counts, _, _ = frequent_words_to_text(
-        _blob_lines(spark, data_dir), run_folder(spark, "word_frequency_from_blobs"), threshold
+        blob_lines_of(spark, data_dir), run_folder(spark, "word_frequency_from_blobs"), threshold
     )
     return counts
 
@@ -182,7 +184,8 @@ def flatten_grouped_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ case reports
 
 
-def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_reports_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``case_reports`` table."""
     return read_table(spark, data_dir, "case_reports")
 
 
@@ -203,7 +206,7 @@ def regional_mean(
 ) -> DataFrame:
     """``location, name, mean``: trailing mean daily new cases of one country's
     locations, one row per region name. Also writes the ``location:(name);mean`` lines."""
-    means = reg.regional_mean(_reports(spark, data_dir), country, days, as_of)
+    means = reg.regional_mean(case_reports_of(spark, data_dir), country, days, as_of)
     staged, _ = regional_means_to_text(means, run_folder(spark, "regional_mean"))
     return staged
 
@@ -216,7 +219,7 @@ def regional_mean_lines(
     as_of: dt.date | str | None = REPORT_DATE,
 ) -> DataFrame:
     """The ``location:(name);mean`` lines of the regional-mean job, read back: ``line``."""
-    means = reg.regional_mean(_reports(spark, data_dir), country, days, as_of)
+    means = reg.regional_mean(case_reports_of(spark, data_dir), country, days, as_of)
     _, written = regional_means_to_text(means, run_folder(spark, "regional_mean_lines"))
     return written
 
@@ -225,7 +228,7 @@ def regional_mean_by_country(
     spark: SparkSession, data_dir: str, days: int = reg.DEFAULT_DAYS, as_of: dt.date | str | None = REPORT_DATE
 ) -> DataFrame:
     """``country_code, location, name, mean`` for every country's locations."""
-    return reg.regional_mean(_reports(spark, data_dir), None, days, as_of)
+    return reg.regional_mean(case_reports_of(spark, data_dir), None, days, as_of)
 
 
 def recent_case_records(
@@ -236,12 +239,12 @@ def recent_case_records(
     as_of: dt.date | str | None = REPORT_DATE,
 ) -> DataFrame:
     """``date, confirmed, location, subregion_name``: one country's recent reports."""
-    return reg.case_records(reg.recent_reports(_reports(spark, data_dir), country, days, as_of))
+    return reg.case_records(reg.recent_reports(case_reports_of(spark, data_dir), country, days, as_of))
 
 
 def distinct_location_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """``location, name``: every distinct location and region-name pairing."""
-    return reg.distinct_location_names(_reports(spark, data_dir))
+    return reg.distinct_location_names(case_reports_of(spark, data_dir))
 
 
 def cogroup_by_location(
@@ -252,64 +255,65 @@ def cogroup_by_location(
     as_of: dt.date | str | None = REPORT_DATE,
 ) -> DataFrame:
     """``location, names, values``: names ever seen beside recent daily values."""
-    return reg.cogroup_names_and_recent_values(_reports(spark, data_dir), country, days, as_of)
+    return reg.cogroup_names_and_recent_values(case_reports_of(spark, data_dir), country, days, as_of)
 
 
 # ------------------------------------------------------------------ bus messages
 
 
-def _messages(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+def messages_of(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    """Messages of one topic of the ``bus_messages`` table, spread over the cores."""
     return spread(msg.on_topic(read_table(spark, data_dir, "bus_messages"), topic), "message_id")
 
 
 def decode_proto_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """``message_id, number`` for the protobuf topic; a malformed payload fails the job."""
-    return msg.decode_proto_payloads(_messages(spark, data_dir, msg.PROTO_TOPIC))
+    return msg.decode_proto_payloads(messages_of(spark, data_dir, msg.PROTO_TOPIC))
 
 
 def encode_proto_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """``message_id, payload``: each message's number re-encoded canonically."""
-    rows = msg.with_number(_messages(spark, data_dir, msg.PROTO_TOPIC))
+    rows = msg.with_number(messages_of(spark, data_dir, msg.PROTO_TOPIC))
     return rows.select("message_id", encode_number("number").alias("payload"))
 
 
 def decode_text_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """``message_id, text`` for the text topic."""
-    return msg.decode_text_payloads(_messages(spark, data_dir, msg.TEXT_TOPIC))
+    return msg.decode_text_payloads(messages_of(spark, data_dir, msg.TEXT_TOPIC))
 
 
 def encode_text_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """``message_id, payload``: each protobuf message's number as decimal text."""
-    rows = msg.with_number(_messages(spark, data_dir, msg.PROTO_TOPIC))
+    rows = msg.with_number(messages_of(spark, data_dir, msg.PROTO_TOPIC))
     return rows.select("message_id", encode_text("number").alias("payload"))
 
 
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """``mean`` of every number on the protobuf topic; no row for an empty topic."""
-    return win.global_mean(msg.with_number(_messages(spark, data_dir, msg.PROTO_TOPIC)))
+    return win.global_mean(msg.with_number(messages_of(spark, data_dir, msg.PROTO_TOPIC)))
 
 
 def windowed_mean_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """``window_start, window_end, mean`` per minute of arrival, every window included."""
-    return win.window_means(msg.with_number(_messages(spark, data_dir, msg.PROTO_TOPIC)), "arrival_time")
+    return win.window_means(msg.with_number(messages_of(spark, data_dir, msg.PROTO_TOPIC)), "arrival_time")
 
 
 def windowed_mean_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """``window_start, window_end, mean`` per minute of publish time, leaving out
     messages that arrived after their window had closed."""
-    rows = win.on_time(msg.with_number(_messages(spark, data_dir, msg.PROTO_TOPIC)), "publish_time", "arrival_time")
+    rows = win.on_time(msg.with_number(messages_of(spark, data_dir, msg.PROTO_TOPIC)), "publish_time", "arrival_time")
     return win.window_means(rows, "publish_time")
 
 
 def stamp_arrival_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """``message_id, number, stamped_at``: decoded messages stamped with the job's clock."""
-    rows = msg.with_number(_messages(spark, data_dir, msg.PROTO_TOPIC)).select("message_id", "number")
+    rows = msg.with_number(messages_of(spark, data_dir, msg.PROTO_TOPIC)).select("message_id", "number")
     return msg.stamp_arrival(rows, "stamped_at")
 
 
 def conform_window_means(spark: SparkSession, data_dir: str, target: str = "window_means_wide") -> DataFrame:
     """Per-minute ``mean`` and count ``n`` held to the declared schema of ``target``."""
-    rows = msg.with_number(_messages(spark, data_dir, msg.PROTO_TOPIC))
+    rows = msg.with_number(messages_of(spark, data_dir, msg.PROTO_TOPIC))
     means = win.window_means(rows, "arrival_time", with_count=True)
     fields = conform_ops.declared_fields(read_table(spark, data_dir, "sink_fields"), target)
     return conform_ops.conform(means, fields, target)
@@ -322,7 +326,7 @@ def quarantine_proto_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     messages, unchanged, to a quarantine table.
     """
     folder = run_folder(spark, "quarantine_proto_payloads")
-    classified = stage(msg.classify_payloads(_messages(spark, data_dir, msg.PROTO_IMPORT_TOPIC)), f"{folder}/classified")
+    classified = stage(msg.classify_payloads(messages_of(spark, data_dir, msg.PROTO_IMPORT_TOPIC)), f"{folder}/classified")
     classified.where(F.col("valid")).select("message_id", "number").write.parquet(f"{folder}/decoded")
     classified.where(~F.col("valid")).drop("valid", "number").write.parquet(f"{folder}/quarantine")
     return classified.select("message_id", "valid", "number")

@@ -1,7 +1,7 @@
 """DuckDB SQL stating what some of the jobs return, used to test them.
 
-Each ``sql/NAME.sql`` file computes the result of the job ``NAME`` (or of a job
-that shares it) over views named after the input tables. SQL exists only where
+Each ``sql/*.sql`` file computes the result of one or more jobs (``SQL_FILES``
+maps job names to files) over views named after the input tables, in UTC. SQL exists only where
 it can state the result exactly; jobs whose results depend on byte-level codecs
 (UTF-8 repair, protobuf varints) or on sketches have none.
 """
@@ -30,6 +30,25 @@ SQL_FILES = {
     "recent_case_records": "recent_case_records",
     "distinct_location_names": "distinct_location_names",
     "cogroup_by_location": "cogroup_by_location",
+    "scan_sql_query": "recent_country_reports",
+    "filter_country": "country_reports",
+    "filter_trailing_days": "trailing_reports",
+    "project_record": "case_records",
+    "project_key_measure": "location_values",
+    "project_key_name": "location_names",
+    "int_or_default": "parsed_counts",
+    "distinct_pairs": "recent_location_names",
+    "mean_per_key": "recent_location_means",
+    "join_names_to_means": "regional_mean",
+    "conform_to_schema": "regional_mean",
+    "cogroup_by_key": "cogroup_by_location",
+    "split_on_non_letters": "non_letter_splits",
+    "filter_nonempty_tokens": "nonempty_tokens",
+    "utf16_length": "line_lengths",
+    "is_blank": "blank_lines",
+    "sink_text_shards": "all_lines",
+    "tumbling_window": "message_windows",
+    "stream_read_topic": "proto_topic_messages",
 }
 
 
