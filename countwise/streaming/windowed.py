@@ -37,7 +37,8 @@ def watermarked_window_means(
     ``time_col``, emitted once the watermark (latest time seen minus
     ``lateness``) passes the window's end. Rows behind the watermark are
     dropped, since their window was already emitted."""
-    rows = rows.select(time_col, value).withWatermark(time_col, lateness)
+    # A watermark needs TIMESTAMP; a TIMESTAMP_NTZ column is read in the session time zone.
+    rows = rows.select(F.col(time_col).cast("timestamp").alias(time_col), value).withWatermark(time_col, lateness)
     return window_means(rows, time_col, value, size)
 
 
