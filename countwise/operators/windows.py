@@ -38,8 +38,8 @@ def on_time(rows: DataFrame, event_col: str, arrival_col: str, size: str = DEFAU
     With zero allowed lateness, a row whose ``arrival_col`` is at or past the
     end of the ``event_col`` window it belongs to is dropped.
     """
-    end = F.window(event_col, size).end
-    return rows.where(F.col(arrival_col) < end)
+    with_window = rows.withColumn("_event_window", F.window(event_col, size))
+    return with_window.where(F.col(arrival_col) < F.col("_event_window.end")).drop("_event_window")
 
 
 def global_mean(rows: DataFrame, value: str = "number") -> DataFrame:

@@ -49,6 +49,13 @@ SQL_FILES = {
     "sink_text_shards": "all_lines",
     "tumbling_window": "message_windows",
     "stream_read_topic": "proto_topic_messages",
+    "lowercase_tokens": "lowercase_words",
+    "format_region_label": "region_labels",
+    "drop_late_rows": "on_time_messages",
+    "count_per_element": "count_words",
+    "filter_min_count": "word_frequency",
+    "flat_map_tokens": "extract_words",
+    "format_count_line": "word_frequency_lines",
 }
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from countwise.functions.numbers import int_or_zero
 from countwise.functions.payloads import encode_number
-from countwise.functions.text import is_blank, utf16_length
+from countwise.functions.formats import region_label
+from countwise.functions.text import is_blank, utf16_length, words
 from countwise.operators import conform as conform_ops
 from countwise.operators import messages as msg
 from countwise.operators import regional as reg
@@ -123,6 +124,13 @@ def cogroup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def format_region_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``location, name, label``: ``location:(name)`` for every distinct location
+    and region name of one country's recent reports."""
+    pairs = _recent_values(spark, data_dir).select("location", "name").distinct()
+    return pairs.select("location", "name", region_label("location", "name").alias("label"))
+
+
 def conform_to_schema(spark: SparkSession, data_dir: str, target: str = "regional_means") -> DataFrame:
     """The regional means held to the declared schema of ``target``."""
     means = reg.regional_mean(case_reports_of(spark, data_dir), as_of=REPORT_DATE)
@@ -151,6 +159,11 @@ def filter_nonempty_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lowercase_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, line_no, words``: each line's letter runs, lower-cased after splitting."""
+    return text_lines_of(spark, data_dir).select("path", "line_no", words("line").alias("words"))
+
+
 def utf16_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """``path, line_no, length``: each line's length in UTF-16 units."""
     return text_lines_of(spark, data_dir).select("path", "line_no", utf16_length("line").alias("length"))
@@ -184,6 +197,20 @@ def tumbling_window(spark: SparkSession, data_dir: str, size: str = win.DEFAULT_
     )
 
 
+def project_mean_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``mean``: the per-minute means of the protobuf topic as one-column rows,
+    their windows dropped, the shape of the output table's rows."""
+    means = win.window_means(msg.with_number(messages_of(spark, data_dir, msg.PROTO_TOPIC)), "arrival_time")
+    return means.select("mean")
+
+
+def drop_late_rows(spark: SparkSession, data_dir: str, size: str = win.DEFAULT_WINDOW) -> DataFrame:
+    """``message_id, publish_time, arrival_time``: protobuf messages that arrived
+    before the window of their publish time closed (zero allowed lateness)."""
+    rows = messages_of(spark, data_dir, msg.PROTO_TOPIC).select("message_id", "publish_time", "arrival_time")
+    return win.on_time(rows, "publish_time", "arrival_time", size)
+
+
 def sink_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append per-minute means to an output table, creating it on the first
     append; returns the table as read back."""
@@ -220,14 +247,18 @@ __all__ = [
     "cogroup_by_key",
     "conform_to_schema",
     "distinct_pairs",
+    "drop_late_rows",
     "filter_country",
     "filter_nonempty_tokens",
     "filter_trailing_days",
+    "format_region_label",
     "int_or_default",
     "join_names_to_means",
+    "lowercase_tokens",
     "mean_per_key",
     "project_key_measure",
     "project_key_name",
+    "project_mean_row",
     "project_record",
     "scan_sql_query",
     "sink_table_append",

@@ -105,6 +105,14 @@ def test_protobuf_jobs(spark, folder):
     batch = {k: sum(v) / len(v) for k, v in minutes.items()}
     got = {r.window_start.replace(tzinfo=None): r.mean for r in jobs.windowed_mean_batch(spark, folder).collect()}
     assert got.keys() == batch.keys() and all(got[k] == pytest.approx(batch[k], rel=1e-12) for k in got)
+    by_publish = collections.defaultdict(list)
+    for pub, arr, n in zip(pb.publish_time, pb.arrival_time, numbers):
+        start = pub.floor("min")
+        if arr < start + dt.timedelta(minutes=1):
+            by_publish[start.to_pydatetime().replace(tzinfo=None)].append(n)
+    on_time = {k: sum(v) / len(v) for k, v in by_publish.items()}
+    got = {r.window_start.replace(tzinfo=None): r.mean for r in jobs.windowed_mean_event_time(spark, folder).collect()}
+    assert got.keys() == on_time.keys() and all(got[k] == pytest.approx(on_time[k], rel=1e-12) for k in got)
     last = pb.arrival_time.max().to_pydatetime().replace(tzinfo=None)
     closed = {k: v for k, v in batch.items() if k + dt.timedelta(minutes=1) <= last}
     streamed = {r.window_start.replace(tzinfo=None): r.mean for r in jobs.windowed_mean(spark, folder).collect()}
