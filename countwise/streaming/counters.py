@@ -17,16 +17,18 @@ from countwise.sources.sinks import read_batches, write_batch_once
 from countwise.streaming.runner import drain
 
 
-def _log_changes(updates: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
+def _log_changes(updates: DataFrame, folder: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), folder, batch_id)
 
-    return drain(updates.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return drain(updates.writeStream.outputMode("update").foreachBatch(write), checkpoint, once=once)
 
 
-def running_line_figures(lines: DataFrame, folder: str, checkpoint: str, line: str = "line") -> StreamingQuery:
+def running_line_figures(
+    lines: DataFrame, folder: str, checkpoint: str, line: str = "line", once: bool = True
+) -> StreamingQuery:
     """Keep ``n_lines, blank_lines, total, shortest, longest`` current in ``folder``."""
-    return _log_changes(line_figures(lines, line), folder, checkpoint)
+    return _log_changes(line_figures(lines, line), folder, checkpoint, once)
 
 
 FIGURES_SCHEMA = "n_lines bigint, blank_lines bigint, total bigint, shortest bigint, longest bigint, batch_id bigint"
@@ -41,14 +43,19 @@ def current_line_figures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_word_frequency(
-    lines: DataFrame, folder: str, checkpoint: str, line: str = "line", threshold: int = DEFAULT_THRESHOLD
+    lines: DataFrame,
+    folder: str,
+    checkpoint: str,
+    line: str = "line",
+    threshold: int = DEFAULT_THRESHOLD,
+    once: bool = True,
 ) -> StreamingQuery:
     """Keep counts of words seen more than ``threshold`` times current in ``folder``.
 
     Counts only grow, so a word that passed the threshold stays in the result.
     The state store holds one count per distinct word.
     """
-    return _log_changes(keep_frequent(count_words(lines, line), threshold), folder, checkpoint)
+    return _log_changes(keep_frequent(count_words(lines, line), threshold), folder, checkpoint, once)
 
 
 WORD_COUNTS_SCHEMA = "word string, n bigint, batch_id bigint"

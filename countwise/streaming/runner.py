@@ -20,8 +20,13 @@ def start(writer: DataStreamWriter, checkpoint: str, once: bool = True, query_na
     return w.start()
 
 
-def drain(writer: DataStreamWriter, checkpoint: str, query_name: str | None = None) -> StreamingQuery:
-    """Run a stream over everything available and wait for it; errors propagate."""
-    q = start(writer, checkpoint, once=True, query_name=query_name)
-    q.awaitTermination()
+def drain(
+    writer: DataStreamWriter, checkpoint: str, query_name: str | None = None, once: bool = True
+) -> StreamingQuery:
+    """Run a stream over everything available and wait for it, errors
+    propagating; with ``once=False`` start it to run continuously and return
+    the running query instead."""
+    q = start(writer, checkpoint, once=once, query_name=query_name)
+    if once:
+        q.awaitTermination()
     return q

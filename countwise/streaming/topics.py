@@ -27,9 +27,10 @@ from countwise.streaming.runner import drain
 MESSAGE_SCHEMA = "message_id string, payload binary, publish_time timestamp"
 
 
-def append_to_folder(rows: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
-    """Append a stream's rows to a Parquet folder exactly once, then stop when drained."""
-    return drain(rows.writeStream.outputMode("append").format("parquet").option("path", folder), checkpoint)
+def append_to_folder(rows: DataFrame, folder: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Append a stream's rows to a Parquet folder exactly once; stop when drained
+    (``once``) or keep running."""
+    return drain(rows.writeStream.outputMode("append").format("parquet").option("path", folder), checkpoint, once=once)
 
 
 def read_topic(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
@@ -51,14 +52,14 @@ def numbers_as_text(messages: DataFrame, topic: str = PROTO_TOPIC) -> DataFrame:
     )
 
 
-def publish_text_topic(messages: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
+def publish_text_topic(messages: DataFrame, folder: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Publish the numbers of the protobuf topic as text messages into ``folder``."""
-    return append_to_folder(numbers_as_text(messages), folder, checkpoint)
+    return append_to_folder(numbers_as_text(messages), folder, checkpoint, once)
 
 
-def consume_text_topic(messages: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
+def consume_text_topic(messages: DataFrame, folder: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Deliver every text message's decoded text into the table ``folder``."""
-    return append_to_folder(text_messages(messages), folder, checkpoint)
+    return append_to_folder(text_messages(messages), folder, checkpoint, once)
 
 
 def publish_valid_numbers(
@@ -67,6 +68,7 @@ def publish_valid_numbers(
     quarantine_folder: str,
     checkpoint: str,
     topic: str = PROTO_IMPORT_TOPIC,
+    once: bool = True,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Import a protobuf topic: well-formed messages are published in canonical
     form to ``topic_folder``; malformed ones go unchanged to ``quarantine_folder``.
@@ -80,6 +82,6 @@ def publish_valid_numbers(
         "message_id", encode_number("number").alias("payload"), "publish_time"
     )
     bad = classified.where(~F.col("valid")).drop("valid", "number")
-    published = append_to_folder(good, topic_folder, f"{checkpoint}/published")
-    quarantined = append_to_folder(bad, quarantine_folder, f"{checkpoint}/quarantined")
+    published = append_to_folder(good, topic_folder, f"{checkpoint}/published", once)
+    quarantined = append_to_folder(bad, quarantine_folder, f"{checkpoint}/quarantined", once)
     return published, quarantined

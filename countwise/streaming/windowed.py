@@ -67,9 +67,11 @@ def append_window_means(
     folder: str,
     checkpoint: str,
     target: str = "window_means",
+    once: bool = True,
 ) -> StreamingQuery:
     """Append emitted windows to ``folder/windows`` and the conformed rows to
-    ``folder/table``; returns the finished (drained) query."""
+    ``folder/table``; returns the drained query, or the running one when
+    ``once`` is false."""
     windows, table = f"{folder}/windows", f"{folder}/table"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -78,7 +80,7 @@ def append_window_means(
         write_batch_once(conform(written, fields, target), table, batch_id)
 
     writer = means.writeStream.outputMode("append").foreachBatch(write)
-    return drain(writer, checkpoint)
+    return drain(writer, checkpoint, once=once)
 
 
 def read_window_means(spark, folder: str) -> DataFrame:

@@ -157,3 +157,21 @@ def test_encode_column_in_stream(spark, scratch):
     drain(stream.writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/ck")
     got = sorted(bytes(r.p).hex() for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == sorted(["0800", "08ffffffffffffffffff01", "08ac02"])
+
+
+def test_continuous_consumer_picks_up_new_files(spark, scratch):
+    import os
+
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    _messages_file(f"{src}/p0.parquet", [("1", "numbers-txt", b"12")])
+    messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(src)
+    q = topics.consume_text_topic(messages, f"{scratch}/delivered", f"{scratch}/ck", once=False)
+    try:
+        q.processAllAvailable()
+        _messages_file(f"{src}/p1.parquet", [("2", "numbers-txt", b"x\xffy"), ("3", "numbers-pb", b"\x08\x01")])
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    delivered = sorted((r.message_id, r.text) for r in spark.read.parquet(f"{scratch}/delivered").collect())
+    assert delivered == [("1", "12"), ("2", "x�y")]
