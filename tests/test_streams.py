@@ -174,4 +174,4 @@ def test_continuous_consumer_picks_up_new_files(spark, scratch):
     finally:
         q.stop()
     delivered = sorted((r.message_id, r.text) for r in spark.read.parquet(f"{scratch}/delivered").collect())
-    assert delivered == [("1", "12"), ("2", "x�y")]
+    assert delivered == [("1", "12"), ("2", "x\ufffdy")]
