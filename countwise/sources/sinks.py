@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,17 +39,30 @@ def batch_folder(folder: str, batch_id: int) -> str:
     return f"{folder.rstrip('/')}/batch-{batch_id:012d}"
 
 
+def rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename ``source`` to ``target`` on their file system (atomic where the
+    store supports it, as HDFS does)."""
+    fs, src = _fs_and_path(spark, source)
+    _, dst = _fs_and_path(spark, target)
+    return bool(fs.rename(src, dst))
+
+
 def write_batch_once(batch: DataFrame, folder: str, batch_id: int) -> None:
     """Write a micro-batch into its own sub-folder unless it was already committed.
 
-    A restarted stream replays the same batch id with the same rows; the
-    ``_SUCCESS`` marker of a finished write makes the replay a no-op, and an
-    unfinished one is overwritten. Each batch thus lands exactly once.
+    A restarted stream replays the same batch id with the same rows. Each
+    attempt writes to a fresh folder under ``_attempts`` and is published by
+    renaming it to ``batch-<id>``; a replay finds that folder and writes
+    nothing. Readers only see published batches, and nothing is ever deleted.
     """
+    spark = batch.sparkSession
     target = batch_folder(folder, batch_id)
-    if exists(batch.sparkSession, f"{target}/_SUCCESS"):
+    if exists(spark, target):
         return
-    batch.write.mode("overwrite").parquet(target)
+    attempt = f"{folder.rstrip('/')}/_attempts/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+    batch.write.mode("errorifexists").parquet(attempt)
+    if not rename(spark, attempt, target) and not exists(spark, target):
+        raise RuntimeError(f"could not publish {attempt} as {target}")
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:

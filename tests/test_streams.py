@@ -175,3 +175,13 @@ def test_continuous_consumer_picks_up_new_files(spark, scratch):
         q.stop()
     delivered = sorted((r.message_id, r.text) for r in spark.read.parquet(f"{scratch}/delivered").collect())
     assert delivered == [("1", "12"), ("2", "x\ufffdy")]
+
+
+def test_replayed_batch_is_written_once(spark, scratch):
+    from countwise.sources.sinks import write_batch_once
+
+    batch = spark.createDataFrame([(1,), (2,)], "x int")
+    write_batch_once(batch, f"{scratch}/log", 7)
+    write_batch_once(batch, f"{scratch}/log", 7)  # the same batch id replayed after a restart
+    write_batch_once(batch.limit(1), f"{scratch}/log", 8)
+    assert sorted(r.x for r in read_batches(spark, f"{scratch}/log").collect()) == [1, 1, 2]
