@@ -183,5 +183,5 @@ def test_replayed_batch_is_written_once(spark, scratch):
     batch = spark.createDataFrame([(1,), (2,)], "x int")
     write_batch_once(batch, f"{scratch}/log", 7)
     write_batch_once(batch, f"{scratch}/log", 7)  # the same batch id replayed after a restart
-    write_batch_once(batch.limit(1), f"{scratch}/log", 8)
+    write_batch_once(batch.where("x = 1"), f"{scratch}/log", 8)
     assert sorted(r.x for r in read_batches(spark, f"{scratch}/log").collect()) == [1, 1, 2]
