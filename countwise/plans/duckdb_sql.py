@@ -1,9 +1,10 @@
 """DuckDB SQL stating what some of the jobs return, used to test them.
 
 Each ``sql/*.sql`` file computes the result of one or more jobs (``SQL_FILES``
-maps job names to files) over views named after the input tables, in UTC. SQL exists only where
-it can state the result exactly; jobs whose results depend on byte-level codecs
-(UTF-8 repair, protobuf varints) or on sketches have none.
+maps job names to files) over views named after the input tables, in UTC.
+SQL exists only where it can state the result exactly; jobs whose results
+depend on byte-level codecs (UTF-8 repair, protobuf varints) or on sketches
+have none.
 """
 
 from __future__ import annotations

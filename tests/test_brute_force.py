@@ -1,4 +1,4 @@
-"""Jobs without reference SQL against plain-Python versions of the same rules,
+"""Jobs without DuckDB SQL against plain-Python versions of the same rules,
 on the smallest scale and on the small tables with nulls, repeats and repeated
 keys."""
 

@@ -33,7 +33,7 @@ def reports_df(spark, rows=REPORTS):
     return spark.createDataFrame([(dt.date.fromisoformat(d), *rest) for d, *rest in rows], SCHEMA)
 
 
-def test_regional_mean_fixture(spark):
+def test_regional_mean_edge_cases(spark):
     means = reg.regional_mean(reports_df(spark), as_of=AS_OF)
     lines = sorted(r.line for r in reg.regional_mean_lines(means).collect())
     assert lines == sorted(

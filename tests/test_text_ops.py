@@ -9,7 +9,7 @@ from countwise.plans import jobs
 from countwise.sources.sinks import write_text_lines
 from countwise.sources.tables import lines_of_bodies, read_text_files
 
-FIXTURE_LINES = ["Don't stop-me_now 42x", "", "\t \x01", "\u00a0", "Été, ÉTÉ été", "a\U0001F600"]
+EDGE_LINES = ["Don't stop-me_now 42x", "", "\t \x01", "\u00a0", "Été, ÉTÉ été", "a\U0001F600"]
 
 
 def lines_df(spark, lines):
@@ -25,11 +25,11 @@ def test_threshold_is_strict(spark):
     assert zero.agg(F.sum("n")).first()[0] == 101 * 2 + 100
 
 
-def test_line_length_stats_fixture(spark):
-    r = txt.line_length_stats(lines_df(spark, FIXTURE_LINES)).first()
+def test_line_length_stats_edge_cases(spark):
+    r = txt.line_length_stats(lines_df(spark, EDGE_LINES)).first()
     assert (r.n_lines, r.total, r.shortest, r.longest) == (6, 40, 0, 21)
     assert abs(r.mean - 40 / 6) < 1e-12
-    assert txt.count_blank_lines(lines_df(spark, FIXTURE_LINES)).first().blank_lines == 2
+    assert txt.count_blank_lines(lines_df(spark, EDGE_LINES)).first().blank_lines == 2
 
 
 def test_empty_input(spark):
@@ -41,7 +41,7 @@ def test_empty_input(spark):
 
 
 def test_per_file_figures_and_words(spark):
-    df = lines_df(spark, FIXTURE_LINES + ["été"])
+    df = lines_df(spark, EDGE_LINES + ["été"])
     per = {r.path: tuple(r)[1:] for r in txt.line_stats_per_group(df, "path").collect()}
     # f0 holds lines 1, 3, 5, 7; f1 lines 2, 4, 6.
     assert per == {"f0": (4, 1, 21 + 3 + 12 + 3, 21), "f1": (3, 1, 0 + 1 + 3, 3)}
