@@ -60,6 +60,20 @@ def recent_reports(
     return kept
 
 
+def latest_restatements(
+    reports: DataFrame, keys: tuple[str, ...] = ("location_key", "date"), version: str = "last_update"
+) -> DataFrame:
+    """One report per ``keys``: the restatement with the greatest ``version``.
+
+    Reports restated later supersede earlier versions, and identical copies
+    collapse. The choice is an aggregate with a map-side partial step, so a
+    location with many reports is reduced inside each task before the shuffle.
+    """
+    others = [c for c in reports.columns if c not in keys]
+    latest = reports.groupBy(*keys).agg(F.max_by(F.struct(*others), version).alias("_latest"))
+    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in others])
+
+
 def case_records(reports: DataFrame) -> DataFrame:
     """Typed records ``date, confirmed, location, subregion_name`` of kept reports,
     raw text and nulls unchanged; a null location fails the job."""
@@ -139,6 +153,22 @@ def regional_mean(
     return mean_per_location_name(values, keys)
 
 
+def regional_mean_latest(
+    reports: DataFrame,
+    country: str | None = DEFAULT_COUNTRY,
+    days: int = DEFAULT_DAYS,
+    as_of: dt.date | str | None = None,
+) -> DataFrame:
+    """:func:`regional_mean` counting each location and day once, by its latest
+    restatement, instead of every exported version."""
+    recent = recent_reports(reports, country, days, as_of).select(
+        "location_key", "date", "country_code", "subregion1_name", "new_confirmed", "last_update"
+    )
+    keys = ["country_code"] if country is None else []
+    values = location_values(latest_restatements(recent), keys)
+    return mean_per_location_name(values, keys)
+
+
 def regional_mean_lines(means: DataFrame) -> DataFrame:
     """``line``: ``location:(name);mean`` per row, the mean in shortest Java-style text."""
     return means.select(

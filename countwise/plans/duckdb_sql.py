@@ -28,6 +28,7 @@ SQL_FILES = {
     "flatten_grouped_pairs": "grouped_pair_lines",
     "regional_mean": "regional_mean",
     "regional_mean_by_country": "regional_mean_by_country",
+    "regional_mean_latest": "regional_mean_latest",
     "recent_case_records": "recent_case_records",
     "distinct_location_names": "distinct_location_names",
     "cogroup_by_location": "cogroup_by_location",

@@ -224,6 +224,18 @@ def regional_mean_lines(
     return written
 
 
+def regional_mean_latest(
+    spark: SparkSession,
+    data_dir: str,
+    country: str = reg.DEFAULT_COUNTRY,
+    days: int = reg.DEFAULT_DAYS,
+    as_of: dt.date | str | None = REPORT_DATE,
+) -> DataFrame:
+    """``location, name, mean`` like :func:`regional_mean`, but each location and
+    day counts once, by its latest restatement."""
+    return reg.regional_mean_latest(case_reports_of(spark, data_dir), country, days, as_of)
+
+
 def regional_mean_by_country(
     spark: SparkSession, data_dir: str, days: int = reg.DEFAULT_DAYS, as_of: dt.date | str | None = REPORT_DATE
 ) -> DataFrame:

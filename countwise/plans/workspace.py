@@ -7,6 +7,7 @@ restarted stream finds its checkpoint on shared storage.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -16,10 +17,19 @@ ROOT_NAME = "countwise"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails when none is configured."""
+    """The session's shared checkpoint folder.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``), since a
+    folder on one machine is not visible to the others. A single-machine
+    ``local`` session without one gets a fresh temporary folder, set as its
+    checkpoint folder so later calls reuse it.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder on storage every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="countwise-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

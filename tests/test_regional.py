@@ -102,3 +102,20 @@ def test_distinct_location_names(spark):
     got = sorted(tuple(r) for r in reg.distinct_location_names(reports_df(spark)).collect())
     assert ("UA", "") in got and got.count(("UA", "")) == 1
     assert ("UA_B", "Beta;2") in got
+
+
+def test_latest_restatement_wins(spark):
+    schema = SCHEMA + ", last_update timestamp"
+    t = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        (dt.date(2024, 1, 12), "UA", "UA_A", "Alpha", "10", t),
+        (dt.date(2024, 1, 12), "UA", "UA_A", "Alpha", "4", t + dt.timedelta(days=3)),  # restated later
+        (dt.date(2024, 1, 13), "UA", "UA_A", "Alpha;x", "8", t),
+        (dt.date(2024, 1, 13), "UA", "UA_A", "Alpha;x", "8", t),  # exported twice
+        (dt.date(2024, 1, 11), "UA", "UA_A", "Alpha", "999", t),  # before the window
+    ]
+    df = spark.createDataFrame(rows, schema)
+    got = sorted(tuple(r) for r in reg.regional_mean_latest(df, as_of=AS_OF).collect())
+    assert got == [("UA_A", "Alpha", 6.0), ("UA_A", "Alpha;x", 6.0)]
+    every_version = sorted(tuple(r) for r in reg.regional_mean(df, as_of=AS_OF).collect())
+    assert every_version == [("UA_A", "Alpha", 7.5), ("UA_A", "Alpha;x", 7.5)]
