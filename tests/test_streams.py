@@ -185,3 +185,16 @@ def test_replayed_batch_is_written_once(spark, scratch):
     write_batch_once(batch, f"{scratch}/log", 7)  # the same batch id replayed after a restart
     write_batch_once(batch.where("x = 1"), f"{scratch}/log", 8)
     assert sorted(r.x for r in read_batches(spark, f"{scratch}/log").collect()) == [1, 1, 2]
+
+
+def test_stream_table_reads_a_folder_table_in_bounded_batches(spark, scratch, sf_small):
+    from countwise.sources.tables import read_table, stream_table
+
+    src = read_table(spark, sf_small, "text_lines")
+    src.repartition(5).write.parquet(f"{scratch}/tables/text_lines.parquet")
+    stream = stream_table(spark, f"{scratch}/tables", "text_lines", max_files_per_trigger=2)
+    q = stream.writeStream.format("memory").queryName("folder_table").trigger(availableNow=True)
+    q = q.option("checkpointLocation", f"{scratch}/ck").start()
+    q.awaitTermination()
+    assert spark.table("folder_table").count() == src.count()
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) == 3
