@@ -43,6 +43,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     input from being processed by one task. Partitioning by ``keys`` (rather
     than round-robin) keeps the placement of a row deterministic on retry.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

@@ -13,14 +13,14 @@ to two folders, both written exactly once per batch id:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from countwise.operators.conform import DeclaredField, conform
 from countwise.operators.messages import PROTO_TOPIC, on_topic, stamp_arrival, with_number
 from countwise.operators.windows import DEFAULT_WINDOW, window_means
-from countwise.sources.sinks import batch_folder, write_batch_once
+from countwise.sources.sinks import batch_folder, read_batches, write_batch_once
 from countwise.streaming.runner import drain
 
 ARRIVAL_STAMP = "stamped_at"
@@ -83,10 +83,8 @@ def append_window_means(
     return drain(writer, checkpoint, once=once)
 
 
-def read_window_means(spark, folder: str) -> DataFrame:
+def read_window_means(spark: SparkSession, folder: str) -> DataFrame:
     """Every window emitted so far into ``folder``."""
-    from countwise.sources.sinks import read_batches
-
     return read_batches(
         spark, f"{folder}/windows", "window_start timestamp, window_end timestamp, mean double"
     ).select("window_start", "window_end", F.col("mean"))
