@@ -14,16 +14,18 @@ def window_means(
     value: str = "number",
     size: str = DEFAULT_WINDOW,
     with_count: bool = False,
+    count_of: str | None = None,
 ) -> DataFrame:
     """``window_start, window_end, mean`` (and ``n``) per non-empty window.
 
     Windows are epoch-aligned and half-open ``[start, start + size)``. The
     aggregate has a partial step, so a window holding a large share of all rows
     is reduced inside each task first. Works on streams too, under a watermark.
+    ``n`` counts rows, or the non-null values of ``count_of`` when given.
     """
     aggs = [F.avg(value).alias("mean")]
     if with_count:
-        aggs.append(F.count(F.lit(1)).alias("n"))
+        aggs.append(F.count(F.col(count_of) if count_of else F.lit(1)).alias("n"))
     out = rows.groupBy(F.window(time_col, size).alias("w")).agg(*aggs)
     return out.select(
         F.col("w.start").alias("window_start"),

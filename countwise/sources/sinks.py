@@ -66,12 +66,14 @@ def write_batch_once(batch: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """All committed batch sub-folders of ``folder`` as one table."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    if not exists(spark, folder):
+    """All published batch sub-folders of ``folder`` as one table (empty, with
+    ``schema``, before the first batch is published)."""
+    pattern = f"{folder.rstrip('/')}/batch-*"
+    fs, hpattern = _fs_and_path(spark, pattern)
+    published = fs.globStatus(hpattern)
+    if not published:
         if schema is None:
-            raise FileNotFoundError(folder)
+            raise FileNotFoundError(pattern)
         return spark.createDataFrame([], schema)
-    return reader.parquet(f"{folder.rstrip('/')}/batch-*")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(pattern)

@@ -48,17 +48,28 @@ def closed_window_means(
     size: str = DEFAULT_WINDOW,
     lateness: str = "0 seconds",
     topic: str = PROTO_TOPIC,
+    heartbeat: bool = False,
 ) -> DataFrame:
     """Streaming ``window_start, window_end, mean`` per closed window of ``topic``.
 
     ``time_col=None`` windows by the processing clock, stamped when each
-    micro-batch is read, as a reader with no event time would.
+    micro-batch is read, as a reader with no event time would. Spark's
+    watermark only moves when rows arrive, so an idle stream would hold its
+    last window open; ``heartbeat=True`` (clock windows on a continuously
+    running stream only) unions in one empty row per second from Spark's
+    ``rate`` source, which moves the clock-stamped watermark while the topic
+    is idle. Windows holding only heartbeats are not emitted.
     """
     rows = with_number(on_topic(messages, topic))
-    if time_col is None:
-        rows = stamp_arrival(rows, ARRIVAL_STAMP)
-        time_col = ARRIVAL_STAMP
-    return watermarked_window_means(rows, time_col, "number", size, lateness)
+    if time_col is not None:
+        return watermarked_window_means(rows, time_col, "number", size, lateness)
+    rows = rows.select("number")
+    if heartbeat:
+        beats = rows.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load()
+        rows = rows.unionByName(beats.select(F.lit(None).cast("int").alias("number")))
+    stamped = stamp_arrival(rows, ARRIVAL_STAMP).withWatermark(ARRIVAL_STAMP, lateness)
+    means = window_means(stamped, ARRIVAL_STAMP, "number", size, with_count=True, count_of="number")
+    return means.where(F.col("n") > 0).drop("n")
 
 
 def append_window_means(

@@ -198,3 +198,28 @@ def test_stream_table_reads_a_folder_table_in_bounded_batches(spark, scratch, sf
     q.awaitTermination()
     assert spark.table("folder_table").count() == src.count()
     assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) == 3
+
+
+def test_heartbeat_closes_idle_clock_windows(spark, scratch):
+    import os
+    import time
+
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    rows = [("1", "numbers-pb", bytes.fromhex("0802")), ("2", "numbers-pb", bytes.fromhex("0804")), ("3", "numbers-txt", b"9")]
+    _messages_file(f"{src}/p0.parquet", rows)
+    messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(src)
+    means = windowed.closed_window_means(messages, time_col=None, size="2 seconds", heartbeat=True)
+    q = windowed.append_window_means(means, MEAN_TABLE, f"{scratch}/out", f"{scratch}/ck", once=False)
+    try:
+        deadline = time.time() + 90
+        emitted = []
+        while not emitted and time.time() < deadline and q.isActive:
+            time.sleep(2)
+            emitted = windowed.read_window_means(spark, f"{scratch}/out").collect()
+        assert q.exception() is None
+    finally:
+        q.stop()
+    # Both numbers were read in one micro-batch, so they share one clock window,
+    # emitted although no message arrived after it.
+    assert [r.mean for r in emitted] == [3.0]
