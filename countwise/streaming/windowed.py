@@ -86,7 +86,16 @@ def append_window_means(
     windows, table = f"{folder}/windows", f"{folder}/table"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, windows, batch_id)
+        # Idle micro-batches emit nothing; skip them rather than leave an empty
+        # file per output behind every trigger. Persisting lets the check and
+        # the write share one evaluation of the stateful stage.
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            write_batch_once(batch, windows, batch_id)
+        finally:
+            batch.unpersist()
         written = batch.sparkSession.read.parquet(batch_folder(windows, batch_id))
         write_batch_once(conform(written, fields, target), table, batch_id)
 
