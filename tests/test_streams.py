@@ -223,3 +223,17 @@ def test_heartbeat_closes_idle_clock_windows(spark, scratch):
     # Both numbers were read in one micro-batch, so they share one clock window,
     # emitted although no message arrived after it.
     assert [r.mean for r in emitted] == [3.0]
+
+
+def test_kafka_source_reports_a_missing_connector(spark):
+    import pytest
+
+    from countwise.sources.kafka import ConnectorMissing, read_kafka_messages
+
+    try:
+        df = read_kafka_messages(spark, "localhost:9", "numbers-pb", stream=True)
+    except ConnectorMissing:
+        return
+    # With the connector installed, the columns match the message tables.
+    assert df.columns == ["message_id", "topic", "payload", "publish_time", "arrival_time"]
+    pytest.skip("Kafka connector installed; no broker to read from here")
