@@ -68,6 +68,8 @@ def latest_restatements(
     Reports restated later supersede earlier versions, and identical copies
     collapse. The choice is an aggregate with a map-side partial step, so a
     location with many reports is reduced inside each task before the shuffle.
+    The kept record holds strings, so Spark runs it as a sort-based aggregate,
+    which spills to disk when a task's share does not fit in memory.
     """
     others = [c for c in reports.columns if c not in keys]
     latest = reports.groupBy(*keys).agg(F.max_by(F.struct(*others), version).alias("_latest"))

@@ -47,3 +47,61 @@ def test_canonical_decode_stays_in_jvm(spark, sf_small):
     lines = p.splitlines()
     above = lines[[i for i, line in enumerate(lines) if "ArrowEvalPython" in line][0] - 1]
     assert "Project" in above and "*(" in above
+
+
+STREAM_JOBS = {
+    "windowed_mean",
+    "windowed_mean_arrival_clock",
+    "consume_text_topic",
+    "publish_text_topic",
+    "publish_proto_topic",
+    "line_length_stats_stream",
+    "word_frequency_stream",
+    "stream_read_topic",
+}
+
+
+# Jobs whose aggregation buffer holds strings (the latest restatement's
+# record), which Spark aggregates by sorting rather than hashing.
+SORT_AGGREGATE_JOBS = {"regional_mean_latest"}
+
+
+def batch_jobs():
+    import inspect
+
+    from countwise.plans import steps
+
+    found = {}
+    for module in (jobs, steps):
+        for name, fn in vars(module).items():
+            if (
+                inspect.isfunction(fn)
+                and fn.__module__ == module.__name__
+                and not name.startswith("_")
+                and name not in STREAM_JOBS
+                and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
+                and all(
+                    q.default is not inspect.Parameter.empty
+                    for q in list(inspect.signature(fn).parameters.values())[2:]
+                )
+            ):
+                found[name] = fn
+    return found
+
+
+def test_no_plan_antipatterns(spark, sf_small):
+    for name, fn in sorted(batch_jobs().items()):
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            p = plan(fn(spark, sf_small))
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert bad not in p, f"{name}: {bad}"
+        # Every aggregation reduces inside each task before its shuffle: each
+        # final aggregate comes with a partial one.
+        for kind in ("HashAggregate(keys=", "ObjectHashAggregate(keys=", "SortAggregate(key="):
+            assert p.count(kind) % 2 == 0, f"{name}: {kind} without a partial step"
+        # Sort-based aggregation appears only where the buffer holds strings.
+        if "SortAggregate" in p:
+            assert name in SORT_AGGREGATE_JOBS, f"{name}: falls back to sort-based aggregation"
