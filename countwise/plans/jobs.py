@@ -24,7 +24,7 @@ from countwise.operators import regional as reg
 from countwise.operators import text as txt
 from countwise.operators import windows as win
 from countwise.plans.workspace import run_folder
-from countwise.sources.sinks import stage, write_text_lines
+from countwise.sources.sinks import read_text_lines, stage, write_text_lines
 from countwise.sources.tables import lines_of_bodies, read_table, read_text_files, spread, stream_table
 from countwise.streaming import counters, topics, windowed
 
@@ -46,22 +46,38 @@ def text_lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "text_lines").select("path", "line_no", "line"), "path", "line_no")
 
 
-def line_metrics(lines: DataFrame, name: str = "input_lines", line: str = "line") -> tuple[DataFrame, Observation]:
-    """Attach job metrics to a lines DataFrame: blank-line count and the
-    line-length distribution (count, sum, min, max, mean), filled in by the
-    first action that reads the lines."""
-    obs = Observation(name)
+def _metric_columns(line: str):
     length = utf16_length(line)
-    observed = lines.observe(
-        obs,
+    return [
         F.count_if(is_blank(line)).alias("blank_lines"),
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(length).alias("total_length"),
         F.min(length).alias("shortest"),
         F.max(length).alias("longest"),
         F.avg(length).alias("mean_length"),
-    )
-    return observed, obs
+    ]
+
+
+def line_metrics(lines: DataFrame, name: str = "input_lines", line: str = "line") -> tuple[DataFrame, Observation]:
+    """Attach job metrics to a lines DataFrame: blank-line count and the
+    line-length distribution (count, sum, min, max, mean), filled in by the
+    first action that reads the lines."""
+    obs = Observation(name)
+    return lines.observe(obs, *_metric_columns(line)), obs
+
+
+def observed_metrics(obs: Observation, lines: DataFrame, line: str = "line") -> dict:
+    """The metrics an action filled in; an input with no partitions at all never
+    fills them, and then they are computed directly (all counts 0)."""
+    try:
+        return obs.get
+    except Exception:
+        return lines.agg(*_metric_columns(line)).first().asDict()
+
+
+METRICS_SCHEMA = (
+    "blank_lines bigint, n_lines bigint, total_length bigint, shortest bigint, longest bigint, mean_length double"
+)
 
 
 def frequent_words_to_text(
@@ -69,16 +85,19 @@ def frequent_words_to_text(
 ) -> tuple[DataFrame, DataFrame, dict]:
     """Count words, keep those above ``threshold``, and write ``word: n`` lines.
 
-    Returns the counts and the written lines (both read back from ``folder``)
-    and the input metrics.
+    The input's line metrics (blank lines, line-length count, sum, min, max
+    and mean) are gathered while the words are counted, logged, and saved as a
+    one-row JSON table in ``folder/metrics``. Returns the counts and the
+    written lines (both read back from ``folder``) and the metrics.
     """
+    spark = lines.sparkSession
     observed, obs = line_metrics(lines, line=line)
     counts = stage(txt.word_frequency(observed, line, threshold), f"{folder}/counts")
-    metrics = obs.get
+    metrics = observed_metrics(obs, lines, line)
     log.info("input line metrics: %s", metrics)
+    spark.createDataFrame([metrics], METRICS_SCHEMA).write.mode("errorifexists").json(f"{folder}/metrics")
     write_text_lines(txt.word_count_lines(counts), f"{folder}/lines")
-    written = lines.sparkSession.read.text(f"{folder}/lines").withColumnRenamed("value", "line")
-    return counts, written, metrics
+    return counts, read_text_lines(spark, f"{folder}/lines"), metrics
 
 
 def word_frequency(spark: SparkSession, data_dir: str, threshold: int = txt.DEFAULT_THRESHOLD) -> DataFrame:
@@ -193,8 +212,7 @@ def regional_means_to_text(means: DataFrame, folder: str) -> tuple[DataFrame, Da
     """Stage the means and write ``location:(name);mean`` lines; returns both, read back."""
     staged = stage(means, f"{folder}/means")
     write_text_lines(reg.regional_mean_lines(staged), f"{folder}/lines")
-    written = means.sparkSession.read.text(f"{folder}/lines").withColumnRenamed("value", "line")
-    return staged, written
+    return staged, read_text_lines(means.sparkSession, f"{folder}/lines")
 
 
 def regional_mean(

@@ -24,7 +24,7 @@ from countwise.operators import regional as reg
 from countwise.operators import windows as win
 from countwise.plans.jobs import REPORT_DATE, messages_of, case_reports_of, text_lines_of
 from countwise.plans.workspace import run_folder
-from countwise.sources.sinks import write_text_lines
+from countwise.sources.sinks import read_text_lines, write_text_lines
 from countwise.sources.tables import read_table, stream_table
 from countwise.streaming import topics
 
@@ -182,7 +182,7 @@ def sink_text_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = run_folder(spark, "sink_text_shards")
     write_text_lines(text_lines_of(spark, data_dir), f"{folder}/lines")
-    return spark.read.option("lineSep", "\n").text(f"{folder}/lines").withColumnRenamed("value", "line")
+    return read_text_lines(spark, f"{folder}/lines")
 
 
 # ------------------------------------------------------------------ messages

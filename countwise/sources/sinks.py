@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_text_lines(lines: DataFrame, folder: str, column: str = "line") -> str:
-    """Write one text line per row into ``folder`` (part files, unordered, no header)."""
-    lines.select(column).write.mode("errorifexists").text(folder)
+    """Write one text line per row into ``folder`` (part files, unordered, no
+    header), each ended by a line feed."""
+    lines.select(column).write.mode("errorifexists").option("lineSep", "\n").text(folder)
     return folder
 
 
+def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``line`` per line written by :func:`write_text_lines`, split at line feeds only."""
+    return spark.read.option("lineSep", "\n").text(folder).withColumnRenamed("value", "line")
+
+
 def stage(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` once as Parquet and read it back.
 
