@@ -380,13 +380,26 @@ def windowed_mean(spark: SparkSession, data_dir: str, target: str = "window_mean
     return windowed.read_window_means(spark, f"{folder}/out")
 
 
-def windowed_mean_arrival_clock(spark: SparkSession, data_dir: str, target: str = "window_means") -> DataFrame:
-    """The stream job windowing by the reader's clock instead of a stored time:
-    each micro-batch is stamped when read, then averaged per minute."""
+def windowed_mean_arrival_clock(
+    spark: SparkSession, data_dir: str, target: str = "window_means", max_wait_seconds: float = 300
+) -> DataFrame:
+    """The stream job windowing by the reader's clock instead of a stored time.
+
+    Each micro-batch is stamped when read, and its numbers are averaged per
+    one-minute window of those stamps. A heartbeat keeps the clock-stamped
+    watermark moving after the topic is drained, so the last window closes on
+    time. The job stops once every window that received messages has been
+    emitted, up to a minute after the input ends, and returns the emitted
+    ``window_start, window_end, mean``.
+    """
     folder = run_folder(spark, "windowed_mean_arrival_clock")
     fields = conform_ops.declared_fields(read_table(spark, data_dir, "sink_fields"), target)
-    means = windowed.closed_window_means(_stream(spark, data_dir, "bus_messages"), None)
-    windowed.append_window_means(means, fields, f"{folder}/out", f"{folder}/checkpoint", target)
+    means = windowed.closed_window_means(stream_table(spark, data_dir, "bus_messages", FILES_PER_TRIGGER), None, heartbeat=True)
+    query = windowed.append_window_means(
+        means, fields, f"{folder}/out", f"{folder}/checkpoint", target, once=False, interval="1 second"
+    )
+    if not windowed.await_clock_windows(query, 60, max_wait_seconds):
+        log.warning("arrival-clock windows still open after %s s; returning those emitted", max_wait_seconds)
     return windowed.read_window_means(spark, f"{folder}/out")
 
 

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def start(writer: DataStreamWriter, checkpoint: str, once: bool = True, query_name: str | None = None) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    once: bool = True,
+    query_name: str | None = None,
+    interval: str = "10 seconds",
+) -> StreamingQuery:
     """Start a stream with its progress kept in ``checkpoint``.
 
     With ``once`` the stream processes everything available (in as many
@@ -16,17 +22,21 @@ def start(writer: DataStreamWriter, checkpoint: str, once: bool = True, query_na
     w = writer.option("checkpointLocation", checkpoint)
     if query_name:
         w = w.queryName(query_name)
-    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
+    w = w.trigger(availableNow=True) if once else w.trigger(processingTime=interval)
     return w.start()
 
 
 def drain(
-    writer: DataStreamWriter, checkpoint: str, query_name: str | None = None, once: bool = True
+    writer: DataStreamWriter,
+    checkpoint: str,
+    query_name: str | None = None,
+    once: bool = True,
+    interval: str = "10 seconds",
 ) -> StreamingQuery:
     """Run a stream over everything available and wait for it, errors
-    propagating; with ``once=False`` start it to run continuously and return
-    the running query instead."""
-    q = start(writer, checkpoint, once=once, query_name=query_name)
+    propagating; with ``once=False`` start it to run continuously, one
+    micro-batch per ``interval``, and return the running query instead."""
+    q = start(writer, checkpoint, once=once, query_name=query_name, interval=interval)
     if once:
         q.awaitTermination()
     return q

@@ -13,6 +13,9 @@ to two folders, both written exactly once per batch id:
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -79,6 +82,7 @@ def append_window_means(
     checkpoint: str,
     target: str = "window_means",
     once: bool = True,
+    interval: str = "10 seconds",
 ) -> StreamingQuery:
     """Append emitted windows to ``folder/windows`` and the conformed rows to
     ``folder/table``; returns the drained query, or the running one when
@@ -100,7 +104,7 @@ def append_window_means(
         write_batch_once(conform(written, fields, target), table, batch_id)
 
     writer = means.writeStream.outputMode("append").foreachBatch(write)
-    return drain(writer, checkpoint, once=once)
+    return drain(writer, checkpoint, once=once, interval=interval)
 
 
 def read_window_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,3 +112,58 @@ def read_window_means(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(
         spark, f"{folder}/windows", "window_start timestamp, window_end timestamp, mean double"
     ).select("window_start", "window_end", F.col("mean"))
+
+
+def _instant(text: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+
+
+def _window_end(instant: dt.datetime, seconds: int) -> dt.datetime:
+    epoch = instant.timestamp()
+    return dt.datetime.fromtimestamp(epoch - epoch % seconds + seconds, tz=dt.timezone.utc)
+
+
+def _file_sources(progress: dict) -> list[dict]:
+    return [s for s in progress["sources"] if "FileStreamSource" in s["description"]]
+
+
+def await_clock_windows(
+    query: StreamingQuery, window_seconds: int = 60, max_wait_seconds: float = 300
+) -> bool:
+    """Wait until every processing-time window that received rows has been
+    emitted, then stop ``query``. Returns whether that happened before
+    ``max_wait_seconds``, after which the query is stopped regardless.
+
+    A micro-batch stamps its rows with its own start time, so the last window
+    holding rows ends at the window boundary after the last batch that read
+    input (a second of margin covers the gap between trigger and stamp).
+    Windows are emitted by the first finished batch whose watermark has passed
+    that end. The stream must run with a heartbeat, or the watermark stops
+    when the input does.
+    """
+    deadline = time.monotonic() + max_wait_seconds
+    done = False
+    try:
+        while query.isActive and not done and time.monotonic() < deadline:
+            time.sleep(1)
+            progress = query.recentProgress
+            read = [p for p in progress if any(s["numInputRows"] > 0 for s in _file_sources(p))]
+            if not read or not progress:
+                continue
+            # The file source admits pending files on every trigger, so a later
+            # batch that read none means the input is drained.
+            drained = _instant(progress[-1]["timestamp"]) > _instant(read[-1]["timestamp"]) and all(
+                s["numInputRows"] == 0 for s in _file_sources(progress[-1])
+            )
+            last_end = _window_end(_instant(read[-1]["timestamp"]) + dt.timedelta(seconds=1), window_seconds)
+            passed = any(
+                "watermark" in p.get("eventTime", {}) and _instant(p["eventTime"]["watermark"]) >= last_end
+                for p in progress
+                if _instant(p["timestamp"]) > _instant(read[-1]["timestamp"])
+            )
+            done = drained and passed
+        if query.exception() is not None:
+            raise query.exception()
+    finally:
+        query.stop()
+    return done

@@ -237,3 +237,20 @@ def test_kafka_source_reports_a_missing_connector(spark):
     # With the connector installed, the columns match the message tables.
     assert df.columns == ["message_id", "topic", "payload", "publish_time", "arrival_time"]
     pytest.skip("Kafka connector installed; no broker to read from here")
+
+
+def test_await_clock_windows_stops_once_all_are_emitted(spark, scratch):
+    import os
+    import time
+
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    _messages_file(f"{src}/p0.parquet", [("1", "numbers-pb", bytes.fromhex("0806")), ("2", "numbers-pb", bytes.fromhex("080A"))])
+    messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(src)
+    means = windowed.closed_window_means(messages, time_col=None, size="2 seconds", heartbeat=True)
+    q = windowed.append_window_means(means, MEAN_TABLE, f"{scratch}/out", f"{scratch}/ck", once=False, interval="1 second")
+    started = time.monotonic()
+    assert windowed.await_clock_windows(q, window_seconds=2, max_wait_seconds=90)
+    assert time.monotonic() - started < 60
+    assert not q.isActive
+    assert [r.mean for r in windowed.read_window_means(spark, f"{scratch}/out").collect()] == [8.0]
