@@ -75,9 +75,20 @@ def observed_metrics(obs: Observation, lines: DataFrame, line: str = "line") ->
         return lines.agg(*_metric_columns(line)).first().asDict()
 
 
-METRICS_SCHEMA = (
-    "blank_lines bigint, n_lines bigint, total_length bigint, shortest bigint, longest bigint, mean_length double"
-)
+# Name and type of each input line metric.
+METRIC_TYPES = {
+    "blank_lines": "bigint",
+    "n_lines": "bigint",
+    "total_length": "bigint",
+    "shortest": "bigint",
+    "longest": "bigint",
+    "mean_length": "double",
+}
+
+
+def metrics_row(spark: SparkSession, metrics: dict) -> DataFrame:
+    """The metrics as a one-row table."""
+    return spark.range(1).select(*[F.lit(metrics.get(k)).cast(t).alias(k) for k, t in METRIC_TYPES.items()])
 
 
 def frequent_words_to_text(
@@ -87,7 +98,7 @@ def frequent_words_to_text(
 
     The input's line metrics (blank lines, line-length count, sum, min, max
     and mean) are gathered while the words are counted, logged, and saved as a
-    one-row JSON table in ``folder/metrics``. Returns the counts and the
+    one-row table in ``folder/metrics``. Returns the counts and the
     written lines (both read back from ``folder``) and the metrics.
     """
     spark = lines.sparkSession
@@ -95,7 +106,7 @@ def frequent_words_to_text(
     counts = stage(txt.word_frequency(observed, line, threshold), f"{folder}/counts")
     metrics = observed_metrics(obs, lines, line)
     log.info("input line metrics: %s", metrics)
-    spark.createDataFrame([metrics], METRICS_SCHEMA).write.mode("errorifexists").json(f"{folder}/metrics")
+    metrics_row(spark, metrics).write.mode("errorifexists").parquet(f"{folder}/metrics")
     write_text_lines(txt.word_count_lines(counts), f"{folder}/lines")
     return counts, read_text_lines(spark, f"{folder}/lines"), metrics
 

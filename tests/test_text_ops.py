@@ -126,7 +126,7 @@ def test_word_frequency_saves_metrics(spark, scratch):
     df = lines_df(spark, EDGE_LINES)
     counts, written, metrics = jobs.frequent_words_to_text(df, f"{scratch}/wf", threshold=0)
     assert metrics["n_lines"] == 6 and metrics["blank_lines"] == 2 and metrics["total_length"] == 40
-    saved = spark.read.json(f"{scratch}/wf/metrics").first()
+    saved = spark.read.parquet(f"{scratch}/wf/metrics").first()
     assert (saved.n_lines, saved.blank_lines, saved.shortest, saved.longest) == (6, 2, 0, 21)
     assert sorted(r.line for r in written.collect()) == sorted(f"{r.word}: {r.n}" for r in counts.collect())
 
@@ -136,4 +136,4 @@ def test_word_frequency_of_empty_input(spark, scratch):
     counts, written, metrics = jobs.frequent_words_to_text(empty, f"{scratch}/wf")
     assert counts.count() == 0 and written.count() == 0
     assert metrics["n_lines"] == 0 and metrics["shortest"] is None
-    assert spark.read.json(f"{scratch}/wf/metrics").first().n_lines == 0
+    assert spark.read.parquet(f"{scratch}/wf/metrics").first().n_lines == 0
