@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_WINDOW = "1 minute"
@@ -51,3 +51,34 @@ def global_mean(rows: DataFrame, value: str = "number") -> DataFrame:
         .where(F.col("_n") > 0)
         .select("mean")
     )
+
+
+def behind_watermark(
+    rows: DataFrame,
+    batch_col: str,
+    event_col: str,
+    size: str = DEFAULT_WINDOW,
+    lateness_seconds: int = 0,
+) -> DataFrame:
+    """Rows a windowed stream would drop as late, with ``watermark`` added.
+
+    The stream is taken to deliver one micro-batch per value of ``batch_col``,
+    in order. Each batch runs under the watermark left by the batches before
+    it: their greatest ``event_col`` minus the allowed lateness. A row is
+    dropped when its window has already closed at that watermark (the window
+    ends at or before it); an out-of-order row whose window is still open is
+    kept. The running maximum runs over one row per batch, not over the rows.
+    """
+    per_batch = rows.groupBy(batch_col).agg(F.max(event_col).alias("_batch_max"))
+    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select(
+        batch_col,
+        (F.max("_batch_max").over(earlier) - F.make_dt_interval(secs=F.lit(lateness_seconds))).alias("watermark"),
+    )
+    window_end = F.window(event_col, size).end
+    return (
+        rows.join(marks, batch_col)
+        .withColumn("_window_end", window_end)
+        .where(F.col("_window_end") <= F.col("watermark"))
+        .drop("_window_end")
+    )

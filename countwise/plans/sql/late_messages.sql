@@ -1,0 +1,13 @@
+-- Protobuf messages dropped as late by a stream windowed by publish minute,
+-- delivered one micro-batch per arrival hour, with zero lateness: the message's
+-- window ends at or before the greatest publish time of earlier batches (UTC).
+WITH m AS (
+  SELECT message_id, publish_time, arrival_time, date_trunc('hour', arrival_time) AS batch_start
+  FROM bus_messages WHERE topic = 'numbers-pb'),
+marks AS (
+  SELECT batch_start,
+         max(batch_max) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
+  FROM (SELECT batch_start, max(publish_time) AS batch_max FROM m GROUP BY 1))
+SELECT message_id, publish_time, arrival_time, batch_start, watermark
+FROM m JOIN marks USING (batch_start)
+WHERE date_trunc('minute', publish_time) + INTERVAL 1 MINUTE <= watermark

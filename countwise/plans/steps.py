@@ -211,6 +211,19 @@ def drop_late_rows(spark: SparkSession, data_dir: str, size: str = win.DEFAULT_W
     return win.on_time(rows, "publish_time", "arrival_time", size)
 
 
+def late_messages(spark: SparkSession, data_dir: str, size: str = win.DEFAULT_WINDOW) -> DataFrame:
+    """``message_id, publish_time, arrival_time, batch_start, watermark``: the
+    protobuf messages a stream windowed by publish time would drop as late
+    under zero lateness, when messages are delivered in one micro-batch per
+    hour of arrival."""
+    rows = messages_of(spark, data_dir, msg.PROTO_TOPIC).select(
+        "message_id", "publish_time", "arrival_time", F.date_trunc("hour", "arrival_time").alias("batch_start")
+    )
+    return win.behind_watermark(rows, "batch_start", "publish_time", size).select(
+        "message_id", "publish_time", "arrival_time", "batch_start", "watermark"
+    )
+
+
 def sink_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append per-minute means to an output table, creating it on the first
     append; returns the table as read back."""
@@ -254,6 +267,7 @@ __all__ = [
     "format_region_label",
     "int_or_default",
     "join_names_to_means",
+    "late_messages",
     "lowercase_tokens",
     "mean_per_key",
     "project_key_measure",

@@ -254,3 +254,13 @@ def test_await_clock_windows_stops_once_all_are_emitted(spark, scratch):
     assert time.monotonic() - started < 60
     assert not q.isActive
     assert [r.mean for r in windowed.read_window_means(spark, f"{scratch}/out").collect()] == [8.0]
+
+
+def test_late_row_audit_matches_the_stream(spark):
+    from countwise.operators.windows import behind_watermark
+
+    rows = [(run, _ts(t), n) for run, (batch, _) in enumerate(RUNS) for t, n in batch]
+    df = spark.createDataFrame(rows, "run int, t timestamp, n int")
+    late = sorted((int(r.t.replace(tzinfo=dt.timezone.utc).timestamp()), r.n) for r in behind_watermark(df, "run", "t").collect())
+    # The rows the file-by-file stream above drops: (30, 90) in run 3, (40, 77) in run 4.
+    assert late == [(30, 90), (40, 77)]
