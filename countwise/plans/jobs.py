@@ -374,17 +374,23 @@ def quarantine_proto_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ streams
+#
+# Each stream job drains what is available and stops. With ``run_name`` its
+# outputs and checkpoint live in a fixed folder, so running it again under the
+# same name picks up only what arrived since, without repeating a row.
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_table(spark, data_dir, table, FILES_PER_TRIGGER)
 
 
-def windowed_mean(spark: SparkSession, data_dir: str, target: str = "window_means") -> DataFrame:
+def windowed_mean(
+    spark: SparkSession, data_dir: str, target: str = "window_means", run_name: str | None = None
+) -> DataFrame:
     """Stream the protobuf topic and append each closed minute's mean to an
     output table held to ``target``'s declared schema; returns the emitted
     ``window_start, window_end, mean``."""
-    folder = run_folder(spark, "windowed_mean")
+    folder = run_folder(spark, "windowed_mean", run_name)
     fields = conform_ops.declared_fields(read_table(spark, data_dir, "sink_fields"), target)
     means = windowed.closed_window_means(_stream(spark, data_dir, "bus_messages"), "arrival_time")
     windowed.append_window_means(means, fields, f"{folder}/out", f"{folder}/checkpoint", target)
@@ -414,41 +420,43 @@ def windowed_mean_arrival_clock(
     return windowed.read_window_means(spark, f"{folder}/out")
 
 
-def consume_text_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def consume_text_topic(spark: SparkSession, data_dir: str, run_name: str | None = None) -> DataFrame:
     """Stream the text topic into an output table: ``message_id, publish_time, text``."""
-    folder = run_folder(spark, "consume_text_topic")
+    folder = run_folder(spark, "consume_text_topic", run_name)
     topics.consume_text_topic(_stream(spark, data_dir, "bus_messages"), f"{folder}/delivered", f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/delivered")
 
 
-def publish_text_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_text_topic(spark: SparkSession, data_dir: str, run_name: str | None = None) -> DataFrame:
     """Publish the protobuf topic's numbers as text messages; returns what was published."""
-    folder = run_folder(spark, "publish_text_topic")
+    folder = run_folder(spark, "publish_text_topic", run_name)
     topics.publish_text_topic(_stream(spark, data_dir, "bus_messages"), f"{folder}/topic", f"{folder}/checkpoint")
     return topics.read_topic(spark, f"{folder}/topic")
 
 
-def publish_proto_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_proto_topic(spark: SparkSession, data_dir: str, run_name: str | None = None) -> DataFrame:
     """Import the protobuf import topic: publish well-formed messages canonically,
     quarantine the rest; returns what was published."""
-    folder = run_folder(spark, "publish_proto_topic")
+    folder = run_folder(spark, "publish_proto_topic", run_name)
     topics.publish_valid_numbers(
         _stream(spark, data_dir, "bus_messages"), f"{folder}/topic", f"{folder}/quarantine", f"{folder}/checkpoint"
     )
     return topics.read_topic(spark, f"{folder}/topic")
 
 
-def line_length_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_length_stats_stream(spark: SparkSession, data_dir: str, run_name: str | None = None) -> DataFrame:
     """Keep line figures current over a stream of ``text_lines``; returns the latest."""
-    folder = run_folder(spark, "line_length_stats_stream")
+    folder = run_folder(spark, "line_length_stats_stream", run_name)
     lines = _stream(spark, data_dir, "text_lines")
     counters.running_line_figures(lines, f"{folder}/figures", f"{folder}/checkpoint")
     return counters.current_line_figures(spark, f"{folder}/figures")
 
 
-def word_frequency_stream(spark: SparkSession, data_dir: str, threshold: int = txt.DEFAULT_THRESHOLD) -> DataFrame:
+def word_frequency_stream(
+    spark: SparkSession, data_dir: str, threshold: int = txt.DEFAULT_THRESHOLD, run_name: str | None = None
+) -> DataFrame:
     """Keep frequent-word counts current over a stream of ``text_lines``; returns the latest."""
-    folder = run_folder(spark, "word_frequency_stream")
+    folder = run_folder(spark, "word_frequency_stream", run_name)
     lines = _stream(spark, data_dir, "text_lines")
     counters.running_word_frequency(lines, f"{folder}/counts", f"{folder}/checkpoint", threshold=threshold)
     return counters.current_word_frequency(spark, f"{folder}/counts")

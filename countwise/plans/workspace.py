@@ -33,7 +33,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job``."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{shared_root(spark)}/{ROOT_NAME}/{job}/{stamp}-{uuid.uuid4().hex[:10]}"
+def run_folder(spark: SparkSession, job: str, run_name: str | None = None) -> str:
+    """The folder for one run of ``job``: a new, unique one, or with
+    ``run_name`` always the same one, so a stream restarted under that name
+    resumes from its checkpoint."""
+    if run_name is None:
+        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+        run_name = f"{stamp}-{uuid.uuid4().hex[:10]}"
+    elif not run_name or "/" in run_name or run_name.startswith("."):
+        raise ValueError(f"run_name must be a plain folder name, not {run_name!r}")
+    return f"{shared_root(spark)}/{ROOT_NAME}/{job}/{run_name}"

@@ -264,3 +264,16 @@ def test_late_row_audit_matches_the_stream(spark):
     late = sorted((int(r.t.replace(tzinfo=dt.timezone.utc).timestamp()), r.n) for r in behind_watermark(df, "run", "t").collect())
     # The rows the file-by-file stream above drops: (30, 90) in run 3, (40, 77) in run 4.
     assert late == [(30, 90), (40, 77)]
+
+
+def test_named_stream_runs_resume(spark, sf_small):
+    import uuid
+
+    from countwise.plans import jobs
+
+    name = f"resume-{uuid.uuid4().hex[:8]}"
+    first = jobs.consume_text_topic(spark, sf_small, run_name=name).count()
+    again = jobs.consume_text_topic(spark, sf_small, run_name=name).count()
+    assert first > 0 and again == first  # nothing new arrived, nothing delivered twice
+    figures = jobs.line_length_stats_stream(spark, sf_small, run_name=name).first()
+    assert tuple(jobs.line_length_stats_stream(spark, sf_small, run_name=name).first()) == tuple(figures)
