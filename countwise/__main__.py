@@ -17,16 +17,22 @@ DEFAULT_TEXT_INPUT = "*.txt"
 
 
 def _job_functions() -> dict:
-    from countwise.plans import jobs
-
-    return {
-        name: fn
-        for name, fn in vars(jobs).items()
-        if inspect.isfunction(fn)
-        and fn.__module__ == jobs.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
-    }
+    from countwise.plans import jobs, steps
+
+    found = {}
+    for module in (jobs, steps):
+        for name, fn in vars(module).items():
+            if (
+                inspect.isfunction(fn)
+                and fn.__module__ == module.__name__
+                and not name.startswith("_")
+                and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
+                and all(
+                    p.default is not inspect.Parameter.empty for p in list(inspect.signature(fn).parameters.values())[2:]
+                )
+            ):
+                found[name] = fn
+    return found
 
 
 def _session():
