@@ -26,6 +26,7 @@ def _job_functions() -> dict:
                 inspect.isfunction(fn)
                 and fn.__module__ == module.__name__
                 and not name.startswith("_")
+                and not name.endswith("_of")  # table readers, not jobs
                 and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
                 and all(
                     p.default is not inspect.Parameter.empty for p in list(inspect.signature(fn).parameters.values())[2:]
