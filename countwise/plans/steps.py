@@ -215,9 +215,9 @@ def late_messages(spark: SparkSession, data_dir: str, size: str = win.DEFAULT_WI
     """``message_id, publish_time, arrival_time, batch_start, watermark``: the
     protobuf messages a stream windowed by publish time would drop as late
     under zero lateness, when messages are delivered in one micro-batch per
-    hour of arrival."""
+    epoch-aligned hour of arrival."""
     rows = messages_of(spark, data_dir, msg.PROTO_TOPIC).select(
-        "message_id", "publish_time", "arrival_time", F.date_trunc("hour", "arrival_time").alias("batch_start")
+        "message_id", "publish_time", "arrival_time", F.window("arrival_time", "1 hour").start.alias("batch_start")
     )
     return win.behind_watermark(rows, "batch_start", "publish_time", size).select(
         "message_id", "publish_time", "arrival_time", "batch_start", "watermark"

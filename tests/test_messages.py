@@ -83,3 +83,20 @@ def test_stamp_arrival_time_within_run(spark, sf_small):
     rows = jobs.stamp_arrival_time(spark, sf_small).collect()
     end = dt.datetime.now(dt.timezone.utc)
     assert rows and all(start <= r.stamped_at.replace(tzinfo=dt.timezone.utc) <= end for r in rows)
+
+
+def test_windows_do_not_depend_on_session_time_zone(spark, sf_small):
+    from countwise.plans import steps
+
+    def instants(df, cols):
+        return sorted(tuple(r[c].timestamp() if hasattr(r[c], "timestamp") else r[c] for c in cols) for r in df.collect())
+
+    before = instants(jobs.windowed_mean_batch(spark, sf_small), ["window_start", "mean"])
+    late_before = instants(steps.late_messages(spark, sf_small), ["batch_start", "watermark"])
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        after = instants(jobs.windowed_mean_batch(spark, sf_small), ["window_start", "mean"])
+        late_after = instants(steps.late_messages(spark, sf_small), ["batch_start", "watermark"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert after == before and late_after == late_before
