@@ -2,38 +2,27 @@
 
 A number message has one field, ``number`` (field 1, a required int32 varint).
 Almost every payload on a topic is in canonical form, byte 0x08 followed by one
-varint. That form is decoded and encoded with built-in column expressions
-(hex digits, shifts and masks), so it stays in the JVM. Payloads that are not
-canonical (unknown fields, field 1 repeated, malformed bytes) go to a small
-Arrow-batched Python validator; canonical rows reach it as nulls and cost it
-little beyond the batch transfer.
+varint. That form is decoded and encoded with short column expressions (hex
+digits, shifts and masks) inside generated code. Payloads that are not
+canonical (unknown fields, field 1 repeated, malformed bytes) get a full wire
+format parse, also a built-in expression: an ``aggregate`` over their bytes.
+No Python runs in the tasks.
 """
 
 from __future__ import annotations
 
-import sys
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from countwise.functions.numbers import low32_signed
 from countwise.functions.text import col, decode_utf8
 
-# The Python helpers below travel with each task by value, so executors need
-# no copy of this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Canonical payload in upper-case hex: tag 08, then a varint of one to ten
 # bytes, every byte but the last having its high bit set.
 CANONICAL_HEX_PATTERN = r"\A08(?:[89A-F][0-9A-F]){0,9}[0-7][0-9A-F]\z"
 
 MAX_VARINT_BYTES = 10
 
-# Schema of a decoded payload.
-DECODED_TYPE = T.StructType([T.StructField("valid", T.BooleanType()), T.StructField("number", T.IntegerType())])
 
 
 # ---------------------------------------------------------------- text payloads
@@ -96,96 +85,117 @@ def canonical_number(payload: str | Column) -> Column:
     return low32_signed(value)
 
 
-def _read_varint(buf: bytes, pos: int) -> tuple[int | None, int]:
-    """Varint at ``pos``: (value, next position), or (None, pos) when it is cut
-    short or longer than ten bytes."""
-    value = shift = 0
-    for i in range(MAX_VARINT_BYTES):
-        if pos + i >= len(buf):
-            return None, pos
-        b = buf[pos + i]
-        value |= (b & 0x7F) << shift
-        shift += 7
-        if b < 0x80:
-            return value, pos + i + 1
-    return None, pos
-
-
-def parse_number_message(buf: bytes) -> int | None:
-    """Validate a protobuf payload and return its ``number``, or None.
-
-    The payload must parse completely as fields: a varint tag with field number
-    at least 1 and wire type 0 (varint), 1 (8 bytes), 2 (length-delimited),
-    5 (4 bytes) or properly nested group markers 3 and 4. Field 1 must occur at
-    the top level with wire type 0; its last occurrence wins, read as the low
-    32 bits of the varint, signed.
-    """
-    pos, end = 0, len(buf)
-    number = None
-    groups: list[int] = []
-    while pos < end:
-        tag, pos = _read_varint(buf, pos)
-        if tag is None:
-            return None
-        field, wire = tag >> 3, tag & 7
-        if field < 1:
-            return None
-        if wire == 0:
-            value, pos = _read_varint(buf, pos)
-            if value is None:
-                return None
-            if field == 1 and not groups:
-                number = value
-        elif wire in (1, 5):
-            pos += 8 if wire == 1 else 4
-            if pos > end:
-                return None
-        elif wire == 2:
-            size, pos = _read_varint(buf, pos)
-            if size is None or pos + size > end:
-                return None
-            pos += size
-        elif wire == 3:
-            groups.append(field)
-        elif wire == 4:
-            if not groups or groups.pop() != field:
-                return None
-        else:
-            return None
-    if groups or number is None:
-        return None
-    low = number & 0xFFFFFFFF
-    return low - (1 << 32) if low >= 1 << 31 else low
-
-
-@F.arrow_udf(DECODED_TYPE)
-def _decode_other(payloads: pa.Array) -> pa.Array:
-    """Arrow-batched validator for payloads that are not canonical.
-
-    Canonical rows arrive as nulls and are skipped without becoming Python
-    objects; only the few other payloads are parsed one by one.
-    """
-    n = len(payloads)
-    valid: list[bool | None] = [None] * n
-    numbers: list[int | None] = [None] * n
-    present = pc.indices_nonzero(pc.is_valid(payloads))
-    for i, p in zip(present.to_pylist(), payloads.take(present).to_pylist()):
-        number = parse_number_message(p)
-        valid[i] = number is not None
-        numbers[i] = number
-    return pa.StructArray.from_arrays(
-        [pa.array(valid, pa.bool_()), pa.array(numbers, pa.int32())], names=["valid", "number"]
+# Parser state while folding over a payload's bytes.
+STATE_FIELDS = [
+    ("mode", "int"),     # 0 tag start, 1 in tag, 2 in value varint, 3 in length varint, 4 skipping bytes
+    ("acc", "bigint"),   # varint being read (low 64 bits)
+    ("nb", "int"),       # bytes of that varint read so far
+    ("field", "bigint"), # field number of the current tag
+    ("skip", "bigint"),  # bytes still to skip
+    ("groups", "array<bigint>"),  # open group field numbers
+    ("number", "bigint"),  # last top-level field 1 varint
+    ("bad", "boolean"),
+]
+
+
+def _state(**values):
+    return F.struct(*[values[name].cast(t).alias(name) for name, t in STATE_FIELDS])
+
+
+def _start():
+    return _state(
+        mode=F.lit(0), acc=F.lit(0), nb=F.lit(0), field=F.lit(0), skip=F.lit(0),
+        groups=F.array().cast("array<bigint>"), number=F.lit(None), bad=F.lit(False),
+    )
+
+
+def _step(s, b):
+    mode, acc, nb, field, skip, groups, number, bad = (s[n] for n, _ in STATE_FIELDS)
+    keep = {n: s[n] for n, _ in STATE_FIELDS}
+    # skipping the bytes of a fixed-size or length-delimited field
+    skipping = dict(keep, skip=skip - 1, mode=F.when(skip - 1 == 0, F.lit(0)).otherwise(F.lit(4)))
+    # reading a varint byte
+    acc2 = acc.bitwiseOR(F.call_function("shiftleft", b.bitwiseAND(F.lit(0x7F)).cast("bigint"), nb * 7))
+    nb2 = nb + 1
+    cont = b >= 128
+    more = dict(keep, acc=acc2, nb=nb2, mode=F.when(mode == 0, F.lit(1)).otherwise(mode), bad=nb2 >= 10)
+    reset = dict(keep, acc=F.lit(0), nb=F.lit(0), mode=F.lit(0))
+    # a finished tag
+    tag_field = F.shiftrightunsigned(acc2, 3)
+    wire = acc2.bitwiseAND(F.lit(7))
+    top = F.size(groups) == 0
+    last_group = F.element_at(groups, -1)
+    tag_done = dict(
+        reset,
+        field=tag_field,
+        mode=F.when(wire == 0, F.lit(2)).when(wire == 2, F.lit(3)).when((wire == 1) | (wire == 5), F.lit(4)).otherwise(F.lit(0)),
+        skip=F.when(wire == 1, F.lit(8)).when(wire == 5, F.lit(4)).otherwise(skip),
+        groups=F.when(wire == 3, F.concat(groups, F.array(tag_field)))
+        .when(wire == 4, F.when(top, groups).otherwise(F.slice(groups, 1, F.greatest(F.size(groups) - 1, F.lit(0)))))
+        .otherwise(groups),
+        bad=(tag_field < 1) | (wire > 5) | ((wire == 4) & (top | (last_group != tag_field))),
+    )
+    value_done = dict(reset, number=F.when((field == 1) & top, acc2).otherwise(number))
+    length_done = dict(reset, skip=acc2, mode=F.when(acc2 == 0, F.lit(0)).otherwise(F.lit(4)))
+
+    def pick(cases, default):
+        out = {}
+        for n, _ in STATE_FIELDS:
+            expr = None
+            for cond, st in cases:
+                expr = F.when(cond, st[n]) if expr is None else expr.when(cond, st[n])
+            out[n] = expr.otherwise(default[n])
+        return out
+
+    varint_mode = mode <= 3
+    chosen = pick(
+        [
+            (bad, keep),
+            (mode == 4, skipping),
+            (varint_mode & cont, more),
+            (varint_mode & (mode <= 1), tag_done),
+            (varint_mode & (mode == 2), value_done),
+        ],
+        length_done,
     )
+    return _state(**chosen)
+
+
+def _finish(s):
+    valid = ~s["bad"] & (s["mode"] == 0) & (F.size(s["groups"]) == 0) & s["number"].isNotNull()
+    return F.struct(valid.alias("valid"), F.when(valid, low32_signed(s["number"])).alias("number"))
+
+
+def parse_message(payload: str | Column) -> Column:
+    """Struct ``(valid, number)`` from a full parse of any payload, in the JVM.
+
+    The payload's bytes are folded through a small state machine
+    (``aggregate``): each field must be a varint tag of at most ten bytes with
+    field number at least 1, followed by a varint (wire type 0), 8 or 4 bytes
+    (1, 5), a varint length and that many bytes (2), or a group start or
+    matching end (3, 4); nothing may be cut short. The last top-level field 1
+    varint is the number, read as its low 32 bits, signed. Used only for
+    payloads that are not canonical, a small share of a topic.
+    """
+    payload = col(payload)
+    h = F.hex(payload)
+    n = F.octet_length(payload)
+    byte_values = F.when(
+        n > 0, F.transform(F.sequence(F.lit(1), n), lambda i: F.conv(F.substr(h, i * 2 - 1, F.lit(2)), 16, 10).cast("int"))
+    ).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(byte_values, _start(), _step, _finish)
 
 
 def decode_number(payload: str | Column) -> Column:
-    """Struct ``(valid, number)`` for a protobuf payload; number is null when not valid."""
+    """Struct ``(valid, number)`` for a protobuf payload; number is null when not valid.
+
+    Canonical payloads take the short expression; the rest get the full parse.
+    Both are built-in expressions, so decoding runs in the JVM throughout.
+    """
     p = col(payload)
-    canonical = is_canonical(p)
-    other = _decode_other(F.when(~canonical, p))
     return F.when(
-        canonical, F.struct(F.lit(True).alias("valid"), canonical_number(p).alias("number"))
-    ).otherwise(other)
+        is_canonical(p), F.struct(F.lit(True).alias("valid"), canonical_number(p).alias("number"))
+    ).otherwise(parse_message(p))
 
 
 def require_number(decoded: str | Column, what: str = "payload") -> Column:

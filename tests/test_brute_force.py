@@ -14,8 +14,8 @@ import pytest
 import regex
 
 from countwise.functions.formats import shortest_double_text
-from countwise.functions.payloads import parse_number_message
 from countwise.plans import jobs, steps
+from wire_format import parse_number_message
 
 WORD = regex.compile(r"\p{L}+")
 LINE_BREAK = regex.compile(r"\r\n|\r|\n")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from countwise.functions.formats import shortest_double_text
 from countwise.functions.numbers import int_or_zero
-from countwise.functions.payloads import decode_number, encode_number, encode_text, parse_number_message
+from countwise.functions.payloads import decode_number, encode_number, encode_text
 from countwise.functions.text import body_lines, is_blank, utf16_length, words
+from wire_format import parse_number_message
 
 LINES = [
     ("Don't stop-me_now 42x", ["don", "t", "stop", "me", "now", "x"], 21, False),
@@ -176,3 +177,22 @@ def test_body_lines(spark):
         6: ["p\x0bq\u2028r", ""],
         7: ["bad\ufffdbyte"],
     }
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(
+        st.one_of(
+            st.binary(max_size=14),
+            st.binary(max_size=12).map(lambda b: b"\x08" + b),
+            st.lists(st.sampled_from([b"\x08\x01", b"\x10\x05", b"\x19" + bytes(8), b"\x1d" + bytes(4), b"\x12\x01a", b"\x23", b"\x24"]), max_size=5).map(b"".join),
+        ),
+        min_size=1,
+        max_size=200,
+    )
+)
+def test_decode_number_matches_reference_on_any_bytes(spark, payloads):
+    df = spark.createDataFrame([(p,) for p in payloads], "p binary")
+    for r in df.select("p", decode_number("p").alias("d")).collect():
+        expected = parse_number_message(bytes(r.p))
+        assert (r.d.valid, r.d.number) == (expected is not None, expected), bytes(r.p).hex()

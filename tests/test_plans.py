@@ -30,23 +30,21 @@ def test_regional_mean_pushes_filters(spark, sf_small):
     assert "new_deceased" not in p.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_canonical_decode_stays_in_jvm(spark, sf_small):
+def test_decoding_stays_in_jvm(spark, sf_small):
     p = plan(jobs.windowed_mean_batch(spark, sf_small))
     assert "HashAggregate" in p
     assert "EqualTo(topic,numbers-pb)" in p
     assert "ReadSchema: struct<message_id:string,topic:string,payload:binary,arrival_time:timestamp>" in p
-    # Only non-canonical payloads are handed to Python ...
-    assert "ArrowEvalPython [_decode_other(CASE WHEN NOT RLIKE(hex(payload" in p
-    # ... and the projection that decodes the rest stays in generated code
-    # (stage markers show once the plan is not left to adaptive execution).
+    # Canonical payloads take the short path, the rest a full parse; no Python at all.
+    assert "Python" not in p and "aggregate(" in p
+    # The decoding projection stays in generated code (stage markers show once
+    # the plan is not left to adaptive execution).
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         p = plan(jobs.windowed_mean_batch(spark, sf_small))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    lines = p.splitlines()
-    above = lines[[i for i, line in enumerate(lines) if "ArrowEvalPython" in line][0] - 1]
-    assert "Project" in above and "*(" in above
+    assert any(line.lstrip("+- ").startswith("*(") and "Project" in line for line in p.splitlines())
 
 
 STREAM_JOBS = {
