@@ -11,6 +11,9 @@ No Python runs in the tasks.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -169,6 +172,23 @@ def _finish(s):
 def parse_message(payload: str | Column) -> Column:
     """Struct ``(valid, number)`` from a full parse of any payload, in the JVM.
 
+    See :func:`_parse_expression` for the rules. The expression is large, and building it
+    takes thousands of calls into the JVM, so for a column given by name it is
+    built once per Spark context and reused.
+    """
+    if isinstance(payload, str):
+        return _parse_by_name(payload, id(SparkContext._active_spark_context))
+    return _parse_expression(payload)
+
+
+@lru_cache(maxsize=32)
+def _parse_by_name(name: str, context: int) -> Column:
+    return _parse_expression(F.col(name))
+
+
+def _parse_expression(payload: Column) -> Column:
+    """The full-parse expression for ``payload``.
+
     The payload's bytes are folded through a small state machine
     (``aggregate``): each field must be a varint tag of at most ten bytes with
     field number at least 1, followed by a varint (wire type 0), 8 or 4 bytes
@@ -177,7 +197,6 @@ def parse_message(payload: str | Column) -> Column:
     varint is the number, read as its low 32 bits, signed. Used only for
     payloads that are not canonical, a small share of a topic.
     """
-    payload = col(payload)
     h = F.hex(payload)
     n = F.octet_length(payload)
     byte_values = F.when(
@@ -192,10 +211,20 @@ def decode_number(payload: str | Column) -> Column:
     Canonical payloads take the short expression; the rest get the full parse.
     Both are built-in expressions, so decoding runs in the JVM throughout.
     """
-    p = col(payload)
+    if isinstance(payload, str):
+        return _decode_by_name(payload, id(SparkContext._active_spark_context))
+    return _decode_expression(payload)
+
+
+@lru_cache(maxsize=32)
+def _decode_by_name(name: str, context: int) -> Column:
+    return _decode_expression(F.col(name), name)
+
+
+def _decode_expression(p: Column, name: str | None = None) -> Column:
     return F.when(
         is_canonical(p), F.struct(F.lit(True).alias("valid"), canonical_number(p).alias("number"))
-    ).otherwise(parse_message(p))
+    ).otherwise(parse_message(name if name is not None else p))
 
 
 def require_number(decoded: str | Column, what: str = "payload") -> Column:
