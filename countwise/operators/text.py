@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countwise.functions.formats import count_line, pair_line
-from countwise.functions.text import col, is_blank, utf16_length, words
+from countwise.functions.text import col, is_blank, letter_runs, utf16_length
 
 DEFAULT_THRESHOLD = 100
 
@@ -27,15 +27,20 @@ def extract_words(lines: DataFrame, line: str = "line", keep: list[str] | None =
     counting words only) and the lower-cased ``word``. Lines without letters give
     no row."""
     keep = keep or []
-    return lines.select(*keep, F.posexplode(words(line)).alias("position", "word")).select(
-        *keep, (F.col("position") + 1).cast("int").alias("position"), "word"
+    return lines.select(*keep, F.posexplode(letter_runs(line)).alias("position", "run")).select(
+        *keep, (F.col("position") + 1).cast("int").alias("position"), F.lower("run").alias("word")
     )
 
 
 def word_occurrences(lines: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
-    """One row per word occurrence, holding ``keep`` and ``word`` only."""
+    """One row per word occurrence, holding ``keep`` and ``word`` only.
+
+    Each letter run is lower-cased after the explode, one row at a time: the
+    same words as :func:`countwise.functions.text.words`, without a lambda,
+    which would take the operator out of generated code.
+    """
     keep = keep or []
-    return lines.select(*keep, F.explode(words(line)).alias("word"))
+    return lines.select(*keep, F.explode(letter_runs(line)).alias("run")).select(*keep, F.lower("run").alias("word"))
 
 
 def count_words(lines: DataFrame, line: str = "line") -> DataFrame:
