@@ -103,3 +103,14 @@ def test_no_plan_antipatterns(spark, sf_small):
         # Sort-based aggregation appears only where the buffer holds strings.
         if "SortAggregate" in p:
             assert name in SORT_AGGREGATE_JOBS, f"{name}: falls back to sort-based aggregation"
+
+
+def test_spread_adds_no_shuffle_to_a_parallel_scan(spark, scratch):
+    from countwise.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(10_000).repartition(cores * 2).write.parquet(f"{scratch}/wide")
+    wide = spark.read.parquet(f"{scratch}/wide")
+    assert spread(wide, "id") is wide
+    narrow = spark.range(100).coalesce(1)
+    assert "Exchange hashpartitioning(id" in plan(spread(narrow, "id"))
