@@ -100,3 +100,13 @@ def test_windows_do_not_depend_on_session_time_zone(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert after == before and late_after == late_before
+
+
+def test_declared_schema_errors(spark):
+    schema = spark.createDataFrame(
+        [("t", 1, "x", "GEOGRAPHY", "NULLABLE")], "target string, ordinal int, field_name string, field_type string, mode string"
+    )
+    with pytest.raises(ValueError, match="no declared schema"):
+        declared_fields(schema, "missing")
+    with pytest.raises(ValueError, match="unsupported declared type"):
+        conform(spark.createDataFrame([("a",)], "x string"), declared_fields(schema, "t"))
