@@ -17,8 +17,11 @@ CHUNK_BYTES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_IS_GAP = np.zeros(256, bool)
-_IS_GAP[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes between words: white space, or everything in ASCII that is no letter.
+WHITE_SPACE = np.zeros(256, bool)
+WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
+NOT_LETTERS = np.arange(256) < 128
+NOT_LETTERS[65:91] = NOT_LETTERS[97:123] = False
 
 # Random odd 64-bit values, one per byte, from a fixed seed: every task must hash alike.
 _BYTE_CODE = np.random.default_rng(20240229).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -35,6 +38,7 @@ class Words(NamedTuple):
     end: np.ndarray
     bounds: np.ndarray
     data: np.ndarray
+    hash_of: Hasher
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -66,19 +70,32 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def words(texts: pa.Array) -> Words:
-    """Whitespace-separated words of each text, ASCII letters lower-cased.
+class Hasher:
+    """64-bit hashes of any spans of ``data``: equal bytes give equal hashes, and
+    different ones share one with a chance near 2**-60."""
 
-    Two words get the same ``code`` when their bytes are equal; different words
-    share one with a chance near 2**-60.
+    def __init__(self, data: np.ndarray):
+        power, self.inverse = _power_tables(len(data))
+        self.total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_CODE[data] * power, out=self.total[1:])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        spans = (self.total[end] - self.total[start]) * self.inverse[start]
+        return mix(spans + (end - start).astype(np.uint64))
+
+
+def words(texts: pa.Array, gaps: np.ndarray = WHITE_SPACE) -> Words:
+    """Words of each text between ``gaps``, ASCII letters lower-cased.
+
+    ``hash_of`` also hashes other spans of ``data``, such as parts of words.
     """
     data, offsets = text_bytes(texts)
     data = _LOWER[data]
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
-        return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64), data)
-    gap = _IS_GAP[data]
+        return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64), data, Hasher(data))
+    gap = gaps[data]
     filled = np.flatnonzero(np.diff(offsets))
     before, after = np.ones(n, bool), np.ones(n, bool)
     before[1:], after[:-1] = gap[:-1], gap[1:]
@@ -86,11 +103,8 @@ def words(texts: pa.Array) -> Words:
     after[offsets[filled + 1] - 1] = True
     start = np.flatnonzero(before & ~gap)
     end = np.flatnonzero(after & ~gap) + 1
-    power, inverse = _power_tables(n)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * power, out=total[1:])
-    code = mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
-    return Words(code, start, end, np.searchsorted(start, offsets), data)
+    hash_of = Hasher(data)
+    return Words(hash_of(start, end), start, end, np.searchsorted(start, offsets), data, hash_of)
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
