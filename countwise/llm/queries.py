@@ -69,7 +69,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = secrets.find_secrets(docs, secrets.train(secrets.labelled_samples(docs)))
     by_pattern = F.filter("secrets", lambda s: s["kind"] != secrets.RANDOM_KIND)
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secrets.KINDS]
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in secrets.KINDS]
     return found.select(
         "doc_id",
         *counts,
