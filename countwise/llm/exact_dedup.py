@@ -34,16 +34,19 @@ def sha256(content: Column) -> Column:
     return F.unhex(F.sha2(content.cast("binary"), 256))
 
 
-def located(docs: DataFrame) -> DataFrame:
-    """Add ``locator``: the file a row lies in, by hash, and the row's number there.
-
-    Rows that do not come straight from Parquet files are written out first.
-    """
-    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+def in_files(docs: DataFrame) -> DataFrame:
+    """``docs`` itself if its rows come straight from Parquet files, otherwise a copy written there."""
     try:
-        return docs.withColumn("locator", place)
+        docs.select("_metadata.row_index")
+        return docs
     except AnalysisException:
-        return staged(docs, "located-documents").withColumn("locator", place)
+        return staged(docs, "located-documents")
+
+
+def located(docs: DataFrame) -> DataFrame:
+    """Add ``locator``: the file a row lies in, by hash, and the row's number there."""
+    file, row = F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")
+    return docs.withColumn("locator", F.struct(file.alias("file"), row.alias("row")))
 
 
 def watch_digests(digests: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
@@ -84,7 +87,7 @@ def find_copies(docs: DataFrame, text: str = "text", digest: Callable[[Column],
     kept. Null texts equal empty ones, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    docs = located(docs.select("doc_id", text))
+    docs = located(in_files(docs)).select("locator", "doc_id", text)
     content = normalised(text)
     folder = run_folder(spark, "llm-text-digests")
     rows = stage(docs.select("locator", "doc_id", digest(content).alias("digest")), f"{folder}/rows")
@@ -121,6 +124,7 @@ def find_copies(docs: DataFrame, text: str = "text", digest: Callable[[Column],
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are kept, one of each group of equal texts, all columns unchanged."""
+    docs = in_files(docs)
     dropped = find_copies(docs).where("locator != keep_locator").select(F.col("locator").alias("_dropped"))
     rows = located(docs)
     return rows.join(dropped, rows["locator"] == dropped["_dropped"], "left_anti").drop(rows["locator"])

@@ -109,6 +109,8 @@ def _lookup(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, missing: flo
 def fit(texts: dict[str, list[str]]) -> Models:
     """Learn one model per language from example texts."""
     languages = sorted(texts)
+    if not languages:
+        return Models([], [], [], 1, np.zeros(0))
     counted = []
     points: set[str] = set()
     for lang in languages:

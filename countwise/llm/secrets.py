@@ -44,6 +44,9 @@ _SYMBOL[[43, 45, 47, 61, 95]] = 63
 #: Natural logarithm of the odds that a run must reach: one random string in a million runs is expected.
 LEAST_ODDS = float(np.log(1e6))
 
+#: The most that one pair of characters can add to these odds.
+MOST_PER_PAIR = 3.0
+
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     """``start, end, kind`` of every pattern match that is long enough, by start and then by kind."""
@@ -80,7 +83,8 @@ def log_ratio(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     for counts, weight in ((random, 5.0), (ordinary, 0.05)):
         smoothed = counts.reshape(SYMBOLS, SYMBOLS) + weight
         table.append(np.log(smoothed / smoothed.sum(1, keepdims=True)))
-    return (table[0] - table[1]).ravel()
+    # A pair that no sample has says little by itself.
+    return np.minimum(table[0] - table[1], MOST_PER_PAIR).ravel()
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
