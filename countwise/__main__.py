@@ -49,6 +49,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder holding the input tables")
     run.add_argument("--output", required=True, help="folder to write the result to")
+    run.add_argument("--as-of", dest="as_of", help="report date of case-report jobs, YYYY-MM-DD (default today)")
+    run.add_argument("--country", help="two-letter country of case-report jobs")
+    run.add_argument("--days", type=int, help="trailing days of case-report jobs")
+    run.add_argument("--run-name", dest="run_name", help="name under which a stream job resumes on its next run")
     words = sub.add_parser("word-frequency", help="frequent words of text files, written as 'word: n' lines")
     words.add_argument("--input", default=DEFAULT_TEXT_INPUT, help=f"path or glob of text files (default {DEFAULT_TEXT_INPUT})")
     words.add_argument("--output", required=True, help="folder for the counts and lines")
@@ -65,7 +69,11 @@ def main(argv: list[str] | None = None) -> int:
         jobs = _job_functions()
         if args.job not in jobs:
             parser.error(f"unknown job {args.job!r}; see 'list'")
-        jobs[args.job](spark, args.data).write.mode("errorifexists").parquet(args.output)
+        job = jobs[args.job]
+        given = {k: v for k in ("as_of", "country", "days", "run_name") if (v := getattr(args, k)) is not None}
+        if unknown := given.keys() - inspect.signature(job).parameters.keys():
+            parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
+        job(spark, args.data, **given).write.mode("errorifexists").parquet(args.output)
         return 0
     from countwise.plans.jobs import word_frequency_of_files
 

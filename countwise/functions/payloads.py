@@ -139,7 +139,8 @@ def _step(s, b):
         bad=(tag_field < 1) | (wire > 5) | ((wire == 4) & (top | (last_group != tag_field))),
     )
     value_done = dict(reset, number=F.when((field == 1) & top, acc2).otherwise(number))
-    length_done = dict(reset, skip=acc2, mode=F.when(acc2 == 0, F.lit(0)).otherwise(F.lit(4)))
+    # A length of 2^63 or more reads as negative; no payload is that long.
+    length_done = dict(reset, skip=acc2, mode=F.when(acc2 == 0, F.lit(0)).otherwise(F.lit(4)), bad=acc2 < 0)
 
     def pick(cases, default):
         out = {}
@@ -197,11 +198,9 @@ def _parse_expression(payload: Column) -> Column:
     varint is the number, read as its low 32 bits, signed. Used only for
     payloads that are not canonical, a small share of a topic.
     """
-    h = F.hex(payload)
-    n = F.octet_length(payload)
-    byte_values = F.when(
-        n > 0, F.transform(F.sequence(F.lit(1), n), lambda i: F.conv(F.substr(h, i * 2 - 1, F.lit(2)), 16, 10).cast("int"))
-    ).otherwise(F.array().cast("array<int>"))
+    # One pass over the hex text; cutting each byte out of it would start from the front every time.
+    digits = F.regexp_extract_all(F.hex(payload), F.lit(".."), 0)
+    byte_values = F.transform(digits, lambda b: F.conv(b, 16, 10).cast("int"))
     return F.aggregate(byte_values, _start(), _step, _finish)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions.payloads import decode_number, decode_text, encode_number, encode_text, require_number
+from countwise.functions.payloads import decode_number, decode_text, require_number
 
 PROTO_TOPIC = "numbers-pb"
 PROTO_IMPORT_TOPIC = "numbers-pb-import"
@@ -37,21 +37,11 @@ def decode_proto_payloads(messages: DataFrame) -> DataFrame:
     return with_number(messages).select("message_id", "number")
 
 
-def encode_proto_payloads(numbers: DataFrame, number: str = "number") -> DataFrame:
-    """Replaces ``number`` by its canonical protobuf ``payload``."""
-    return numbers.withColumn("payload", encode_number(number)).drop(number)
-
-
 def decode_text_payloads(messages: DataFrame) -> DataFrame:
     """``message_id, text`` per message: UTF-8 with U+FFFD for ill-formed bytes."""
     return messages.select("message_id", decode_text("payload").alias("text"))
 
 
-def encode_text_payloads(numbers: DataFrame, number: str = "number") -> DataFrame:
-    """Replaces ``number`` by its UTF-8 decimal text ``payload``."""
-    return numbers.withColumn("payload", encode_text(number)).drop(number)
-
-
 def stamp_arrival(rows: DataFrame, column: str = "stamped_at") -> DataFrame:
     """Adds the processing clock as ``column``: one instant per batch query, one
     per micro-batch in a stream. Source timestamps are ignored."""

@@ -54,11 +54,6 @@ SQL_FILES = {
     "lowercase_tokens": "lowercase_words",
     "format_region_label": "region_labels",
     "drop_late_rows": "on_time_messages",
-    "late_messages": "late_messages",
-    "count_per_element": "count_words",
-    "filter_min_count": "word_frequency",
-    "flat_map_tokens": "extract_words",
-    "format_count_line": "word_frequency_lines",
 }
 
 

@@ -25,25 +25,18 @@ from countwise.operators import text as txt
 from countwise.operators import windows as win
 from countwise.plans.workspace import run_folder
 from countwise.sources.sinks import read_text_lines, stage, write_text_lines
-from countwise.sources.tables import lines_of_bodies, read_table, read_text_files, spread, stream_table
+from countwise.sources.tables import lines_of_bodies, read_table, read_text_files, stream_table
 from countwise.streaming import counters, topics, windowed
 
 log = logging.getLogger(__name__)
 
-# The case-report jobs report as of this date unless told otherwise: the close
-# of the reporting period the case table covers. Pass as_of=None for today.
-REPORT_DATE = dt.date(2025, 1, 1)
-
-# Files a stream source admits per micro-batch when reading a table folder.
-FILES_PER_TRIGGER = 64
-
 
 # ------------------------------------------------------------------ text lines
 
 
 def text_lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``path, line_no, line`` of the ``text_lines`` table, spread over the cores."""
-    return spread(read_table(spark, data_dir, "text_lines").select("path", "line_no", "line"), "path", "line_no")
+    """``path, line_no, line`` of the ``text_lines`` table."""
+    return read_table(spark, data_dir, "text_lines").select("path", "line_no", "line")
 
 
 def _metric_columns(line: str):
@@ -135,7 +128,7 @@ def word_frequency_of_files(
     when none does), write ``word: n`` lines under ``output``, return the metrics."""
     if not output:
         raise ValueError("an output location is required")
-    _, _, metrics = frequent_words_to_text(spread(read_text_files(spark, pattern)), output, threshold)
+    _, _, metrics = frequent_words_to_text(read_text_files(spark, pattern), output, threshold)
     return metrics
 
 
@@ -189,8 +182,7 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, threshold: int = t
 
 def blob_lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """``blob_id, line_no, line`` of every body in the ``text_blobs`` table."""
-    blobs = spread(read_table(spark, data_dir, "text_blobs").select("blob_id", "body"), "blob_id")
-    return lines_of_bodies(blobs)
+    return lines_of_bodies(read_table(spark, data_dir, "text_blobs"))
 
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +223,7 @@ def regional_mean(
     data_dir: str,
     country: str = reg.DEFAULT_COUNTRY,
     days: int = reg.DEFAULT_DAYS,
-    as_of: dt.date | str | None = REPORT_DATE,
+    as_of: dt.date | str | None = None,
 ) -> DataFrame:
     """``location, name, mean``: trailing mean daily new cases of one country's
     locations, one row per region name. Also writes the ``location:(name);mean`` lines."""
@@ -245,7 +237,7 @@ def regional_mean_lines(
     data_dir: str,
     country: str = reg.DEFAULT_COUNTRY,
     days: int = reg.DEFAULT_DAYS,
-    as_of: dt.date | str | None = REPORT_DATE,
+    as_of: dt.date | str | None = None,
 ) -> DataFrame:
     """The ``location:(name);mean`` lines of the regional-mean job, read back: ``line``."""
     means = reg.regional_mean(case_reports_of(spark, data_dir), country, days, as_of)
@@ -258,7 +250,7 @@ def regional_mean_latest(
     data_dir: str,
     country: str = reg.DEFAULT_COUNTRY,
     days: int = reg.DEFAULT_DAYS,
-    as_of: dt.date | str | None = REPORT_DATE,
+    as_of: dt.date | str | None = None,
 ) -> DataFrame:
     """``location, name, mean`` like :func:`regional_mean`, but each location and
     day counts once, by its latest restatement."""
@@ -266,7 +258,7 @@ def regional_mean_latest(
 
 
 def regional_mean_by_country(
-    spark: SparkSession, data_dir: str, days: int = reg.DEFAULT_DAYS, as_of: dt.date | str | None = REPORT_DATE
+    spark: SparkSession, data_dir: str, days: int = reg.DEFAULT_DAYS, as_of: dt.date | str | None = None
 ) -> DataFrame:
     """``country_code, location, name, mean`` for every country's locations."""
     return reg.regional_mean(case_reports_of(spark, data_dir), None, days, as_of)
@@ -277,7 +269,7 @@ def recent_case_records(
     data_dir: str,
     country: str = reg.DEFAULT_COUNTRY,
     days: int = reg.DEFAULT_DAYS,
-    as_of: dt.date | str | None = REPORT_DATE,
+    as_of: dt.date | str | None = None,
 ) -> DataFrame:
     """``date, confirmed, location, subregion_name``: one country's recent reports."""
     return reg.case_records(reg.recent_reports(case_reports_of(spark, data_dir), country, days, as_of))
@@ -293,7 +285,7 @@ def cogroup_by_location(
     data_dir: str,
     country: str = reg.DEFAULT_COUNTRY,
     days: int = reg.DEFAULT_DAYS,
-    as_of: dt.date | str | None = REPORT_DATE,
+    as_of: dt.date | str | None = None,
 ) -> DataFrame:
     """``location, names, values``: names ever seen beside recent daily values."""
     return reg.cogroup_names_and_recent_values(case_reports_of(spark, data_dir), country, days, as_of)
@@ -303,8 +295,8 @@ def cogroup_by_location(
 
 
 def messages_of(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """Messages of one topic of the ``bus_messages`` table, spread over the cores."""
-    return spread(msg.on_topic(read_table(spark, data_dir, "bus_messages"), topic), "message_id")
+    """Messages of one topic of the ``bus_messages`` table."""
+    return msg.on_topic(read_table(spark, data_dir, "bus_messages"), topic)
 
 
 def decode_proto_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,25 +372,25 @@ def quarantine_proto_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 # same name picks up only what arrived since, without repeating a row.
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_table(spark, data_dir, table, FILES_PER_TRIGGER)
-
-
 def windowed_mean(
     spark: SparkSession, data_dir: str, target: str = "window_means", run_name: str | None = None
 ) -> DataFrame:
     """Stream the protobuf topic and append each closed minute's mean to an
     output table held to ``target``'s declared schema; returns the emitted
-    ``window_start, window_end, mean``."""
+    ``window_start, window_end, mean``.
+
+    All pending files form one micro-batch: a later one would judge its rows by
+    the watermark that the files before it left, whatever order they came in.
+    """
     folder = run_folder(spark, "windowed_mean", run_name)
     fields = conform_ops.declared_fields(read_table(spark, data_dir, "sink_fields"), target)
-    means = windowed.closed_window_means(_stream(spark, data_dir, "bus_messages"), "arrival_time")
+    means = windowed.closed_window_means(stream_table(spark, data_dir, "bus_messages"), "arrival_time")
     windowed.append_window_means(means, fields, f"{folder}/out", f"{folder}/checkpoint", target)
     return windowed.read_window_means(spark, f"{folder}/out")
 
 
 def windowed_mean_arrival_clock(
-    spark: SparkSession, data_dir: str, target: str = "window_means", max_wait_seconds: float = 300
+    spark: SparkSession, data_dir: str, target: str = "window_means", max_wait_seconds: float | None = None
 ) -> DataFrame:
     """The stream job windowing by the reader's clock instead of a stored time.
 
@@ -407,30 +399,31 @@ def windowed_mean_arrival_clock(
     watermark moving after the topic is drained, so the last window closes on
     time. The job stops once every window that received messages has been
     emitted, up to a minute after the input ends, and returns the emitted
-    ``window_start, window_end, mean``.
+    ``window_start, window_end, mean``. With ``max_wait_seconds`` it fails, rather
+    than return part of the result, if that takes longer.
     """
     folder = run_folder(spark, "windowed_mean_arrival_clock")
     fields = conform_ops.declared_fields(read_table(spark, data_dir, "sink_fields"), target)
-    means = windowed.closed_window_means(stream_table(spark, data_dir, "bus_messages", FILES_PER_TRIGGER), None, heartbeat=True)
+    means = windowed.closed_window_means(stream_table(spark, data_dir, "bus_messages"), None, heartbeat=True)
     query = windowed.append_window_means(
         means, fields, f"{folder}/out", f"{folder}/checkpoint", target, once=False, interval="1 second"
     )
     if not windowed.await_clock_windows(query, 60, max_wait_seconds):
-        log.warning("arrival-clock windows still open after %s s; returning those emitted", max_wait_seconds)
+        raise TimeoutError(f"windows were still open after {max_wait_seconds} s")
     return windowed.read_window_means(spark, f"{folder}/out")
 
 
 def consume_text_topic(spark: SparkSession, data_dir: str, run_name: str | None = None) -> DataFrame:
     """Stream the text topic into an output table: ``message_id, publish_time, text``."""
     folder = run_folder(spark, "consume_text_topic", run_name)
-    topics.consume_text_topic(_stream(spark, data_dir, "bus_messages"), f"{folder}/delivered", f"{folder}/checkpoint")
+    topics.consume_text_topic(stream_table(spark, data_dir, "bus_messages"), f"{folder}/delivered", f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/delivered")
 
 
 def publish_text_topic(spark: SparkSession, data_dir: str, run_name: str | None = None) -> DataFrame:
     """Publish the protobuf topic's numbers as text messages; returns what was published."""
     folder = run_folder(spark, "publish_text_topic", run_name)
-    topics.publish_text_topic(_stream(spark, data_dir, "bus_messages"), f"{folder}/topic", f"{folder}/checkpoint")
+    topics.publish_text_topic(stream_table(spark, data_dir, "bus_messages"), f"{folder}/topic", f"{folder}/checkpoint")
     return topics.read_topic(spark, f"{folder}/topic")
 
 
@@ -439,7 +432,7 @@ def publish_proto_topic(spark: SparkSession, data_dir: str, run_name: str | None
     quarantine the rest; returns what was published."""
     folder = run_folder(spark, "publish_proto_topic", run_name)
     topics.publish_valid_numbers(
-        _stream(spark, data_dir, "bus_messages"), f"{folder}/topic", f"{folder}/quarantine", f"{folder}/checkpoint"
+        stream_table(spark, data_dir, "bus_messages"), f"{folder}/topic", f"{folder}/quarantine", f"{folder}/checkpoint"
     )
     return topics.read_topic(spark, f"{folder}/topic")
 
@@ -447,7 +440,7 @@ def publish_proto_topic(spark: SparkSession, data_dir: str, run_name: str | None
 def line_length_stats_stream(spark: SparkSession, data_dir: str, run_name: str | None = None) -> DataFrame:
     """Keep line figures current over a stream of ``text_lines``; returns the latest."""
     folder = run_folder(spark, "line_length_stats_stream", run_name)
-    lines = _stream(spark, data_dir, "text_lines")
+    lines = stream_table(spark, data_dir, "text_lines")
     counters.running_line_figures(lines, f"{folder}/figures", f"{folder}/checkpoint")
     return counters.current_line_figures(spark, f"{folder}/figures")
 
@@ -457,6 +450,6 @@ def word_frequency_stream(
 ) -> DataFrame:
     """Keep frequent-word counts current over a stream of ``text_lines``; returns the latest."""
     folder = run_folder(spark, "word_frequency_stream", run_name)
-    lines = _stream(spark, data_dir, "text_lines")
+    lines = stream_table(spark, data_dir, "text_lines")
     counters.running_word_frequency(lines, f"{folder}/counts", f"{folder}/checkpoint", threshold=threshold)
     return counters.current_word_frequency(spark, f"{folder}/counts")

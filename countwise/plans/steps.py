@@ -22,7 +22,7 @@ from countwise.operators import conform as conform_ops
 from countwise.operators import messages as msg
 from countwise.operators import regional as reg
 from countwise.operators import windows as win
-from countwise.plans.jobs import REPORT_DATE, messages_of, case_reports_of, text_lines_of
+from countwise.plans.jobs import messages_of, case_reports_of, text_lines_of
 from countwise.plans.workspace import run_folder
 from countwise.sources.sinks import read_text_lines, write_text_lines
 from countwise.sources.tables import read_table, stream_table
@@ -46,13 +46,13 @@ def scan_sql_query(
     data_dir: str,
     country: str = reg.DEFAULT_COUNTRY,
     days: int = reg.DEFAULT_DAYS,
-    as_of: dt.date = REPORT_DATE,
+    as_of: dt.date | str | None = None,
 ) -> DataFrame:
     """One country's recent reports, read with SQL and bound parameters (no
     string formatting of values); Catalyst pushes both predicates into the scan."""
     return spark.sql(
         RECENT_REPORTS_SQL,
-        args={"country": country, "as_of": as_of, "days": days},
+        args={"country": country, "as_of": as_of or dt.date.today(), "days": days},
         reports=case_reports_of(spark, data_dir),
     )
 
@@ -63,7 +63,7 @@ def filter_country(spark: SparkSession, data_dir: str, country: str = reg.DEFAUL
 
 
 def filter_trailing_days(
-    spark: SparkSession, data_dir: str, days: int = reg.DEFAULT_DAYS, as_of: dt.date = REPORT_DATE
+    spark: SparkSession, data_dir: str, days: int = reg.DEFAULT_DAYS, as_of: dt.date | str | None = None
 ) -> DataFrame:
     """Reports dated after ``as_of`` minus ``days``, every country, future dates kept."""
     return case_reports_of(spark, data_dir).where(reg.trailing_days("date", days, as_of))
@@ -91,49 +91,51 @@ def int_or_default(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _recent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reg.location_values(reg.recent_reports(case_reports_of(spark, data_dir), as_of=REPORT_DATE))
+def _recent_values(spark: SparkSession, data_dir: str, as_of: dt.date | str | None) -> DataFrame:
+    return reg.location_values(reg.recent_reports(case_reports_of(spark, data_dir), as_of=as_of))
 
 
-def distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_pairs(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """``location, name``: distinct pairs among one country's recent reports."""
-    return _recent_values(spark, data_dir).select("location", "name").distinct()
+    return _recent_values(spark, data_dir, as_of).select("location", "name").distinct()
 
 
-def mean_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_per_key(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """``location, mean``: mean value per location over one country's recent reports."""
-    return reg.mean_per_location(_recent_values(spark, data_dir))
+    return reg.mean_per_location(_recent_values(spark, data_dir, as_of))
 
 
-def join_names_to_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_names_to_means(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """The regional mean written as a join of distinct names and per-location means."""
-    values = _recent_values(spark, data_dir)
+    values = _recent_values(spark, data_dir, as_of)
     names = values.select("location", "name").distinct()
     return reg.join_names_to_means(names, reg.mean_per_location(values))
 
 
-def cogroup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def cogroup_by_key(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """``location, names, values`` built by the general co-group of two inputs:
     distinct names of every date, and recent values."""
     reports = filter_country(spark, data_dir)
     names = reports.select(F.col("location_key").alias("location"), reg.name_or_empty().alias("name")).distinct()
-    values = reg.location_values(reg.recent_reports(reports, as_of=REPORT_DATE)).select("location", "value")
+    values = reg.location_values(reg.recent_reports(reports, as_of=as_of)).select("location", "value")
     grouped = reg.cogroup_by_key(names, values, "location", "name", "value")
     return grouped.select(
         "location", F.sort_array("left").alias("names"), F.sort_array("right").alias("values")
     )
 
 
-def format_region_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_region_label(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """``location, name, label``: ``location:(name)`` for every distinct location
     and region name of one country's recent reports."""
-    pairs = _recent_values(spark, data_dir).select("location", "name").distinct()
+    pairs = _recent_values(spark, data_dir, as_of).select("location", "name").distinct()
     return pairs.select("location", "name", region_label("location", "name").alias("label"))
 
 
-def conform_to_schema(spark: SparkSession, data_dir: str, target: str = "regional_means") -> DataFrame:
+def conform_to_schema(
+    spark: SparkSession, data_dir: str, target: str = "regional_means", as_of: dt.date | str | None = None
+) -> DataFrame:
     """The regional means held to the declared schema of ``target``."""
-    means = reg.regional_mean(case_reports_of(spark, data_dir), as_of=REPORT_DATE)
+    means = reg.regional_mean(case_reports_of(spark, data_dir), as_of=as_of)
     fields = conform_ops.declared_fields(read_table(spark, data_dir, "sink_fields"), target)
     return conform_ops.conform(means, fields, target)
 
@@ -211,23 +213,11 @@ def drop_late_rows(spark: SparkSession, data_dir: str, size: str = win.DEFAULT_W
     return win.on_time(rows, "publish_time", "arrival_time", size)
 
 
-def late_messages(spark: SparkSession, data_dir: str, size: str = win.DEFAULT_WINDOW) -> DataFrame:
-    """``message_id, publish_time, arrival_time, batch_start, watermark``: the
-    protobuf messages a stream windowed by publish time would drop as late
-    under zero lateness, when messages are delivered in one micro-batch per
-    epoch-aligned hour of arrival."""
-    rows = messages_of(spark, data_dir, msg.PROTO_TOPIC).select(
-        "message_id", "publish_time", "arrival_time", F.window("arrival_time", "1 hour").start.alias("batch_start")
-    )
-    return win.behind_watermark(rows, "batch_start", "publish_time", size).select(
-        "message_id", "publish_time", "arrival_time", "batch_start", "watermark"
-    )
-
-
-def sink_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_table_append(spark: SparkSession, data_dir: str, run_name: str | None = None) -> DataFrame:
     """Append per-minute means to an output table, creating it on the first
-    append; returns the table as read back."""
-    folder = run_folder(spark, "sink_table_append")
+    append; returns the table as read back. Runs under one ``run_name`` append
+    to the same table."""
+    folder = run_folder(spark, "sink_table_append", run_name)
     means = win.window_means(msg.with_number(messages_of(spark, data_dir, msg.PROTO_TOPIC)), "arrival_time")
     means.write.mode("append").parquet(f"{folder}/table")
     return spark.read.parquet(f"{folder}/table")
@@ -244,10 +234,11 @@ def sink_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.read_topic(spark, f"{folder}/topic")
 
 
-def stream_read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_read_topic(spark: SparkSession, data_dir: str, run_name: str | None = None) -> DataFrame:
     """Read the protobuf topic as a stream and land its messages, payloads
-    untouched, in a checkpointed table: ``message_id, payload, publish_time``."""
-    folder = run_folder(spark, "stream_read_topic")
+    untouched, in a checkpointed table: ``message_id, payload, publish_time``.
+    A later run under the same ``run_name`` reads new messages only."""
+    folder = run_folder(spark, "stream_read_topic", run_name)
     rows = msg.on_topic(stream_table(spark, data_dir, "bus_messages"), msg.PROTO_TOPIC).select(
         "message_id", "payload", "publish_time"
     )
@@ -267,7 +258,6 @@ __all__ = [
     "format_region_label",
     "int_or_default",
     "join_names_to_means",
-    "late_messages",
     "lowercase_tokens",
     "mean_per_key",
     "project_key_measure",

@@ -42,7 +42,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def batch_folder(folder: str, batch_id: int) -> str:
-    return f"{folder.rstrip('/')}/batch-{batch_id:012d}"
+    return f"{folder.rstrip('/')}/batch_id={batch_id}"
 
 
 def rename(spark: SparkSession, source: str, target: str) -> bool:
@@ -58,8 +58,9 @@ def write_batch_once(batch: DataFrame, folder: str, batch_id: int) -> None:
 
     A restarted stream replays the same batch id with the same rows. Each
     attempt writes to a fresh folder under ``_attempts`` and is published by
-    renaming it to ``batch-<id>``; a replay finds that folder and writes
+    renaming it to ``batch_id=<id>``; a replay finds that folder and writes
     nothing. Readers only see published batches, and nothing is ever deleted.
+    Any tool can open ``folder`` as a table partitioned by ``batch_id``.
     """
     spark = batch.sparkSession
     target = batch_folder(folder, batch_id)
@@ -74,7 +75,7 @@ def write_batch_once(batch: DataFrame, folder: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
     """All published batch sub-folders of ``folder`` as one table (empty, with
     ``schema``, before the first batch is published)."""
-    pattern = f"{folder.rstrip('/')}/batch-*"
+    pattern = f"{folder.rstrip('/')}/batch_id=*"
     fs, hpattern = _fs_and_path(spark, pattern)
     published = fs.globStatus(hpattern)
     if not published:

@@ -35,22 +35,6 @@ def stream_table(
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition a scan over the cluster's cores when it has fewer splits.
-
-    A large table already has more splits than cores and is left alone, so
-    this never adds a shuffle at scale; it only keeps a small, single-split
-    input from being processed by one task. Partitioning by ``keys`` (rather
-    than round-robin) keeps the placement of a row deterministic on retry.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
-
-
 def read_text_files(spark: SparkSession, pattern: str) -> DataFrame:
     """``line`` per line of the text files matching ``pattern`` (a path or glob).
 

@@ -128,7 +128,7 @@ def _file_sources(progress: dict) -> list[dict]:
 
 
 def await_clock_windows(
-    query: StreamingQuery, window_seconds: int = 60, max_wait_seconds: float = 300
+    query: StreamingQuery, window_seconds: int = 60, max_wait_seconds: float | None = None
 ) -> bool:
     """Wait until every processing-time window that received rows has been
     emitted, then stop ``query``. Returns whether that happened before
@@ -141,7 +141,7 @@ def await_clock_windows(
     that end. The stream must run with a heartbeat, or the watermark stops
     when the input does.
     """
-    deadline = time.monotonic() + max_wait_seconds
+    deadline = time.monotonic() + (float("inf") if max_wait_seconds is None else max_wait_seconds)
     done = False
     try:
         while query.isActive and not done and time.monotonic() < deadline:

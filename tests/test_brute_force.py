@@ -78,7 +78,7 @@ def test_regional_mean_lines(spark, folder):
         values[loc].append(parse_count(raw))
         names.add((loc, name or ""))
     expected = {f"{loc}:({name});{shortest_double_text(sum(values[loc]) / len(values[loc]))}" for loc, name in names}
-    got = [r.line for r in jobs.regional_mean_lines(spark, folder).collect()]
+    got = [r.line for r in jobs.regional_mean_lines(spark, folder, as_of="2025-01-01").collect()]
     assert len(got) == len(expected) and set(got) == expected
 
 

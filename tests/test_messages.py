@@ -86,20 +86,16 @@ def test_stamp_arrival_time_within_run(spark, sf_small):
 
 
 def test_windows_do_not_depend_on_session_time_zone(spark, sf_small):
-    from countwise.plans import steps
-
     def instants(df, cols):
         return sorted(tuple(r[c].timestamp() if hasattr(r[c], "timestamp") else r[c] for c in cols) for r in df.collect())
 
     before = instants(jobs.windowed_mean_batch(spark, sf_small), ["window_start", "mean"])
-    late_before = instants(steps.late_messages(spark, sf_small), ["batch_start", "watermark"])
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:
         after = instants(jobs.windowed_mean_batch(spark, sf_small), ["window_start", "mean"])
-        late_after = instants(steps.late_messages(spark, sf_small), ["batch_start", "watermark"])
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert after == before and late_after == late_before
+    assert after == before
 
 
 def test_declared_schema_errors(spark):
@@ -110,3 +106,24 @@ def test_declared_schema_errors(spark):
         declared_fields(schema, "missing")
     with pytest.raises(ValueError, match="unsupported declared type"):
         conform(spark.createDataFrame([("a",)], "x string"), declared_fields(schema, "t"))
+
+
+@pytest.mark.parametrize("length", ["80" * 9 + "01", "FF" * 9 + "01", "05"])
+def test_impossible_field_lengths_are_malformed(spark, length):
+    # A number, then field 2 with a length of 2^63, 2^64 - 1, or one past the payload's end.
+    payload = bytes.fromhex("0801" + "12" + length + "00" * 4)
+    rows = spark.createDataFrame([("a", payload)], "message_id string, payload binary")
+    assert [tuple(r) for r in msg.classify_payloads(rows).select("valid", "number").collect()] == [(False, None)]
+
+
+def test_appends_under_one_name_share_a_table(spark, sf_small):
+    import uuid
+
+    from countwise.plans import steps
+
+    name = f"append-{uuid.uuid4().hex[:8]}"
+    once = steps.sink_table_append(spark, sf_small, run_name=name).count()
+    assert once > 0 and steps.sink_table_append(spark, sf_small, run_name=name).count() == 2 * once
+    assert steps.project_mean_row(spark, sf_small).agg({"mean": "sum"}).first()[0] == pytest.approx(
+        jobs.windowed_mean_batch(spark, sf_small).agg({"mean": "sum"}).first()[0]
+    )

@@ -256,16 +256,6 @@ def test_await_clock_windows_stops_once_all_are_emitted(spark, scratch):
     assert [r.mean for r in windowed.read_window_means(spark, f"{scratch}/out").collect()] == [8.0]
 
 
-def test_late_row_audit_matches_the_stream(spark):
-    from countwise.operators.windows import behind_watermark
-
-    rows = [(run, _ts(t), n) for run, (batch, _) in enumerate(RUNS) for t, n in batch]
-    df = spark.createDataFrame(rows, "run int, t timestamp, n int")
-    late = sorted((int(r.t.replace(tzinfo=dt.timezone.utc).timestamp()), r.n) for r in behind_watermark(df, "run", "t").collect())
-    # The rows the file-by-file stream above drops: (30, 90) in run 3, (40, 77) in run 4.
-    assert late == [(30, 90), (40, 77)]
-
-
 def test_named_stream_runs_resume(spark, sf_small):
     import uuid
 
@@ -277,3 +267,26 @@ def test_named_stream_runs_resume(spark, sf_small):
     assert first > 0 and again == first  # nothing new arrived, nothing delivered twice
     figures = jobs.line_length_stats_stream(spark, sf_small, run_name=name).first()
     assert tuple(jobs.line_length_stats_stream(spark, sf_small, run_name=name).first()) == tuple(figures)
+
+
+def test_windowed_mean_keeps_every_window_of_many_files(spark, sf_small, scratch):
+    import os
+    import random
+
+    from countwise.plans import jobs
+
+    # Arrival-ordered files whose modification times are mixed, as parallel writers leave them.
+    os.makedirs(f"{scratch}/data")
+    messages = spark.read.parquet(f"{sf_small}/bus_messages.parquet")
+    messages.repartitionByRange(100, "arrival_time").write.parquet(f"{scratch}/data/bus_messages.parquet")
+    spark.read.parquet(f"{sf_small}/sink_fields.parquet").write.parquet(f"{scratch}/data/sink_fields.parquet")
+    files = [f.path for f in os.scandir(f"{scratch}/data/bus_messages.parquet") if f.name.endswith(".parquet")]
+    random.Random(5).shuffle(files)
+    for i, path in enumerate(files):
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    name = f"many-{random.randrange(10**12)}"
+    streamed = {tuple(r) for r in jobs.windowed_mean(spark, f"{scratch}/data", run_name=name).collect()}
+    batch = sorted(tuple(r) for r in jobs.windowed_mean_batch(spark, sf_small).collect())
+    assert len(files) > 64 and streamed == set(batch[:-1])
+    folder = f"{spark.conf.get('spark.checkpoint.dir', None) or spark.sparkContext.getCheckpointDir()}/countwise/windowed_mean/{name}"
+    assert spark.read.parquet(f"{folder}/out/table").count() == len(streamed)
