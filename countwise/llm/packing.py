@@ -9,7 +9,6 @@ longer saves any bins.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from countwise.llm.bpe import encode
 from countwise.llm.storage import staged
 
 SEQUENCE_TOKENS = 4096
@@ -73,26 +72,6 @@ def _pack(rows: DataFrame, capacity: int) -> DataFrame:
     return rows.withColumn("part", F.spark_partition_id()).mapInArrow(partial(_pack_partition, capacity=capacity), schema)
 
 
-def _tokenize_batches(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
-    tool = Tokenizer.from_file(path)
-    tool.no_truncation()
-    tool.no_padding()
-    for batch in batches:
-        for at in range(0, batch.num_rows, 64):
-            part = batch.slice(at, 64)
-            found = tool.encode_batch_fast([t or "" for t in part.column("text").to_pylist()], add_special_tokens=False)
-            ids = pa.array([np.array(f.ids, "<u4").tobytes() for f in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
-
-
-def tokenize(docs: DataFrame, path: str) -> DataFrame:
-    """``doc_id`` and packed token ``ids`` by the tokenizer in the file ``path``; null texts have none."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", "text")
-    return rows.mapInArrow(partial(_tokenize_batches, path=path), f"doc_id {kind}, ids binary")
-
-
 def token_pieces(encoded: DataFrame, capacity: int = SEQUENCE_TOKENS, end: int = END_OF_TEXT) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` from ``doc_id`` and packed ``ids``.
 
@@ -165,5 +144,5 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 def pack(docs: DataFrame, path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32, sequence_id, offset`` for every piece of every document."""
-    placed = pack_pieces(token_pieces(tokenize(docs, path), capacity), capacity)
+    placed = pack_pieces(token_pieces(encode(docs.select("doc_id", "text"), path), capacity), capacity)
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
