@@ -37,14 +37,16 @@ def test_decoding_stays_in_jvm(spark, sf_small):
     assert "ReadSchema: struct<topic:string,payload:binary,arrival_time:timestamp>" in p
     # Canonical payloads take the short path, the rest a full parse; no Python at all.
     assert "Python" not in p and "aggregate(" in p
-    # The decoding projection stays in generated code (stage markers show once
-    # the plan is not left to adaptive execution).
+    # The full parse takes the decoding projection out of generated code; the
+    # filter and both aggregates stay in it (stage markers show once the plan is
+    # not left to adaptive execution).
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         p = plan(jobs.windowed_mean_batch(spark, sf_small))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert any(line.lstrip("+- ").startswith("*(") and "Project" in line for line in p.splitlines())
+    generated = [line.lstrip("+- ") for line in p.splitlines() if line.lstrip("+- ").startswith("*(")]
+    assert sum("HashAggregate" in line for line in generated) == 2 and any("Filter" in line for line in generated)
 
 
 STREAM_JOBS = {
