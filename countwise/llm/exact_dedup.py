@@ -21,8 +21,12 @@ from countwise.plans.workspace import run_folder
 from countwise.sources.sinks import read_batches, stage, write_batch_once
 from countwise.streaming.runner import drain
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State lies in RocksDB files. They are not preallocated, which would cost each
+#: state partition several MB of disk, however little it holds.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: str = "text") -> Column:
@@ -64,12 +68,14 @@ def watch_digests(digests: DataFrame, folder: str, checkpoint: str) -> Streaming
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch, folder, batch_id)
 
-    before = spark.conf.get(STATE_PROVIDER)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         return drain(entry.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     finally:
-        spark.conf.set(STATE_PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def registry(spark: SparkSession, folder: str, id_type: str = "bigint") -> DataFrame:
