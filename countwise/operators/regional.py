@@ -225,3 +225,21 @@ def cogroup_names_and_recent_values(
         F.sort_array(F.collect_set("name")).alias("names"),
         F.sort_array(F.collect_list("value")).alias("values"),
     )
+
+
+def weekly_incidence(reports: DataFrame) -> DataFrame:
+    """``location, date, cases, incidence`` for every location and day with a report.
+
+    ``cases`` sums the latest restatements of the seven days up to ``date``;
+    ``incidence`` is that sum per 100,000 people, null without a positive
+    population. The window sees one row per location and day, never raw reports.
+    """
+    latest = latest_restatements(reports.select("location_key", "date", "new_confirmed", "population", "last_update"))
+    week = Window.partitionBy("location_key").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
+    cases = F.sum(int_or_zero("new_confirmed").cast("long")).over(week)
+    return latest.select(F.col("location_key").alias("location"), "date", cases.alias("cases"), "population").select(
+        "location",
+        "date",
+        "cases",
+        F.when(F.col("population") > 0, F.col("cases") * 100_000 / F.col("population")).alias("incidence"),
+    )

@@ -184,3 +184,17 @@ def flatten_grouped_pairs(groups: DataFrame, pairs: str = "pairs") -> DataFrame:
         .where(F.col("p").isNotNull())
         .select(pair_line(F.col("p.n"), F.col("p.word")).alias("line"))
     )
+
+
+def tf_idf(counts: DataFrame, group: str = "path", word: str = "word", n: str = "n") -> DataFrame:
+    """``group, word, weight`` from the word counts of each group (one row per group and word).
+
+    ``weight`` is the word's share of the group's words, times the logarithm of
+    how many groups there are for each one that holds the word. Totals are
+    aggregates of the counts, so a very large group never meets in one task.
+    """
+    totals = counts.groupBy(group).agg(F.sum(n).alias("_total"))
+    holders = counts.groupBy(word).agg(F.count(F.lit(1)).alias("_holders"))
+    groups = totals.agg(F.count(F.lit(1))).scalar()
+    weight = F.col(n) / F.col("_total") * F.log(groups / F.col("_holders"))
+    return counts.join(totals, group).join(holders, word).select(group, word, weight.alias("weight"))

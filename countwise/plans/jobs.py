@@ -24,9 +24,10 @@ from countwise.operators import regional as reg
 from countwise.operators import text as txt
 from countwise.operators import windows as win
 from countwise.plans.workspace import run_folder
+from countwise.sources.kafka import write_kafka_records
 from countwise.sources.sinks import read_text_lines, stage, write_text_lines
 from countwise.sources.tables import lines_of_bodies, read_table, read_text_files, stream_table
-from countwise.streaming import counters, topics, windowed
+from countwise.streaming import counters, reports, topics, windowed
 
 log = logging.getLogger(__name__)
 
@@ -147,6 +148,12 @@ def word_frequency_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return txt.word_counts_per_group(text_lines_of(spark, data_dir), "path")
 
 
+def tf_idf_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, word, weight``: how characteristic each word is of each source file."""
+    counts = stage(word_frequency_per_file(spark, data_dir), f"{run_folder(spark, 'tf_idf_per_file')}/counts")
+    return txt.tf_idf(counts)
+
+
 def line_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """``n_lines, total, shortest, longest, mean`` of line lengths in UTF-16 units."""
     return txt.line_length_stats(text_lines_of(spark, data_dir))
@@ -275,6 +282,11 @@ def recent_case_records(
     return reg.case_records(reg.recent_reports(case_reports_of(spark, data_dir), country, days, as_of))
 
 
+def weekly_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``location, date, cases, incidence``: new cases of seven days per 100,000 people."""
+    return reg.weekly_incidence(case_reports_of(spark, data_dir))
+
+
 def distinct_location_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """``location, name``: every distinct location and region-name pairing."""
     return reg.distinct_location_names(case_reports_of(spark, data_dir))
@@ -365,6 +377,24 @@ def quarantine_proto_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select("message_id", "valid", "number")
 
 
+def delivery_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries, messages and delays of each topic and hour, to choose a stream's lateness."""
+    return msg.delivery_delays(read_table(spark, data_dir, "bus_messages"))
+
+
+def migrate_topics_to_kafka(spark: SparkSession, data_dir: str, bootstrap_servers: str | None = None) -> DataFrame:
+    """Publish every message of every topic once; returns the records.
+
+    They are written to a topic folder that a stream can read, and from there
+    to Kafka if ``bootstrap_servers`` names a cluster.
+    """
+    folder = run_folder(spark, "migrate_topics_to_kafka")
+    records = stage(msg.kafka_records(read_table(spark, data_dir, "bus_messages")), f"{folder}/topics")
+    if bootstrap_servers:
+        write_kafka_records(records, bootstrap_servers)
+    return records
+
+
 # ------------------------------------------------------------------ streams
 #
 # Each stream job drains what is available and stops. With ``run_name`` its
@@ -453,3 +483,10 @@ def word_frequency_stream(
     lines = stream_table(spark, data_dir, "text_lines")
     counters.running_word_frequency(lines, f"{folder}/counts", f"{folder}/checkpoint", threshold=threshold)
     return counters.current_word_frequency(spark, f"{folder}/counts")
+
+
+def current_case_reports(spark: SparkSession, data_dir: str, run_name: str | None = None) -> DataFrame:
+    """Keep the current version of every case report from a stream of versions; returns the current table."""
+    folder = run_folder(spark, "current_case_reports", run_name)
+    reports.keep_current_reports(stream_table(spark, data_dir, "case_reports"), f"{folder}/reports", f"{folder}/checkpoint")
+    return reports.current_reports(spark, f"{folder}/reports")

@@ -49,3 +49,17 @@ def read_kafka_messages(
         F.col("timestamp").alias("publish_time"),
         F.current_timestamp().alias("arrival_time"),
     )
+
+
+def write_kafka_records(records: DataFrame, bootstrap_servers: str, **options: str) -> None:
+    """Publish ``topic, key, value, headers`` to the Kafka topics that ``topic`` names.
+
+    Spark's connector cannot set a record's time; Kafka stamps records as they arrive.
+    """
+    writer = records.select("topic", "key", "value", "headers").write.format("kafka")
+    try:
+        writer.option("kafka.bootstrap.servers", bootstrap_servers).option("includeHeaders", "true").options(**options).save()
+    except AnalysisException as e:
+        if "DATA_SOURCE_NOT_FOUND" in str(e) or "Failed to find data source" in str(e):
+            raise ConnectorMissing("Spark's Kafka connector (spark-sql-kafka) is not installed") from e
+        raise
