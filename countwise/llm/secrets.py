@@ -2,8 +2,10 @@
 
 Patterns catch assigned passwords and tokens, access keys and long hexadecimal
 strings. Other unbroken runs of characters are judged by two Markov models of
-neighbouring characters, one of random strings and one of ordinary identifiers:
-a run is a secret if the random model explains it much better.
+neighbouring characters, one of random strings and one of ordinary words: a run
+is a secret if the random model explains it much better. Ordinary words are
+learned from runs too short to be judged, each different one once, so a secret
+in the texts cannot make its own characters look ordinary.
 """
 
 from __future__ import annotations
@@ -35,12 +37,16 @@ PATTERNS = [
 KINDS = [p[0] for p in PATTERNS]
 RANDOM_KIND = "random"
 RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Runs of 3 to 15 characters are ordinary words.
+WORD = re.compile(r"[A-Za-z0-9+/_=-]{3,}")
+LONGEST_WORD = 15
 #: Models tell apart 65 symbols: letters, digits, "+", "/" or "-" or "_", "=" together, and the border of a run.
 SYMBOLS = 64
 _SYMBOL = np.zeros(256, np.int64)
 for _i, _c in enumerate(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"):
     _SYMBOL[_c] = _i + 1
-_SYMBOL[[43, 45, 47, 61, 95]] = 63
+SIGN = 63
+_SYMBOL[[43, 45, 47, 61, 95]] = SIGN
 #: Natural logarithm of the odds that a run must reach: one random string in a million runs is expected.
 LEAST_ODDS = float(np.log(1e6))
 
@@ -76,15 +82,19 @@ def transitions(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def log_ratio(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """Log-likelihood ratio of each character pair from the pairs' counts in both classes.
 
-    Each character starts with the same small weight after every other one, so
-    without samples a random string has uniformly drawn characters.
+    Each character starts with the same small weight after every other one. A
+    random string is as likely to have uniformly drawn characters as those of the
+    samples, which are often hexadecimal only.
     """
     table = []
     for counts, weight in ((random, 5.0), (ordinary, 0.05)):
         smoothed = counts.reshape(SYMBOLS, SYMBOLS) + weight
-        table.append(np.log(smoothed / smoothed.sum(1, keepdims=True)))
+        table.append(smoothed / smoothed.sum(1, keepdims=True))
     # A pair that no sample has says little by itself.
-    return np.minimum(table[0] - table[1], MOST_PER_PAIR).ravel()
+    ratios = np.minimum(np.log((table[0] + 1 / SYMBOLS) / 2) - np.log(table[1]), MOST_PER_PAIR)
+    # Signs join words to paths and names or draw lines, which short words do not show.
+    ratios[SIGN, :] = ratios[:, SIGN] = 0
+    return ratios.ravel()
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,22 +127,26 @@ def train(samples: DataFrame) -> np.ndarray:
 
 def _sample_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values: list[str] = []
-        secret: list[bool] = []
+        secret: set[str] = set()
+        ordinary: set[str] = set()
         for text in batch.column("text").to_pylist():
-            spans = pattern_spans(text or "")
-            for start, end, kind in spans:
-                values.append(text[start:end] if kind != "assign" else PATTERNS[0][1].match(text, start)[2])
-                secret.append(True)
-            runs = [text[a:b] for a, b in other_runs(text or "", spans)]
-            values += runs
-            secret += [False] * len(runs)
-        yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()), pa.array(secret, pa.bool_())], ["value", "secret"])
+            at = 0
+            for start, end, kind in pattern_spans(text or ""):
+                secret.add(text[start:end] if kind != "assign" else PATTERNS[0][1].match(text, start)[2])
+                ordinary.update(WORD.findall(text, at, max(at, start)))
+                at = max(at, end)
+            ordinary.update(WORD.findall(text or "", at))
+        words = [w for w in ordinary if len(w) <= LONGEST_WORD]
+        labels = [True] * len(secret) + [False] * len(words)
+        yield pa.RecordBatch.from_arrays([pa.array([*secret, *words], pa.string()), pa.array(labels, pa.bool_())], ["value", "secret"])
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """Samples that the patterns label: what they match is a secret, other long runs are ordinary."""
-    return docs.select("text").mapInArrow(_sample_batches, "value string, secret boolean")
+    """Different samples that the patterns label: what they match is a secret, other short words are ordinary.
+
+    Runs long enough to be judged are no samples, since any of them may be a secret.
+    """
+    return docs.select("text").mapInArrow(_sample_batches, "value string, secret boolean").distinct()
 
 
 def _find_batches(
