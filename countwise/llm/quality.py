@@ -1,10 +1,11 @@
 """Quality rules: reject documents whose text statistics are outliers.
 
 Each language and source gets a robust centre and covariance of its documents'
-statistics, by minimum covariance determinant: start from medians and
-interquartile ranges, then repeatedly refit on the ``SUPPORT`` share of
-documents that lies nearest. Documents far from the centre by Mahalanobis
-distance are rejected. All steps are column expressions and aggregates.
+statistics, by minimum covariance determinant: start from the shortest interval
+that holds half of each statistic's values, then repeatedly refit on the half of
+the documents that lies nearest. Outliers thus have no say while they are the
+minority, even as copies of one page. Documents far from the centre by
+Mahalanobis distance are rejected. All steps are column expressions and aggregates.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ FEATURES = ["word_length", "symbols", "line_copies", "word_copies"]
 FLOORS = {"word_length": 0.05, "symbols": 0.03, "line_copies": 0.12, "word_copies": 0.1}
 # Positions of words within a text take 26 bits.
 MAX_POSITION = (1 << 26) - 1
-SUPPORT = 0.75
+# Share of documents that a fit rests on. Half withstands the most outliers.
+SUPPORT = 0.5
+# The nearest half of normally distributed points in four dimensions has this much less variance than all.
+HALF_VARIANCE = 0.474
 REFITS = 3
 CUTOFF = 60.0
 
@@ -108,7 +112,7 @@ def _factor(moments: DataFrame, group: list[str]) -> DataFrame:
         out = out.withColumn(f"m{i}", F.col(f"s{i}") / F.col("n"))
     for i in range(size):
         for j in range(i + 1):
-            rest = F.col(f"p{i}{j}") / F.col("n") - F.col(f"m{i}") * F.col(f"m{j}")
+            rest = (F.col(f"p{i}{j}") / F.col("n") - F.col(f"m{i}") * F.col(f"m{j}")) / HALF_VARIANCE
             if i == j:
                 rest = F.greatest(rest, F.lit(0.0)) + FLOORS[FEATURES[i]] ** 2
             for k in range(j):
@@ -122,24 +126,28 @@ def _factor(moments: DataFrame, group: list[str]) -> DataFrame:
 
 
 def _start(rows: DataFrame, group: list[str]) -> DataFrame:
-    """First fit: medians, and interquartile ranges as independent spreads."""
-    size = len(FEATURES)
-    found = rows.groupBy(*group).agg(
-        *(F.percentile_approx(f, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, f in enumerate(FEATURES))
-    )
-    parts = [F.col(f"q{i}")[1].alias(f"m{i}") for i in range(size)]
+    """First fit: middle and width of each statistic's shortest half, as independent spreads."""
+    size, steps = len(FEATURES), 20
+    levels = [k / steps for k in range(steps + 1)]
+    found = rows.groupBy(*group).agg(*(F.percentile_approx(f, levels, 1000).alias(f"q{i}") for i, f in enumerate(FEATURES)))
+    for i in range(size):
+        ends = [(F.col(f"q{i}")[k], F.col(f"q{i}")[k + steps // 2]) for k in range(steps // 2 + 1)]
+        halves = F.array(*(F.struct((b - a).alias("width"), ((a + b) / 2).alias("middle")) for a, b in ends))
+        found = found.withColumn(f"h{i}", F.array_min(halves))
+    parts = [F.col(f"h{i}.middle").alias(f"m{i}") for i in range(size)]
     for i, name in enumerate(FEATURES):
-        spread = (F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349
+        spread = F.col(f"h{i}.width") / 1.349
         parts += [F.lit(0.0).alias(f"l{i}{j}") for j in range(i)]
         parts.append(F.sqrt(spread * spread + FLOORS[name] ** 2).alias(f"l{i}{i}"))
     return found.select(*group, F.struct(*parts).alias("fit"))
 
 
 def _refit(rows: DataFrame, fits: DataFrame, group: list[str]) -> DataFrame:
-    """One concentration step: fit again on the nearest ``SUPPORT`` share of each group.
+    """One concentration step: fit again on the nearest ``SUPPORT`` share of each group, and one document more.
 
     Sums are gathered per band of distance, so a group of any size reduces in
     every task first, and the nearest bands that reach the share are added up.
+    The last band only counts as far as it is needed: it may hold many copies.
     """
     size = len(FEATURES)
     pairs = [(i, j) for i in range(size) for j in range(i + 1)]
@@ -158,10 +166,11 @@ def _refit(rows: DataFrame, fits: DataFrame, group: list[str]) -> DataFrame:
     kept = (
         sums.withColumn("_before", F.coalesce(F.sum("n").over(nearer), F.lit(0)))
         .withColumn("_all", F.sum("n").over(everyone))
-        .where(F.col("_before") < SUPPORT * F.col("_all"))
+        .withColumn("_part", F.least((F.floor(SUPPORT * F.col("_all")) + 1 - F.col("_before")) / F.col("n"), F.lit(1.0)))
+        .where(F.col("_part") > 0)
     )
     names = ["n", *(f"s{i}" for i in range(size)), *(f"p{i}{j}" for i, j in pairs)]
-    return _factor(kept.groupBy(*group).agg(*(F.sum(c).alias(c) for c in names)), group)
+    return _factor(kept.groupBy(*group).agg(*(F.sum(F.col(c) * F.col("_part")).alias(c) for c in names)), group)
 
 
 def judge_quality(
