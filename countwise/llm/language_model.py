@@ -2,13 +2,13 @@
 
 Seen word pairs get Good-Turing discounted relative frequencies. The mass this
 frees goes to unseen pairs in proportion to how frequent the second word is,
-normalised exactly for each first word. That lower-order model gives each
-frequent word its relative frequency; all other words, known or not, share the
-rest equally.
+normalised exactly for each first word. That lower-order model gives each word
+its relative frequency, and an unknown word that of a single occurrence.
 
 Texts never meet the whole model. Every task packs its word pairs by the hash of
 the first word, so that one exchange brings all followers of a word together.
 There pairs are counted, and each text's share of the score goes back as sums.
+The second words of each part are joined with the vocabulary for their counts.
 Followers of very frequent words are spread by the second word as well; what is
 then known only in total is added up before scoring.
 """
@@ -30,8 +30,6 @@ from countwise.llm.text_arrays import chunks, mix, words
 START, END = np.uint64(1), np.uint64(2)
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
-#: A word is frequent above this share of all tokens, so there are at most 2**17 frequent words.
-FREQUENT = 2.0**-17
 #: Followers of words above this share of tokens (256 words at most) are spread over all parts.
 SPREAD = 2.0**-8
 PAIRS_PER_PART = 1 << 21
@@ -154,11 +152,22 @@ class _Pairs:
         return np.stack([*seen, np.bincount(self.first[used], lower[used], size)], 1).astype(float)
 
 
-def lower_order(word: np.ndarray, known: tuple[np.ndarray, np.ndarray, float]) -> np.ndarray:
-    """Probability of each word without regard to the one before it."""
-    codes, share, rest = known
-    at = np.minimum(np.searchsorted(codes, word), max(len(codes) - 1, 0))
-    return np.where(codes[at] == word, share[at], rest) if len(codes) else np.full(len(word), rest)
+def _second_words(table: pa.Table) -> pa.Table:
+    """Of one part: each different second word."""
+    following = [np.frombuffer(x, np.uint32) for x in table.column("next").drop_null().to_pylist()]
+    code = np.unique(np.concatenate([*following, np.zeros(0, np.uint32)])).astype(np.int64)
+    return pa.table({"part": pa.array(np.full(len(code), table.column("part")[0].as_py(), np.int32)), "code": code})
+
+
+def lower_order(word: np.ndarray, known: pa.Table, total: int) -> np.ndarray:
+    """Probability of each word without regard to the one before it, from the ``known`` words' counts."""
+    codes, n = known.column("code").to_numpy(), known.column("n").to_numpy()
+    if not len(codes):
+        return np.full(len(word), 1 / (total + 1))
+    order = np.argsort(codes)
+    codes, n = codes[order].astype(np.uint32), n[order]
+    at = np.minimum(np.searchsorted(codes, word), len(codes) - 1)
+    return np.where(codes[at] == word, n[at], 1) / (total + 1)
 
 
 def discounts(kinds: list[float]) -> np.ndarray:
@@ -176,26 +185,26 @@ def discounts(kinds: list[float]) -> np.ndarray:
     return found
 
 
-def _survey(known: tuple, spread: np.ndarray):
-    def survey(table: pa.Table) -> pa.Table:
+def _survey(total: int, spread: np.ndarray):
+    def survey(table: pa.Table, known: pa.Table) -> pa.Table:
         """Of one part: how many pairs have each count, and the figures of spread first words."""
         pairs = _Pairs(table)
         kinds = np.bincount(np.minimum(pairs.count, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
         at = np.flatnonzero(np.isin(pairs.words, spread))
-        figures = pairs.follower_figures(lower_order(pairs.next, known))[at]
+        figures = pairs.follower_figures(lower_order(pairs.next, known, total))[at]
         words_ = [None, *pairs.words[at].view(np.int64).tolist()]
         return pa.table({"word": pa.array(words_, pa.int64()), "figures": [kinds.astype(float).tolist(), *figures.tolist()]})
 
     return survey
 
 
-def _score(known: tuple, counts: dict[int, int]):
-    def score(table: pa.Table) -> pa.Table:
+def _score(total: int, counts: dict[int, int]):
+    def score(table: pa.Table, known: pa.Table) -> pa.Table:
         """Of one part: each text's sums over its pairs."""
         pairs = _Pairs(table)
         totals = {r["word"]: r["figures"] for r in table.column("survey")[0].as_py()}
         d = discounts(totals[None])
-        lower = lower_order(pairs.next, known)
+        lower = lower_order(pairs.next, known, total)
         figures = pairs.follower_figures(lower)
         seen = np.bincount(pairs.first, pairs.count, len(pairs.words))
         for i, word in enumerate(pairs.words.view(np.int64).tolist()):
@@ -268,12 +277,6 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counted = rows.where("not held_out").select("text").mapInArrow(_count, "word bigint, n bigint")
     vocabulary = staged(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     size = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("kinds")).first()
-    # At most 2**17 words can be frequent, whatever the table's size.
-    short = F.col("word").bitwiseAND(F.lit(2**32 - 1)).alias("code")
-    frequent = vocabulary.groupBy(short).agg(F.sum("n").alias("n")).where(F.col("n") > FREQUENT * size["n"]).toPandas().sort_values("code")
-    codes, n = frequent["code"].to_numpy(np.uint32), frequent["n"].to_numpy(float)
-    rest = (size["n"] - n.sum() + 1) / (size["n"] + 1) / (size["kinds"] - len(n) + 1)
-    known = (codes, n / (size["n"] + 1), rest)
     counts = {r["word"]: r["n"] for r in vocabulary.where(F.col("n") > SPREAD * size["n"]).collect()}
     # As many texts begin as end.
     ends = vocabulary.where(F.col("word") == int(END)).agg(F.sum("n")).first()[0] or 0
@@ -282,9 +285,13 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size["n"] // PAIRS_PER_PART)
     schema = "block string, part int, first binary, next binary, text binary, held_out binary, doc_ids array<bigint>, sizes array<bigint>"
-    # Both uses below read the same exchange.
+    # All uses below read the same exchange.
     published = rows.mapInArrow(partial(_publish, parts=parts, spread=spread), schema).repartition("part")
-    surveyed = published.groupBy("part").applyInArrow(_survey(known, spread), "word bigint, figures array<double>")
+    # Second words are known by 32 bits of their code.
+    short = F.col("word").bitwiseAND(F.lit(2**32 - 1)).alias("code")
+    asked = published.groupBy("part").applyInArrow(_second_words, "part int, code bigint")
+    known = asked.join(vocabulary.groupBy(short).agg(F.sum("n").alias("n")), "code").select("part", "code", "n").groupBy("part")
+    surveyed = published.groupBy("part").cogroup(known).applyInArrow(_survey(size["n"], spread), "word bigint, figures array<double>")
     width = DISCOUNTED + 1
     figures = F.array(*(F.sum(F.col("figures")[i]) for i in range(width))).alias("figures")
     survey = surveyed.groupBy("word").agg(figures).agg(F.collect_list(F.struct("word", "figures")).alias("survey"))
@@ -292,8 +299,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     scored = (
         published.join(F.broadcast(survey), F.lit(True))
         .groupBy("part")
+        .cogroup(known)
         .applyInArrow(
-            _score(known, counts),
+            _score(size["n"], counts),
             "block string, text binary, score binary, base binary, known binary, held_out binary, doc_ids array<bigint>, sizes array<bigint>",
         )
     )
