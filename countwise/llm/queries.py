@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwise.llm import bpe, exact_dedup, language, language_model, near_dedup, packing, quality, secrets, sharding, toxicity
+from countwise.llm import bpe, exact_dedup, hard_negatives, language, language_model, near_dedup, packing, quality, secrets, sharding, toxicity
 from countwise.llm.samples import bucket_of
 from countwise.sources.tables import read_table
 
@@ -128,3 +128,10 @@ def histogram_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; a seventh of the labels is shifted by one as label noise."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    items = read_table(spark, data_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine_hard_negatives(items, F.col("vec_id") % 50 == 0)
