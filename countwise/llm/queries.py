@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwise.llm import bpe, exact_dedup, hard_negatives, language, language_model, near_dedup, packing, quality, secrets, sharding, toxicity
+from countwise.llm import bpe, exact_dedup, hard_negatives, language, language_model, lexical_search, near_dedup, packing, quality, secrets, sharding, toxicity
 from countwise.llm.samples import bucket_of
+from countwise.llm.storage import staged
 from countwise.sources.tables import read_table
 
 
@@ -135,3 +136,9 @@ def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     items = read_table(spark, data_dir, "embeddings").withColumn("label", label)
     return hard_negatives.mine_hard_negatives(items, F.col("vec_id") % 50 == 0)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by its words."""
+    index = staged(lexical_search.build_index(read_table(spark, data_dir, "documents")), "search-index")
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"))
