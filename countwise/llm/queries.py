@@ -11,9 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwise.llm import bpe, exact_dedup, hard_negatives, language, language_model, lexical_search, near_dedup, packing, quality, secrets, sharding, toxicity
+from countwise.llm import bpe, exact_dedup, fingerprints, hard_negatives, language, language_model, lexical_search, near_dedup, packing, quality, secrets, sharding, toxicity
 from countwise.llm.samples import bucket_of
 from countwise.llm.storage import staged
+from countwise.llm.successors import with_successors
 from countwise.sources.tables import read_table
 
 
@@ -142,3 +143,29 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best, by its words."""
     index = staged(lexical_search.build_index(read_table(spark, data_dir, "documents")), "search-index")
     return lexical_search.search(index, read_table(spark, data_dir, "benchmark"))
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how much of it survives once the document's second half is replaced.
+
+    The new half is the beginning of the next document by descending id. The
+    likeness of both whole documents tells what to expect of unrelated texts.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    placed, order = with_successors(docs, "doc_id", then="text")
+    half = F.floor(F.length("text") / 2).cast("int")
+    new = F.substring(F.lead("text").over(order), F.lit(1), half)
+    edited = placed.withColumn("new", F.coalesce(new, F.lit(""))).withColumn(
+        "edited", F.concat(F.substring("text", F.lit(1), F.length("text") - half), "new")
+    )
+    marked = fingerprints.add_anchors(fingerprints.add_anchors(edited, "edited", "edited_anchors"), "text", "anchors")
+    marked = marked.withColumn("next_anchors", F.lead("anchors").over(order)).where("not guest")
+    return marked.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
+        fingerprints.fingerprint("anchors").alias("fingerprint"),
+        fingerprints.fingerprint("edited_anchors").alias("edited_fingerprint"),
+        fingerprints.likeness("anchors", "edited_anchors").alias("near_edited"),
+        fingerprints.likeness("anchors", "next_anchors").alias("near_next"),
+    )
