@@ -140,11 +140,10 @@ def build_index(docs: DataFrame, segment_terms: int = SEGMENT_TERMS) -> DataFram
 
     Terms are runs of ASCII letters and digits and of all characters beyond ASCII;
     only A to Z are lower-cased. Every row is a document of its own, and null texts
-    have no terms. Save the table to search it again; a union of indexes of
-    different documents is an index if their segments have different numbers.
+    have no terms. The table is written once; save it elsewhere to keep it.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(partial(_index_batches, segment_terms=segment_terms), INDEX)
+    return staged(docs.mapInArrow(partial(_index_batches, segment_terms=segment_terms), INDEX), "search-index")
 
 
 class _Lists(NamedTuple):
@@ -278,10 +277,10 @@ def _term_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def search(index: DataFrame, items: DataFrame, k: int = 50) -> DataFrame:
     """``item_id, rank, doc_id, score``: the ``k`` best documents of ``index`` for each item's ``text``.
 
-    ``index`` is a table made by :func:`build_index`, best a saved one. A score sums,
-    over the item's different terms, the term's rarity times its saturated frequency
-    in the document, which counts less the longer the document is. Only documents
-    with a score above 0 are ranked; ties go to the smaller id, null ids come last.
+    ``index`` is a table made by :func:`build_index`. A score sums, over the item's
+    different terms, the term's rarity times its saturated frequency in the document,
+    which counts less the longer the document is. Only documents with a score above 0
+    are ranked; ties go to the smaller id, null ids come last.
     Rows that repeat an ``item_id`` are one item with the terms of them all. Items
     without text or without a match have no rows.
     """

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from countwise.llm import bpe, exact_dedup, fingerprints, hard_negatives, language, language_model, lexical_search, near_dedup, packing, quality, secrets, sharding, toxicity
 from countwise.llm.samples import bucket_of
-from countwise.llm.storage import staged
 from countwise.llm.successors import with_successors
 from countwise.sources.tables import read_table
 
@@ -141,7 +140,7 @@ def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best, by its words."""
-    index = staged(lexical_search.build_index(read_table(spark, data_dir, "documents")), "search-index")
+    index = lexical_search.build_index(read_table(spark, data_dir, "documents"))
     return lexical_search.search(index, read_table(spark, data_dir, "benchmark"))
 
 
