@@ -24,10 +24,11 @@ from countwise.operators import regional as reg
 from countwise.operators import text as txt
 from countwise.operators import windows as win
 from countwise.plans.workspace import run_folder
+from countwise.sources.current import read_current
 from countwise.sources.kafka import write_kafka_records
 from countwise.sources.sinks import read_text_lines, stage, write_text_lines
 from countwise.sources.tables import lines_of_bodies, read_table, read_text_files, stream_table
-from countwise.streaming import counters, reports, topics, windowed
+from countwise.streaming import clock, counters, late_rows, reports, topics, windowed
 
 log = logging.getLogger(__name__)
 
@@ -425,24 +426,33 @@ def windowed_mean_arrival_clock(
     """The stream job windowing by the reader's clock instead of a stored time.
 
     Each micro-batch is stamped when read, and its numbers are averaged per
-    one-minute window of those stamps. A heartbeat keeps the clock-stamped
-    watermark moving after the topic is drained, so the last window closes on
-    time. The job stops once every window that received messages has been
-    emitted, up to a minute after the input ends, and returns the emitted
-    ``window_start, window_end, mean``. With ``max_wait_seconds`` it fails, rather
-    than return part of the result, if that takes longer.
+    one-minute window of those stamps. A timer closes each window once its minute
+    is over. The job stops when the closed windows hold every message of the topic,
+    up to a minute after the input ends, and returns the emitted ``window_start,
+    window_end, mean``; an empty topic gives none. With ``max_wait_seconds`` it
+    fails, rather than return part of the result, if that takes longer.
     """
     folder = run_folder(spark, "windowed_mean_arrival_clock")
     fields = conform_ops.declared_fields(read_table(spark, data_dir, "sink_fields"), target)
-    means = windowed.closed_window_means(stream_table(spark, data_dir, "bus_messages"), None, heartbeat=True)
+    expected = messages_of(spark, data_dir, msg.PROTO_TOPIC).count()
+    means = clock.clock_window_means(stream_table(spark, data_dir, "bus_messages"))
     query = windowed.append_window_means(
         means, fields, f"{folder}/out", f"{folder}/checkpoint", target, once=False, interval="1 second"
     )
-    if not windowed.await_clock_windows(query, 60, max_wait_seconds):
-        raise TimeoutError(f"windows were still open after {max_wait_seconds} s")
+    clock.await_messages(spark, query, f"{folder}/out", expected, max_wait_seconds)
     return windowed.read_window_means(spark, f"{folder}/out")
 
 
+def windowed_mean_late_rows(spark: SparkSession, data_dir: str, run_name: str | None = None) -> DataFrame:
+    """Per-minute means of the protobuf topic by publish time, replayed in its real
+    deliveries, and every row that came too late for its minute."""
+    folder = run_folder(spark, "windowed_mean_late_rows", run_name)
+    late_rows.replay_deliveries(
+        messages_of(spark, data_dir, msg.PROTO_TOPIC), read_table(spark, data_dir, "delivery_batches"), folder
+    )
+    return late_rows.read_means_and_late_rows(spark, folder)
+
+
 def consume_text_topic(spark: SparkSession, data_dir: str, run_name: str | None = None) -> DataFrame:
     """Stream the text topic into an output table: ``message_id, publish_time, text``."""
     folder = run_folder(spark, "consume_text_topic", run_name)
@@ -461,10 +471,8 @@ def publish_proto_topic(spark: SparkSession, data_dir: str, run_name: str | None
     """Import the protobuf import topic: publish well-formed messages canonically,
     quarantine the rest; returns what was published."""
     folder = run_folder(spark, "publish_proto_topic", run_name)
-    topics.publish_valid_numbers(
-        stream_table(spark, data_dir, "bus_messages"), f"{folder}/topic", f"{folder}/quarantine", f"{folder}/checkpoint"
-    )
-    return topics.read_topic(spark, f"{folder}/topic")
+    topics.import_numbers(stream_table(spark, data_dir, "bus_messages"), f"{folder}/imported", f"{folder}/checkpoint")
+    return topics.read_imported(spark, f"{folder}/imported")
 
 
 def line_length_stats_stream(spark: SparkSession, data_dir: str, run_name: str | None = None) -> DataFrame:
@@ -478,7 +486,7 @@ def line_length_stats_stream(spark: SparkSession, data_dir: str, run_name: str |
 def word_frequency_stream(
     spark: SparkSession, data_dir: str, threshold: int = txt.DEFAULT_THRESHOLD, run_name: str | None = None
 ) -> DataFrame:
-    """Keep frequent-word counts current over a stream of ``text_lines``; returns the latest."""
+    """Keep frequent-word counts current in one table over a stream of ``text_lines``; returns that table."""
     folder = run_folder(spark, "word_frequency_stream", run_name)
     lines = stream_table(spark, data_dir, "text_lines")
     counters.running_word_frequency(lines, f"{folder}/counts", f"{folder}/checkpoint", threshold=threshold)
@@ -489,4 +497,5 @@ def current_case_reports(spark: SparkSession, data_dir: str, run_name: str | Non
     """Keep the current version of every case report from a stream of versions; returns the current table."""
     folder = run_folder(spark, "current_case_reports", run_name)
     reports.keep_current_reports(stream_table(spark, data_dir, "case_reports"), f"{folder}/reports", f"{folder}/checkpoint")
-    return reports.current_reports(spark, f"{folder}/reports")
+    schema = read_table(spark, data_dir, "case_reports").schema.add("versions", "long")
+    return read_current(spark, f"{folder}/reports", schema)

@@ -10,6 +10,7 @@ window assignment of the stream job.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from countwise.plans.workspace import run_folder
 from countwise.sources.sinks import read_text_lines, write_text_lines
 from countwise.sources.tables import read_table, stream_table
 from countwise.streaming import topics
+from countwise.streaming.tables import append_to_table
 
 # Every character that is not a letter: the separators between words.
 NON_LETTER_RUN_PATTERN = r"[^\p{L}]+"
@@ -214,13 +216,16 @@ def drop_late_rows(spark: SparkSession, data_dir: str, size: str = win.DEFAULT_W
 
 
 def sink_table_append(spark: SparkSession, data_dir: str, run_name: str | None = None) -> DataFrame:
-    """Append per-minute means to an output table, creating it on the first
-    append; returns the table as read back. Runs under one ``run_name`` append
-    to the same table."""
+    """Append per-minute means to a catalogue table, creating it on the first
+    append; returns the table. Runs under one ``run_name`` append to the same
+    table, which holds exactly its declared columns."""
     folder = run_folder(spark, "sink_table_append", run_name)
     means = win.window_means(msg.with_number(messages_of(spark, data_dir, msg.PROTO_TOPIC)), "arrival_time")
-    means.write.mode("append").parquet(f"{folder}/table")
-    return spark.read.parquet(f"{folder}/table")
+    means.write.mode("append").parquet(f"{folder}/means")
+    name = "window_means_" + re.sub(r"\W", "_", folder.rsplit("/", 1)[-1])
+    arriving = spark.readStream.schema(means.schema).parquet(f"{folder}/means")
+    append_to_table(arriving, name, f"{folder}/table", f"{folder}/checkpoint")
+    return spark.table(name)
 
 
 def sink_topic(spark: SparkSession, data_dir: str) -> DataFrame:

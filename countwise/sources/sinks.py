@@ -41,19 +41,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def batch_folder(folder: str, batch_id: int) -> str:
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match ``pattern`` on their file system."""
+    fs, hpattern = _fs_and_path(spark, pattern)
+    return sorted(str(s.getPath()) for s in fs.globStatus(hpattern) or [])
+
+
+def batch_folder(folder: str, batch_id: int | str) -> str:
     return f"{folder.rstrip('/')}/batch_id={batch_id}"
 
 
 def rename(spark: SparkSession, source: str, target: str) -> bool:
     """Rename ``source`` to ``target`` on their file system (atomic where the
-    store supports it, as HDFS does)."""
+    store supports it, as HDFS does); the folder above ``target`` is made if need be."""
     fs, src = _fs_and_path(spark, source)
     _, dst = _fs_and_path(spark, target)
+    fs.mkdirs(dst.getParent())
     return bool(fs.rename(src, dst))
 
 
-def write_batch_once(batch: DataFrame, folder: str, batch_id: int) -> None:
+def publish_once(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a finished folder to ``target``, unless that was done before."""
+    if not exists(spark, target) and not rename(spark, source, target) and not exists(spark, target):
+        raise RuntimeError(f"could not publish {source} as {target}")
+
+
+def write_batch_once(batch: DataFrame, folder: str, batch_id: int | str) -> None:
     """Write a micro-batch into its own sub-folder unless it was already committed.
 
     A restarted stream replays the same batch id with the same rows. Each
@@ -66,10 +79,9 @@ def write_batch_once(batch: DataFrame, folder: str, batch_id: int) -> None:
     target = batch_folder(folder, batch_id)
     if exists(spark, target):
         return
-    attempt = f"{folder.rstrip('/')}/_attempts/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+    attempt = f"{folder.rstrip('/')}/_attempts/batch-{batch_id:0>12}-{uuid.uuid4().hex[:12]}"
     batch.write.mode("errorifexists").parquet(attempt)
-    if not rename(spark, attempt, target) and not exists(spark, target):
-        raise RuntimeError(f"could not publish {attempt} as {target}")
+    publish_once(spark, attempt, target)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:

@@ -1,9 +1,8 @@
 """Running text statistics over a stream of lines.
 
-Aggregates run in update mode: each micro-batch emits only the rows whose
-value changed, tagged with the batch id, into a change log written exactly once
-per batch. The current result is a view over that log (latest value per key),
-so it is queryable while the stream runs and after it stops.
+Aggregates run in update mode: each micro-batch emits only the rows whose value
+changed. Word counts are merged into a table of current rows. Line figures, a
+single row, go to a change log whose newest entry is current.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from countwise.operators.text import DEFAULT_THRESHOLD, count_words, keep_frequent, line_figures
+from countwise.sources.current import read_current, recover_current, update_current
 from countwise.sources.sinks import read_batches, write_batch_once
 from countwise.streaming.runner import drain
 
@@ -50,18 +50,27 @@ def running_word_frequency(
     threshold: int = DEFAULT_THRESHOLD,
     once: bool = True,
 ) -> StreamingQuery:
-    """Keep counts of words seen more than ``threshold`` times current in ``folder``.
+    """Keep counts of words seen more than ``threshold`` times current in the table ``folder``.
 
-    Counts only grow, so a word that passed the threshold stays in the result.
-    The state store holds one count per distinct word.
+    Any tool that opens the folder finds one row per word, ``word, n``. Counts only
+    grow, so a word that passed the threshold stays. The state store holds one count
+    per distinct word.
     """
-    return _log_changes(keep_frequent(count_words(lines, line), threshold), folder, checkpoint, once)
+    spark = lines.sparkSession
+    recover_current(spark, folder)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        update_current(batch, folder, ["word"], F.pmod(F.xxhash64("word"), F.lit(WORD_PARTS)))
+
+    counts = keep_frequent(count_words(lines, line), threshold)
+    return drain(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, once=once)
 
 
-WORD_COUNTS_SCHEMA = "word string, n bigint, batch_id bigint"
+WORD_COUNTS_SCHEMA = "word string, n bigint"
+#: Parts of the table of word counts, each rewritten if one of its words changes.
+WORD_PARTS = 8
 
 
 def current_word_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    """``word, n``: the latest count of every word logged into ``folder``."""
-    log = read_batches(spark, folder, WORD_COUNTS_SCHEMA)
-    return log.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
+    """``word, n``: the current count of every frequent word."""
+    return read_current(spark, folder, WORD_COUNTS_SCHEMA)

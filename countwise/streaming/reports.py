@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from countwise.sources.sinks import write_batch_once
+from countwise.sources.current import recover_current, update_current
 from countwise.streaming.runner import drain
 
 KEYS = ("location_key", "date")
@@ -15,10 +15,9 @@ KEYS = ("location_key", "date")
 def keep_current_reports(reports: DataFrame, folder: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep the latest version of every location's daily report, and how many versions there were.
 
-    The state holds one report per location and day, so order of arrival and
-    repeated rows do not matter. Every micro-batch writes the whole current
-    table into ``folder/batch_id=<n>``, a Parquet table of its own; the newest is
-    current. A restarted stream writes no batch twice.
+    Any tool that opens ``folder`` finds one row per location and day. The state holds
+    one report each, so order of arrival and repeated rows do not matter. A
+    micro-batch rewrites only the months for which it brings new versions.
     """
     others = [c for c in reports.columns if c not in KEYS]
     current = reports.groupBy(*KEYS).agg(
@@ -29,14 +28,9 @@ def keep_current_reports(reports: DataFrame, folder: str, checkpoint: str, once:
         F.size("seen").cast("long").alias("versions"),
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, folder, batch_id)
-
-    return drain(rows.writeStream.outputMode("complete").foreachBatch(write), checkpoint, once=once)
+    recover_current(reports.sparkSession, folder)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        update_current(batch, folder, list(KEYS), F.year("date") * 100 + F.month("date"))
 
-def current_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest table that :func:`keep_current_reports` wrote into ``folder``."""
-    tables = spark.read.parquet(folder)
-    newest = tables.select(F.max("batch_id")).first()[0]
-    return tables.where(F.col("batch_id") == newest).drop("batch_id")
+    return drain(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint, once=once)

@@ -62,26 +62,23 @@ def consume_text_topic(messages: DataFrame, folder: str, checkpoint: str, once:
     return append_to_folder(text_messages(messages), folder, checkpoint, once)
 
 
-def publish_valid_numbers(
-    messages: DataFrame,
-    topic_folder: str,
-    quarantine_folder: str,
-    checkpoint: str,
-    topic: str = PROTO_IMPORT_TOPIC,
-    once: bool = True,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Import a protobuf topic: well-formed messages are published in canonical
-    form to ``topic_folder``; malformed ones go unchanged to ``quarantine_folder``.
-
-    Two streams over the same source, each with its own checkpoint and file
-    sink, so both outputs get the sink's exactly-once commit log and the topic
-    stays readable as a stream. Malformed payloads never fail the import.
+def import_numbers(
+    messages: DataFrame, folder: str, checkpoint: str, topic: str = PROTO_IMPORT_TOPIC, once: bool = True
+) -> StreamingQuery:
+    """Import a protobuf topic into ``folder/valid=true`` and ``folder/valid=false``.
+
+    Well-formed messages get their canonical form; malformed ones are set aside
+    unchanged and never fail the import. Each message is decoded once, and the
+    sink's commit log covers both parts, so a restart repeats or loses none.
     """
     classified = classify_payloads(on_topic(messages, topic))
-    good = classified.where(F.col("valid")).select(
-        "message_id", encode_number("number").alias("payload"), "publish_time"
-    )
-    bad = classified.where(~F.col("valid")).drop("valid", "number")
-    published = append_to_folder(good, topic_folder, f"{checkpoint}/published", once)
-    quarantined = append_to_folder(bad, quarantine_folder, f"{checkpoint}/quarantined", once)
-    return published, quarantined
+    canonical = F.when(F.col("valid"), encode_number("number")).otherwise(F.col("payload"))
+    rows = classified.withColumn("payload", canonical).drop("number")
+    writer = rows.writeStream.outputMode("append").format("parquet").partitionBy("valid").option("path", folder)
+    return drain(writer, checkpoint, once=once)
+
+
+def read_imported(spark: SparkSession, folder: str, valid: bool = True, stream: bool = False) -> DataFrame:
+    """The messages that :func:`import_numbers` published, or with ``valid=False`` those it set aside."""
+    reader = (spark.readStream if stream else spark.read).schema(f"{MESSAGE_SCHEMA}, valid boolean")
+    return reader.parquet(folder).where(F.col("valid") == valid).drop("valid")

@@ -1,8 +1,7 @@
 """The per-minute mean stream: numbers in, one mean per closed window appended out.
 
-Per micro-batch: read new messages, decode, (optionally) stamp with the
-processing clock, drop rows behind the watermark, add them to each window's
-running sum and count in the state store, and emit each window once, when the
+Per micro-batch: read new messages, decode, drop rows behind the watermark, add
+them to each window's running sum and count in the state store, and emit each window once, when the
 watermark passes its end. State for emitted windows is evicted. Emitted rows go
 to two folders, both written exactly once per batch id:
 
@@ -13,22 +12,16 @@ to two folders, both written exactly once per batch id:
 
 from __future__ import annotations
 
-import datetime as dt
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from countwise.operators.conform import DeclaredField, conform
-from countwise.operators.messages import PROTO_TOPIC, on_topic, stamp_arrival, with_number
+from countwise.operators.messages import PROTO_TOPIC, on_topic, with_number
 from countwise.operators.windows import DEFAULT_WINDOW, window_means
 from countwise.sources.sinks import batch_folder, read_batches, write_batch_once
 from countwise.streaming.runner import drain
 
-ARRIVAL_STAMP = "stamped_at"
-
-
 def watermarked_window_means(
     rows: DataFrame,
     time_col: str,
@@ -47,32 +40,13 @@ def watermarked_window_means(
 
 def closed_window_means(
     messages: DataFrame,
-    time_col: str | None = "arrival_time",
+    time_col: str = "arrival_time",
     size: str = DEFAULT_WINDOW,
     lateness: str = "0 seconds",
     topic: str = PROTO_TOPIC,
-    heartbeat: bool = False,
 ) -> DataFrame:
-    """Streaming ``window_start, window_end, mean`` per closed window of ``topic``.
-
-    ``time_col=None`` windows by the processing clock, stamped when each
-    micro-batch is read, as a reader with no event time would. Spark's
-    watermark only moves when rows arrive, so an idle stream would hold its
-    last window open; ``heartbeat=True`` (clock windows on a continuously
-    running stream only) unions in one empty row per second from Spark's
-    ``rate`` source, which moves the clock-stamped watermark while the topic
-    is idle. Windows holding only heartbeats are not emitted.
-    """
-    rows = with_number(on_topic(messages, topic))
-    if time_col is not None:
-        return watermarked_window_means(rows, time_col, "number", size, lateness)
-    rows = rows.select("number")
-    if heartbeat:
-        beats = rows.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load()
-        rows = rows.unionByName(beats.select(F.lit(None).cast("int").alias("number")))
-    stamped = stamp_arrival(rows, ARRIVAL_STAMP).withWatermark(ARRIVAL_STAMP, lateness)
-    means = window_means(stamped, ARRIVAL_STAMP, "number", size, with_count=True, count_of="number")
-    return means.where(F.col("n") > 0).drop("n")
+    """Streaming ``window_start, window_end, mean`` per closed window of ``topic``."""
+    return watermarked_window_means(with_number(on_topic(messages, topic)), time_col, "number", size, lateness)
 
 
 def append_window_means(
@@ -112,58 +86,3 @@ def read_window_means(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(
         spark, f"{folder}/windows", "window_start timestamp, window_end timestamp, mean double"
     ).select("window_start", "window_end", F.col("mean"))
-
-
-def _instant(text: str) -> dt.datetime:
-    return dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
-
-
-def _window_end(instant: dt.datetime, seconds: int) -> dt.datetime:
-    epoch = instant.timestamp()
-    return dt.datetime.fromtimestamp(epoch - epoch % seconds + seconds, tz=dt.timezone.utc)
-
-
-def _file_sources(progress: dict) -> list[dict]:
-    return [s for s in progress["sources"] if "FileStreamSource" in s["description"]]
-
-
-def await_clock_windows(
-    query: StreamingQuery, window_seconds: int = 60, max_wait_seconds: float | None = None
-) -> bool:
-    """Wait until every processing-time window that received rows has been
-    emitted, then stop ``query``. Returns whether that happened before
-    ``max_wait_seconds``, after which the query is stopped regardless.
-
-    A micro-batch stamps its rows with its own start time, so the last window
-    holding rows ends at the window boundary after the last batch that read
-    input (a second of margin covers the gap between trigger and stamp).
-    Windows are emitted by the first finished batch whose watermark has passed
-    that end. The stream must run with a heartbeat, or the watermark stops
-    when the input does.
-    """
-    deadline = time.monotonic() + (float("inf") if max_wait_seconds is None else max_wait_seconds)
-    done = False
-    try:
-        while query.isActive and not done and time.monotonic() < deadline:
-            time.sleep(1)
-            progress = query.recentProgress
-            read = [p for p in progress if any(s["numInputRows"] > 0 for s in _file_sources(p))]
-            if not read or not progress:
-                continue
-            # The file source admits pending files on every trigger, so a later
-            # batch that read none means the input is drained.
-            drained = _instant(progress[-1]["timestamp"]) > _instant(read[-1]["timestamp"]) and all(
-                s["numInputRows"] == 0 for s in _file_sources(progress[-1])
-            )
-            last_end = _window_end(_instant(read[-1]["timestamp"]) + dt.timedelta(seconds=1), window_seconds)
-            passed = any(
-                "watermark" in p.get("eventTime", {}) and _instant(p["eventTime"]["watermark"]) >= last_end
-                for p in progress
-                if _instant(p["timestamp"]) > _instant(read[-1]["timestamp"])
-            )
-            done = drained and passed
-        if query.exception() is not None:
-            raise query.exception()
-    finally:
-        query.stop()
-    return done

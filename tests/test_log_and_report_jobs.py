@@ -12,7 +12,7 @@ from countwise.operators import messages as msg
 from countwise.operators.regional import weekly_incidence
 from countwise.operators.text import tf_idf
 from countwise.plans import jobs
-from countwise.streaming.reports import current_reports, keep_current_reports
+from countwise.streaming.reports import keep_current_reports
 
 REPORT = "location_key string, date date, new_confirmed string, population bigint, last_update timestamp"
 
@@ -79,7 +79,7 @@ def test_current_reports_ignore_order_and_survive_restarts(spark, scratch):
         spark.createDataFrame(rows, REPORT).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
         stream = spark.readStream.schema(REPORT).parquet(f"{scratch}/in")
         keep_current_reports(stream, f"{scratch}/out", f"{scratch}/checkpoint")
-        return sorted((r.location_key, r.new_confirmed, r.versions) for r in current_reports(spark, f"{scratch}/out").collect())
+        return sorted((r.location_key, r.new_confirmed, r.versions) for r in spark.read.parquet(f"{scratch}/out").collect())
 
     day = dt.date(2024, 5, 1)
     newest = ("A", day, None, 5, _at(9))

@@ -58,12 +58,36 @@ STREAM_JOBS = {
     "line_length_stats_stream",
     "word_frequency_stream",
     "stream_read_topic",
+    "current_case_reports",
+    "windowed_mean_late_rows",
 }
 
 
-# Jobs whose aggregation buffer holds strings (the latest restatement's
-# record), which Spark aggregates by sorting rather than hashing.
-SORT_AGGREGATE_JOBS = {"regional_mean_latest"}
+# Jobs whose aggregation buffer holds values of any length (the latest version of
+# a report, the first delivery of a message), which Spark sorts rather than hashes.
+SORT_AGGREGATE_JOBS = {"regional_mean_latest", "weekly_incidence", "delivery_delay_by_hour"}
+
+
+def aggregates_without_partial_step(df) -> list[str]:
+    """Aggregates that read an exchange whose rows were not reduced in their tasks first."""
+
+    def below(node):
+        while node.nodeName().startswith(("WholeStageCodegen", "InputAdapter", "Sort", "Project")) and "Aggregate" not in node.nodeName():
+            node = node.children().head()
+        return node
+
+    found, waiting = [], [df._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        children = node.children()
+        waiting += [children.apply(i) for i in range(children.size())]
+        if "Aggregate" in node.nodeName():
+            source = below(children.head())
+            if source.nodeName() == "ReusedExchange":
+                source = source.child()
+            if "Exchange" in source.nodeName() and "Aggregate" not in below(source.children().head()).nodeName():
+                found.append(node.simpleString(100))
+    return found
 
 
 def batch_jobs():
@@ -93,15 +117,13 @@ def test_no_plan_antipatterns(spark, sf_small):
     for name, fn in sorted(batch_jobs().items()):
         spark.conf.set("spark.sql.adaptive.enabled", "false")
         try:
-            p = plan(fn(spark, sf_small))
+            df = fn(spark, sf_small)
+            p, unreduced = plan(df), aggregates_without_partial_step(df)
         finally:
             spark.conf.set("spark.sql.adaptive.enabled", "true")
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
             assert bad not in p, f"{name}: {bad}"
-        # Every aggregation reduces inside each task before its shuffle: each
-        # final aggregate comes with a partial one.
-        for kind in ("HashAggregate(keys=", "ObjectHashAggregate(keys=", "SortAggregate(key="):
-            assert p.count(kind) % 2 == 0, f"{name}: {kind} without a partial step"
+        assert not unreduced, f"{name}: {unreduced} without a partial step"
         # Sort-based aggregation appears only where the buffer holds strings.
         if "SortAggregate" in p:
             assert name in SORT_AGGREGATE_JOBS, f"{name}: falls back to sort-based aggregation"

@@ -7,12 +7,13 @@ import datetime as dt
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from countwise.functions.payloads import encode_number
 from countwise.operators.conform import DeclaredField
 from countwise.operators.text import line_figures, word_frequency
 from countwise.sources.sinks import read_batches
-from countwise.streaming import counters, topics, windowed
+from countwise.streaming import clock, counters, late_rows, topics, windowed
 from countwise.streaming.runner import drain
 
 MEAN_TABLE = [DeclaredField("mean", "FLOAT64", True)]
@@ -133,16 +134,16 @@ def test_topics_publish_once_across_restarts(spark, scratch):
         _messages_file(f"{src}/p{i}.parquet", rows)
         for _ in range(2):  # the second run of each step finds nothing new
             messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(src)
-            topics.publish_valid_numbers(messages, f"{scratch}/topic", f"{scratch}/quarantine", f"{scratch}/ck_pub")
+            topics.import_numbers(messages, f"{scratch}/imported", f"{scratch}/ck_pub")
             topics.consume_text_topic(messages, f"{scratch}/delivered", f"{scratch}/ck_txt")
-    published = sorted((r.message_id, bytes(r.payload).hex()) for r in topics.read_topic(spark, f"{scratch}/topic").collect())
+    published = sorted((r.message_id, bytes(r.payload).hex()) for r in topics.read_imported(spark, f"{scratch}/imported").collect())
     assert published == [("1", "0863"), ("4", "0801")]
-    quarantined = sorted((r.message_id, bytes(r.payload).hex()) for r in spark.read.parquet(f"{scratch}/quarantine").collect())
+    quarantined = sorted((r.message_id, bytes(r.payload).hex()) for r in topics.read_imported(spark, f"{scratch}/imported", valid=False).collect())
     assert quarantined == [("2", "0880"), ("5", "")]
     delivered = sorted((r.message_id, r.text) for r in spark.read.parquet(f"{scratch}/delivered").collect())
     assert delivered == [("3", "4\ufffd2"), ("6", "\ufeff7"), ("6", "\ufeff7")]
     # The published topic can itself be read as a stream.
-    again = topics.read_topic(spark, f"{scratch}/topic", stream=True)
+    again = topics.read_imported(spark, f"{scratch}/imported", stream=True)
     q = again.writeStream.format("memory").queryName("republished").trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.table("republished").count() == 2
@@ -200,29 +201,102 @@ def test_stream_table_reads_a_folder_table_in_bounded_batches(spark, scratch, sf
     assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) == 3
 
 
-def test_heartbeat_closes_idle_clock_windows(spark, scratch):
+def test_timers_close_clock_windows_without_further_messages(spark, scratch):
     import os
-    import time
+
+    import pytest
 
     src = f"{scratch}/src"
     os.makedirs(src)
     rows = [("1", "numbers-pb", bytes.fromhex("0802")), ("2", "numbers-pb", bytes.fromhex("0804")), ("3", "numbers-txt", b"9")]
     _messages_file(f"{src}/p0.parquet", rows)
     messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(src)
-    means = windowed.closed_window_means(messages, time_col=None, size="2 seconds", heartbeat=True)
+    means = clock.clock_window_means(messages, seconds=2)
+    q = windowed.append_window_means(means, MEAN_TABLE, f"{scratch}/out", f"{scratch}/ck", once=False, interval="1 second")
+    clock.await_messages(spark, q, f"{scratch}/out", 2, max_wait_seconds=90)
+    # Both numbers were read in one micro-batch, so they share one window.
+    assert [r.mean for r in windowed.read_window_means(spark, f"{scratch}/out").collect()] == [3.0]
+    assert not q.isActive
+    with pytest.raises(TimeoutError):
+        clock.await_messages(spark, q, f"{scratch}/out", 3, max_wait_seconds=0)
+
+
+def test_clock_windows_of_an_empty_topic(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/src")
+    _messages_file(f"{scratch}/src/p0.parquet", [("1", "numbers-txt", b"9")])
+    means = clock.clock_window_means(spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/src"))
     q = windowed.append_window_means(means, MEAN_TABLE, f"{scratch}/out", f"{scratch}/ck", once=False)
+    clock.await_messages(spark, q, f"{scratch}/out", 0)
+    assert windowed.read_window_means(spark, f"{scratch}/out").count() == 0
+
+
+def test_replayed_deliveries_list_late_rows_and_resume(spark, scratch, monkeypatch):
+    # (arrival, publish time, number) in seconds; deliveries open at 100, 200 and 300.
+    rows = [(50, 10, 4), (60, 30, 6), (99, 61, 8), (100, 59, 7), (150, 130, 1), (210, 119, 3), (210, 119, 3), (250, 125, 5), (400, 250, 9)]
+    messages = spark.createDataFrame(
+        [(str(p), bytearray([8, n]), _ts(p), _ts(a)) for a, p, n in rows],
+        "message_id string, payload binary, publish_time timestamp, arrival_time timestamp",
+    )
+    deliveries = spark.createDataFrame([(_ts(t),) for t in (100, 300, 200)], "opened_at timestamp")
+
+    class Stopped(Exception):
+        pass
+
+    published = []
+    once = late_rows.publish_once
+
+    def stop_at_third(spark, source, target):
+        if len(published) == 2:
+            published.append(None)
+            raise Stopped
+        published.append(target)
+        once(spark, source, target)
+
+    monkeypatch.setattr(late_rows, "publish_once", stop_at_third)
     try:
-        deadline = time.time() + 90
-        emitted = []
-        while not emitted and time.time() < deadline and q.isActive:
-            time.sleep(2)
-            emitted = windowed.read_window_means(spark, f"{scratch}/out").collect()
-        assert q.exception() is None
-    finally:
-        q.stop()
-    # Both numbers were read in one micro-batch, so they share one clock window,
-    # emitted although no message arrived after it.
-    assert [r.mean for r in emitted] == [3.0]
+        late_rows.replay_deliveries(messages, deliveries, scratch)
+    except Stopped:
+        pass
+    for _ in range(2):  # the second run finds nothing new
+        late_rows.replay_deliveries(messages, deliveries, scratch)
+        found = late_rows.read_means_and_late_rows(spark, scratch).withColumn("start", F.unix_seconds("window_start"))
+        got = sorted((r.late, r.start, r.mean, r.message_id) for r in found.collect())
+        # The minute from 0 closes with the first delivery (61), so 59 is late; 130 closes the next one, so 119 is late, twice.
+        assert got == [(False, 0, 5.0, None), (False, 60, 8.0, None), (False, 120, 3.0, None)] + [(True, 0, None, "59")] + [(True, 60, None, "119")] * 2
+
+
+def test_current_table_has_one_row_per_key_after_a_crash(spark, scratch, monkeypatch):
+    from countwise.sources import current
+
+    def update(*rows):
+        changes = spark.createDataFrame(rows, "k int, v string")
+        current.update_current(changes, f"{scratch}/t", ["k"], F.col("k") % 2)
+
+    def rows():
+        return sorted((r.k, r.v) for r in spark.read.parquet(f"{scratch}/t").collect())
+
+    assert current.read_current(spark, f"{scratch}/t", "k int, v string").count() == 0
+    update((1, "a"), (2, "a"), (3, "a"))
+    update((1, "b"), (5, None))
+    assert rows() == [(1, "b"), (2, "a"), (3, "a"), (5, None)]
+    rename = current.rename
+
+    def crash(spark, source, target):
+        if "/merged/" in source:
+            raise OSError("lost")
+        return rename(spark, source, target)
+
+    monkeypatch.setattr(current, "rename", crash)
+    try:
+        update((1, "c"))
+    except OSError:
+        pass
+    monkeypatch.setattr(current, "rename", rename)
+    current.recover_current(spark, f"{scratch}/t")
+    update((1, "c"))
+    assert rows() == [(1, "c"), (2, "a"), (3, "a"), (5, None)]
 
 
 def test_kafka_source_reports_a_missing_connector(spark):
@@ -239,23 +313,6 @@ def test_kafka_source_reports_a_missing_connector(spark):
     pytest.skip("Kafka connector installed; no broker to read from here")
 
 
-def test_await_clock_windows_stops_once_all_are_emitted(spark, scratch):
-    import os
-    import time
-
-    src = f"{scratch}/src"
-    os.makedirs(src)
-    _messages_file(f"{src}/p0.parquet", [("1", "numbers-pb", bytes.fromhex("0806")), ("2", "numbers-pb", bytes.fromhex("080A"))])
-    messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(src)
-    means = windowed.closed_window_means(messages, time_col=None, size="2 seconds", heartbeat=True)
-    q = windowed.append_window_means(means, MEAN_TABLE, f"{scratch}/out", f"{scratch}/ck", once=False, interval="1 second")
-    started = time.monotonic()
-    assert windowed.await_clock_windows(q, window_seconds=2, max_wait_seconds=90)
-    assert time.monotonic() - started < 60
-    assert not q.isActive
-    assert [r.mean for r in windowed.read_window_means(spark, f"{scratch}/out").collect()] == [8.0]
-
-
 def test_named_stream_runs_resume(spark, sf_small):
     import uuid
 
