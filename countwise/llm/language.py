@@ -159,7 +159,8 @@ def train(docs: DataFrame, usable: Column | None = None) -> Models:
     known = docs.where("text is not null and doc_id is not null")
     known = known if usable is None else known.where(usable)
     chosen = sample_per_class(known, F.col("lang").cast("string"), TRAINING_TEXTS).dropDuplicates(["doc_id"])
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").orderBy("label", "doc_id").collect()
+    # The sampled ids go to the scan, so that no other text is exchanged.
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("label", "doc_id").collect()
     texts: dict[str, list[str]] = {}
     for r in rows:
         texts.setdefault(r["label"], []).append(r["text"] or "")
