@@ -131,6 +131,8 @@ def find_copies(docs: DataFrame, text: str = "text", digest: Callable[[Column],
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are kept, one of each group of equal texts, all columns unchanged."""
     docs = in_files(docs)
-    dropped = find_copies(docs).where("locator != keep_locator").select(F.col("locator").alias("_dropped"))
-    rows = located(docs)
-    return rows.join(dropped, rows["locator"] == dropped["_dropped"], "left_anti").drop(rows["locator"])
+    columns = docs.columns
+    dropped = find_copies(docs).where("locator != keep_locator").select("locator.file", "locator.row")
+    dropped = dropped.select(F.col("file").alias("_file"), F.col("row").alias("_row"))
+    rows = docs.select("*", F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return rows.join(dropped, ["_file", "_row"], "left_anti").select(columns)

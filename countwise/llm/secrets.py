@@ -11,8 +11,10 @@ in the texts cannot make its own characters look ordinary.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -66,9 +68,11 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def other_runs(text: str, spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
-    """Long unbroken runs that overlap none of ``spans``."""
+    """Long unbroken runs that overlap none of ``spans``, which are sorted by start."""
+    starts = [start for start, _, _ in spans]
+    furthest = [0, *accumulate((end for _, end, _ in spans), max)]
     runs = [m.span() for m in RUN.finditer(text)]
-    return [(a, b) for a, b in runs if all(b <= start or a >= end for start, end, _ in spans)] if spans else runs
+    return [(a, b) for a, b in runs if furthest[bisect_left(starts, b)] <= a]
 
 
 def transitions(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -191,18 +195,24 @@ def spans_text(secrets: Column) -> Column:
     return F.array_join(parts, ",")
 
 
-def redact(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
-    """``text`` with every secret replaced by ``mark``; overlapping secrets share one mark."""
-    kept = F.aggregate(
-        secrets,
-        F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
-        lambda done, s: F.when(
-            s["start"] >= done["at"],
-            F.struct(
-                F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(mark)).alias("out"),
-                s["end"].alias("at"),
-            ),
-        ).otherwise(F.struct(done["out"].alias("out"), F.greatest(done["at"], s["end"]).alias("at"))),
-        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(secrets) > 0, kept).otherwise(text)
+def _blanked(text: str, spans: list[dict], mark: str) -> str:
+    pieces, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            pieces += [text[at : span["start"]], mark]
+        at = max(at, span["end"])
+    return "".join([*pieces, text[at:]])
+
+
+def _blank_batches(batches: Iterator[pa.RecordBatch], name: str, mark: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            rows = zip(part.column("text").to_pylist(), part.column(name).to_pylist(), strict=True)
+            texts = pa.array([_blanked(t, s, mark) if s else t for t, s in rows], pa.string())
+            yield part.set_column(part.schema.get_field_index("text"), "text", texts)
+
+
+def redact(docs: DataFrame, name: str = "secrets", mark: str = "[secret]") -> DataFrame:
+    """Replace every secret of ``text`` by ``mark``, given the spans in column ``name``; overlapping secrets share one mark."""
+    return docs.mapInArrow(partial(_blank_batches, name=name, mark=mark), docs.schema)
