@@ -1,9 +1,10 @@
 """Byte-pair encoding and decoding with a trained word-level vocabulary.
 
-Words are encoded by speculation: the greedy longest tokens are proposed, and
-vectorised checks test each adjacent pair of proposals for a merge that should
-have crossed their border. Only words with a failing pair are merged step by
-step. Token ids travel as packed little-endian unsigned 32-bit integers.
+Words are encoded by speculation: the greedy longest tokens are proposed for all
+new words in one pass, and vectorised checks test each adjacent pair of proposals
+for a merge that should have crossed their border. Only words with a failing pair
+are merged step by step. What stands between two spaces is encoded once and then
+looked up. Token ids travel as packed little-endian unsigned 32-bit integers.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -21,6 +24,8 @@ from pyspark.sql import types as T
 
 WORD_END = "</w>"
 CACHED_WORDS = 400_000
+#: Added to the code point of a word's last symbol, so that tokens for word ends match only there.
+LAST = 0x1000
 
 
 def _byte_symbols() -> list[str]:
@@ -51,11 +56,29 @@ class Encoder:
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pattern = regex.compile(split)
         self.reserved = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.symbols = str.maketrans({chr(b): s for b, s in enumerate(_byte_symbols())})
         self._load_merges(model["merges"], size)
-        self.fixed = {s: np.array([i], "<u4").tobytes() for s, i in self.special.items()}
+        self._load_symbols(size)
+        # A space sets reserved strings apart from equal ones that lower-casing makes.
+        self.fixed = {" " + s: np.array([i], "<u4").tobytes() for s, i in self.special.items()} | {"": b""}
         self.cache = dict(self.fixed)
 
+    def _load_symbols(self, size: int) -> None:
+        """Tables of single bytes, and the automaton that finds the longest tokens."""
+        symbols = _byte_symbols()
+        self.code_points = np.array([ord(s) for s in symbols], "<u4")
+        #: The token of each byte, within a word and at its end.
+        self.inner = np.array([self.ids[s] for s in symbols])
+        self.last = np.array([self.ids[s + WORD_END] for s in symbols])
+        self.lengths = np.zeros(size, np.int64)
+        self.matcher = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for token, i in self.ids.items():
+            if token.endswith(WORD_END):
+                token = token.removesuffix(WORD_END)
+                token = token[:-1] + chr(ord(token[-1]) + LAST)
+            self.lengths[i] = len(token)
+            self.matcher.add_word(token, i)
+        self.matcher.make_automaton()
+
     def _load_merges(self, merges: list, size: int) -> None:
         pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
         a = np.array([self.ids[x] for x, _ in pairs], np.int64)
@@ -113,35 +136,37 @@ class Encoder:
             top = False
         return apart
 
-    def _propose(self, symbols: str) -> list[int]:
-        """Greedy longest tokens from left to right."""
-        ids, found, at, n = self.ids, [], 0, len(symbols)
-        while at < n:
-            token = ids.get(symbols[at:] + WORD_END) if n - at <= self.longest else None
-            if token is not None:
-                found.append(token)
-                break
-            to = min(n - 1, at + self.longest)
-            while (token := ids.get(symbols[at:to])) is None:
-                to -= 1
-            found.append(token)
-            at = to
-        return found
-
-    def _merge(self, symbols: list[str]) -> list[list[int]]:
+    def _propose(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Greedy longest tokens from left to right, of the words in ``data`` that end at ``ends``."""
+        points = self.code_points[data]
+        points[ends - 1] += LAST
+        found = self.matcher.iter_long(points.tobytes().decode("utf-32-le"))
+        return np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2)[:, 1]
+
+    def _merge(self, data: np.ndarray, start: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Exact merging of many words side by side: each round applies every
-        word's earliest merge, everywhere in that word, until none has one left."""
-        token = np.array([i for s in symbols for i in [*(self.ids[c] for c in s[:-1]), self.ids[s[-1] + WORD_END]]])
-        start = np.concatenate([[0], np.cumsum([len(s) for s in symbols])])
-        while True:
-            ranks = np.full(len(token), self.never)
-            ranks[:-1] = self._merge_rank(token[:-1], token[1:])
-            ranks[start[1:] - 1] = self.never
+        word's earliest merge, everywhere in that word, until none has one left.
+
+        Finished words leave early, as their numbers, their tokens and the bounds of each word's tokens.
+        """
+        token = self.inner[data]
+        token[start[1:] - 1] = self.last[data[start[1:] - 1]]
+        word = np.arange(len(start) - 1)
+        ranks = np.full(len(token), self.never)
+        ranks[:-1] = self._merge_rank(token[:-1], token[1:])
+        ranks[start[1:] - 1] = self.never
+        while len(word):
             earliest = np.minimum.reduceat(ranks, start[:-1])
-            hit = (ranks == np.repeat(earliest, np.diff(start))) & (ranks < self.never)
-            at = np.flatnonzero(hit)
-            if not len(at):
-                return [w.tolist() for w in np.split(token, start[1:-1])]
+            done = earliest == self.never
+            if 4 * done.sum() >= len(done):
+                sizes = np.diff(start)
+                leaves = np.repeat(done, sizes)
+                yield word[done], token[leaves], np.concatenate([[0], np.cumsum(sizes[done])])
+                word, earliest, token, ranks = word[~done], earliest[~done], token[~leaves], ranks[~leaves]
+                start = np.concatenate([[0], np.cumsum(sizes[~done])])
+                if not len(word):
+                    return
+            at = np.flatnonzero((ranks == np.repeat(earliest, np.diff(start))) & (ranks < self.never))
             # In a run such as "aaa" merges overlap; the leftmost comes first, then every other one.
             run = np.concatenate([[True], np.diff(at) > 1])
             first = at[np.maximum.accumulate(np.where(run, np.arange(len(at)), 0))]
@@ -149,38 +174,61 @@ class Encoder:
             token[at] = self.made[ranks[at]]
             kept = np.ones(len(token), bool)
             kept[at + 1] = False
-            start = np.concatenate([[0], np.cumsum(kept)])[start]
-            token = token[kept]
-
-    def learn_words(self, words: set[str]) -> None:
-        """Encode ``words`` together and keep their ids in the cache."""
-        new = [w for w in words if w not in self.cache]
-        if not new:
-            return
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache, new = dict(self.fixed), list(words - self.fixed.keys())
-        words = new
-        symbols = [w.encode().decode("latin-1").translate(self.symbols) for w in words]
-        proposals = [self._propose(s) for s in symbols]
-        flat = np.array([t for p in proposals for t in p], np.int64)
-        ends = np.cumsum([len(p) for p in proposals])
-        inner = np.ones(len(flat), bool)
+            place = np.concatenate([[0], np.cumsum(kept)])
+            start, at, token, ranks = place[start], place[at], token[kept], ranks[kept]
+            # Only pairs with a new token have a new rank.
+            last = np.zeros(len(token), bool)
+            last[start[1:] - 1] = True
+            ranks[at] = self.never
+            changed = np.concatenate([at, at[at > 0] - 1])
+            changed = changed[~last[changed]]
+            ranks[changed] = self._merge_rank(token[changed], token[changed + 1])
+
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its packed ids."""
+        encoded = [w.encode() for w in words]
+        data = np.frombuffer(b"".join(encoded), np.uint8)
+        start = np.concatenate([[0], np.cumsum([len(w) for w in encoded])])
+        tokens = self._propose(data, start[1:])
+        ends = np.searchsorted(np.cumsum(self.lengths[tokens]), start[1:]) + 1
+        inner = np.ones(len(tokens), bool)
         inner[ends - 1] = False
         at = np.flatnonzero(inner)
-        pairs, which = np.unique(flat[at] * self.size + flat[at + 1], return_inverse=True)
-        good = self.whole[flat]
+        pairs, which = np.unique(tokens[at] * self.size + tokens[at + 1], return_inverse=True)
+        good = self.whole[tokens]
         good[at] &= self._compatible(pairs // self.size, pairs % self.size)[which]
-        failed = np.unique(np.searchsorted(ends, np.flatnonzero(~good), "right"))
-        if len(failed):
-            for i, merged in zip(failed.tolist(), self._merge([symbols[i] for i in failed.tolist()]), strict=True):
-                proposals[i] = merged
-        self.cache.update((w, np.array(p, "<u4").tobytes()) for w, p in zip(words, proposals, strict=True))
+        failed = np.zeros(len(words), bool)
+        failed[np.searchsorted(ends, np.flatnonzero(~good), "right")] = True
+        packed, bounds = tokens.astype("<u4").tobytes(), [0, *(4 * ends).tolist()]
+        for i in np.flatnonzero(~failed).tolist():
+            yield words[i], packed[bounds[i] : bounds[i + 1]]
+        sizes, again = np.diff(start), np.flatnonzero(failed)
+        merged = self._merge(data[np.repeat(failed, sizes)], np.concatenate([[0], np.cumsum(sizes[again])]))
+        for which, tokens, bounds in merged:
+            packed, bounds = tokens.astype("<u4").tobytes(), (4 * bounds).tolist()
+            for k, i in enumerate(again[which].tolist()):
+                yield words[i], packed[bounds[k] : bounds[k + 1]]
+
+    def learn(self, runs: set[str]) -> None:
+        """Encode ``runs``, texts without spaces, together and keep their ids in the cache."""
+        new = runs - self.cache.keys()
+        if not new:
+            return
+        if len(self.cache) + len(new) > CACHED_WORDS:
+            self.cache, new = dict(self.fixed), runs - self.fixed.keys()
+        cut = {r: self.pattern.findall(r) for r in new}
+        words = set(chain.from_iterable(cut.values())) - self.cache.keys()
+        if words:
+            self.cache.update(self._encode_words(list(words)))
+        known = self.cache.__getitem__
+        # A word on its own is a run of one word.
+        self.cache.update([(r, b"".join(map(known, ws))) for r, ws in cut.items() if len(ws) != 1 or ws[0] != r])
 
     def split(self, text: str) -> list[str]:
-        """The words that are encoded on their own; reserved strings stay whole."""
+        """What stands between spaces and line ends, which no word crosses."""
         # Lower-casing goes character by character: a capital sigma is never a final one.
         plain = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return self.pattern.findall(plain)
+        return plain.replace("\n", " ").split(" ")
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
@@ -188,12 +236,12 @@ class Encoder:
         for text in texts:
             if self.reserved and self.reserved.search(text):
                 pieces = self.reserved.split(text)
-                cut.append([w for p in pieces for w in ([p] if p in self.special else self.split(p))])
+                cut.append([r for p in pieces for r in ([" " + p] if p in self.special else self.split(p))])
             else:
                 cut.append(self.split(text))
-        self.learn_words(set().union(*cut))
+        self.learn(set().union(*cut))
         known = self.cache.__getitem__
-        return [b"".join(map(known, ws)) for ws in cut]
+        return [b"".join(map(known, runs)) for runs in cut]
 
     def decode(self, packed: bytes) -> str:
         """Token strings joined by spaces, as a vocabulary without a decoder gives them."""
