@@ -1,22 +1,24 @@
-"""Score texts with a Katz back-off model of neighbouring words.
-
-Seen word pairs get Good-Turing discounted relative frequencies. The mass this
-frees goes to unseen pairs in proportion to how frequent the second word is,
-normalised exactly for each first word. That lower-order model gives each word
-its relative frequency, and an unknown word that of a single occurrence.
-
-Texts never meet the whole model. Every task packs its word pairs by the hash of
-the first word, so that one exchange brings all followers of a word together.
-There pairs are counted, and each text's share of the score goes back as sums.
-The second words of each part are joined with the vocabulary for their counts.
-Followers of very frequent words are spread by the second word as well; what is
-then known only in total is added up before scoring.
+"""Score texts with a Katz back-off model of three words in a row.
+
+Seen triples of words get Good-Turing discounted relative frequencies. The mass
+this frees goes to unseen ones in proportion to the model of word pairs, which
+backs off to single words in the same way; each step is normalised exactly. An
+unknown word has the probability of a single occurrence.
+
+Counts of words, and of pairs that begin with a very frequent word, are tables.
+All other counts arise where texts are scored: every task packs its triples by the
+hash of the middle word, so that one exchange brings together all pairs that begin
+with it and all triples around it. Each text's share of the score goes back as sums.
+Triples around a very frequent word are spread by the word before it, and by all
+three words if that pair is very frequent too. What no part then knows on its own
+is looked up in the tables, or added up over all parts before scoring.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from countwise.llm.text_arrays import chunks, mix, words
 START, END = np.uint64(1), np.uint64(2)
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
-#: Followers of words above this share of tokens (256 words at most) are spread over all parts.
+#: Words and pairs above this share of tokens (256 of each at most) are spread over all parts.
 SPREAD = 2.0**-8
 PAIRS_PER_PART = 1 << 21
 #: A block of texts is sent once it holds so many pairs.
@@ -50,55 +52,78 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return code, row
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``word, n``: tokens of the training texts, summed within blocks of texts."""
-    held: list[np.ndarray] = []
+def lines_up(code: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word before each token and the one before that; ``START`` stands before a text."""
+    opens = np.concatenate([[True], row[1:] != row[:-1]])[: len(row)]
+    before = np.where(opens, START, np.roll(code, 1))
+    return before, np.where(opens, START, np.roll(before, 1))
+
+
+def pair_code(first: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """64-bit codes of word pairs."""
+    return mix(mix(first) + word)
+
+
+def _count(batches: Iterator[pa.RecordBatch], firsts: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Counts of words, or of pairs that begin with one of ``firsts``, summed within blocks of texts."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
 
     def flush() -> Iterator[pa.RecordBatch]:
         if held:
-            word, n = np.unique(np.concatenate(held), return_counts=True)
+            first, word = (np.concatenate(x) for x in zip(*held, strict=True))
             held.clear()
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
+            code = word if firsts is None else pair_code(first, word)
+            code, at, n = np.unique(code, return_index=True, return_counts=True)
+            columns = [pa.array(x.view(np.int64)) for x in (code, first[at], word[at])]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(n)], ["code", "first", "word", "n"])
 
     for part in chunks(batches):
-        held.append(tokens(part.column("text"))[0])
-        if sum(map(len, held)) > PAIRS_PER_BLOCK:
+        code, row = tokens(part.column("text"))
+        before = code
+        if firsts is not None:
+            before, _ = lines_up(code, row)
+            chosen = np.isin(before, firsts)
+            before, code = before[chosen], code[chosen]
+        held.append((before, code))
+        if sum(len(h[1]) for h in held) > PAIRS_PER_BLOCK:
             yield from flush()
     yield from flush()
 
 
-def _publish(batches: Iterator[pa.RecordBatch], parts: int, spread: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Word pairs of blocks of texts, packed into one row for each part of the first words' hashes.
+def _publish(batches: Iterator[pa.RecordBatch], parts: int, words_: np.ndarray, pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Triples of blocks of texts, packed into one row for each part of the middle words' hashes.
 
-    One more row for each block, without pairs, lists its documents.
+    ``words_`` and ``pairs`` are the frequent ones, whose triples are spread. One more
+    row for each block, without triples, lists its documents.
     """
-    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
     ids: list[pa.Array] = []
     held_out: list[np.ndarray] = []
     sizes: list[np.ndarray] = []
-    names = ["block", "part", "first", "next", "text", "held_out", "doc_ids", "sizes"]
+    names = ["block", "part", "codes", "at", "text", "held_out", "doc_ids", "sizes"]
     kinds = [pa.string(), pa.int32(), *[pa.binary()] * 4, *[pa.list_(pa.int64())] * 2]
 
     def flush() -> Iterator[pa.RecordBatch]:
         if not ids:
             return
-        before, after, text = (np.concatenate(x) for x in zip(*held, strict=True))
+        earlier, before, after, text = (np.concatenate(x) for x in zip(*held, strict=True))
         out = np.concatenate(held_out)
         documents = pa.concat_arrays(ids)
         block = f"{_stable_name(before, after)}-{len(text)}"
-        by_both = np.isin(before, spread)
-        place = np.where(by_both, mix(before + after), before >> np.uint64(20))
+        place = before >> np.uint64(20)
+        often = np.flatnonzero(np.isin(before, words_))
+        context = pair_code(earlier[often], before[often])
+        place[often] = np.where(np.isin(context, pairs), mix(context + after[often]), context)
         part = (place % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(parts + 1))
         rows = []
         for p in np.flatnonzero(np.diff(cuts)).tolist():
             chosen = order[cuts[p] : cuts[p + 1]]
-            chosen = chosen[np.argsort(before[chosen], kind="stable")]
-            # Each first word is sent once, with the number of its pairs.
-            word, n = np.unique(before[chosen], return_counts=True)
-            first = word.tobytes() + n.astype(np.uint32).tobytes()
-            rows.append([block, p, first, after[chosen].tobytes(), text[chosen].astype(np.uint16).tobytes(), out.tobytes(), None, None])
+            # Each word is sent once; triples refer to it.
+            codes, at = np.unique(np.concatenate([earlier[chosen], before[chosen], after[chosen]]), return_inverse=True)
+            packed = [codes.tobytes(), at.astype(_place_type(len(codes))).tobytes(), text[chosen].astype(np.uint16).tobytes()]
+            rows.append([block, p, *packed, np.packbits(out[text[chosen]]).tobytes(), None, None])
         rows.append([block, len(text) % parts, None, None, None, out.tobytes(), documents.to_pylist(), np.concatenate(sizes).tolist()])
         held.clear(), ids.clear(), held_out.clear(), sizes.clear()
         columns = list(zip(*rows, strict=True))
@@ -108,70 +133,109 @@ def _publish(batches: Iterator[pa.RecordBatch], parts: int, spread: np.ndarray)
         if sum(map(len, ids)) + chunk.num_rows > 65_000 or sum(len(h[0]) for h in held) > PAIRS_PER_BLOCK:
             yield from flush()
         code, row = tokens(chunk.column("text"))
-        before = np.concatenate([[START], code[:-1]])
-        before[np.concatenate([[True], row[1:] != row[:-1]])] = START
-        # Second words are known by 32 bits of their code.
-        held.append((before, code.astype(np.uint32), row + sum(map(len, ids))))
+        before, earlier = lines_up(code, row)
+        held.append((earlier, before, code, row + sum(map(len, ids))))
         ids.append(chunk.column("doc_id"))
         held_out.append(chunk.column("held_out").to_numpy(zero_copy_only=False).astype(bool))
         sizes.append(np.bincount(row, minlength=chunk.num_rows))
     yield from flush()
 
 
+def _place_type(words_: int) -> type:
+    return np.uint16 if words_ <= 1 << 16 else np.uint32
+
+
 def _stable_name(before: np.ndarray, after: np.ndarray) -> str:
     """Name of a block from its pairs, the same if its task runs again."""
-    return f"{int((before * np.uint64(3)).sum()):016x}{int(after.astype(np.uint64).sum()):x}"
+    return f"{int((before * np.uint64(3)).sum()):016x}{int(mix(after + before).sum()):x}"
+
+
+class Frequent(NamedTuple):
+    """What parts cannot count on their own, about frequent words and pairs by their codes."""
+
+    total: int
+    #: How often each frequent word, or pair, stands before another word.
+    words: dict[int, int]
+    pairs: dict[int, int]
+    #: For each frequent word: how many pairs that it begins occur once, twice and so on, and the share of their second words.
+    followers: dict[int, list[float]]
 
 
-class _Pairs:
-    """All pairs of one part, with counts from the training texts."""
+class _Triples:
+    """All triples of one part and the pairs within them, with counts from the training texts."""
 
     def __init__(self, table: pa.Table):
-        rows = [r for r in table.select(["first", "next", "text", "held_out"]).to_pylist() if r["next"]]
-        words_, repeats = [], []
-        for r in rows:
-            n = len(r["first"]) // 12
-            words_.append(np.frombuffer(r["first"], np.uint64, n))
-            repeats.append(np.frombuffer(r["first"], np.uint32, n, 8 * n))
+        rows = [r for r in table.select(["codes", "at", "text", "held_out"]).to_pylist() if r["codes"]]
+        codes = [np.frombuffer(r["codes"], np.uint64) for r in rows]
         self.text = [np.frombuffer(r["text"], np.uint16) for r in rows]
-        trained = [~np.frombuffer(r["held_out"], bool)[t] for r, t in zip(rows, self.text, strict=True)]
-        self.trained = np.concatenate([*trained, np.zeros(0, bool)])
-        self.words, which = np.unique(np.concatenate([*words_, np.zeros(0, np.uint64)]), return_inverse=True)
-        first = np.repeat(which, np.concatenate([*repeats, np.zeros(0, np.uint32)]))
-        following = np.concatenate([np.frombuffer(r["next"], np.uint32) for r in rows] or [np.zeros(0, np.uint32)])
-        #: Different pairs: their first word, second word and count; ``pair`` is the pair at each position.
-        keys, self.pair = np.unique((first.astype(np.uint64) << np.uint64(32)) | following, return_inverse=True)
-        self.first, self.next = (keys >> np.uint64(32)).astype(np.int64), keys.astype(np.uint32)
-        self.count = np.bincount(self.pair[self.trained], minlength=len(keys))
-
-    def follower_figures(self, lower: np.ndarray) -> np.ndarray:
-        """For each first word: seen pairs with count 1 to ``DISCOUNTED``, then the lower-order mass of all seen."""
-        size = len(self.words)
-        seen = [np.bincount(self.first[self.count == r], minlength=size) for r in range(1, DISCOUNTED + 1)]
-        used = self.count > 0
-        return np.stack([*seen, np.bincount(self.first[used], lower[used], size)], 1).astype(float)
-
-
-def _second_words(table: pa.Table) -> pa.Table:
-    """Of one part: each different second word."""
-    following = [np.frombuffer(x, np.uint32) for x in table.column("next").drop_null().to_pylist()]
-    code = np.unique(np.concatenate([*following, np.zeros(0, np.uint32)])).astype(np.int64)
-    return pa.table({"part": pa.array(np.full(len(code), table.column("part")[0].as_py(), np.int32)), "code": code})
-
-
-def lower_order(word: np.ndarray, known: pa.Table, total: int) -> np.ndarray:
-    """Probability of each word without regard to the one before it, from the ``known`` words' counts."""
-    codes, n = known.column("code").to_numpy(), known.column("n").to_numpy()
-    if not len(codes):
-        return np.full(len(word), 1 / (total + 1))
-    order = np.argsort(codes)
-    codes, n = codes[order].astype(np.uint32), n[order]
-    at = np.minimum(np.searchsorted(codes, word), len(codes) - 1)
-    return np.where(codes[at] == word, n[at], 1) / (total + 1)
+        #: Different words; triples and pairs refer to them.
+        self.words, which = np.unique(np.concatenate([*codes, np.zeros(0, np.uint64)]), return_inverse=True)
+        starts = np.cumsum([0, *map(len, codes)])
+        grams = [np.zeros((3, 0), np.int64)]
+        for r, c, start in zip(rows, codes, starts, strict=False):
+            grams.append(which[start + np.frombuffer(r["at"], _place_type(len(c))).astype(np.int64)].reshape(3, -1))
+        earlier, before, after = np.concatenate(grams, axis=1)
+        flags = [np.unpackbits(np.frombuffer(r["held_out"], np.uint8), count=len(t)) for r, t in zip(rows, self.text, strict=True)]
+        trained = np.concatenate([*flags, np.zeros(0, np.uint8)]) == 0
+        size = max(len(self.words), 1)
+        keys, pair = np.unique(before * size + after, return_inverse=True)
+        self.first, self.second = keys // size, keys % size
+        self.pair_count = np.bincount(pair[trained], minlength=len(keys))
+        contexts, context = np.unique(earlier * size + before, return_inverse=True)
+        self.context_words = contexts // size, contexts % size
+        #: The triple at each position; of each triple, its first two words and its last two.
+        keys, self.triple = np.unique(context * size + after, return_inverse=True)
+        self.context, self.pair = keys // size, np.zeros(len(keys), np.int64)
+        self.pair[self.triple] = pair
+        self.count = np.bincount(self.triple[trained], minlength=len(keys))
+
+    def frequent_pairs(self, frequent: Frequent) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs that begin with a frequent word, and their codes."""
+        often = np.isin(self.words, np.array(list(frequent.words), np.int64).view(np.uint64))
+        at = np.flatnonzero(often[self.first])
+        return at, pair_code(self.words[self.first[at]], self.words[self.second[at]])
+
+    def complete(self, known: pa.Table, frequent: Frequent) -> None:
+        """Fill in counts that other parts share: single words, and pairs that begin with a frequent word."""
+        codes, n = known.column("code").to_numpy(), known.column("n").to_numpy()
+        order = np.argsort(codes)
+        codes, n = np.append(codes[order], 0), np.append(n[order], 0)
+
+        def look_up(wanted: np.ndarray) -> np.ndarray:
+            wanted = wanted.view(np.int64)
+            at = np.searchsorted(codes[:-1], wanted)
+            return np.where(codes[at] == wanted, n[at], 0)
+
+        self.word_count = look_up(self.words)
+        at, wanted = self.frequent_pairs(frequent)
+        self.own_pair = np.ones(len(self.first), bool)
+        self.own_pair[at] = False
+        self.pair_count[at] = look_up(wanted)
+        #: How often each word, and each context of two words, stands before another word.
+        self.first_count = np.bincount(self.first, self.pair_count, len(self.words))
+        for i, word in enumerate(self.words.view(np.int64).tolist()):
+            if word in frequent.words:
+                self.first_count[i] = frequent.words[word]
+        self.context_count = np.bincount(self.context, self.count, len(self.context_words[0]))
+        codes = pair_code(*(self.words[x] for x in self.context_words)).view(np.int64)
+        #: Frequent contexts in this part, by code.
+        self.shared = {int(codes[i]): i for i in np.flatnonzero(np.isin(codes, list(frequent.pairs))).tolist()}
+        for code, i in self.shared.items():
+            self.context_count[i] = frequent.pairs[code]
+
+
+def _wanted(frequent: Frequent):
+    def wanted(table: pa.Table) -> pa.Table:
+        """Codes of the words and pairs of one part that are counted in tables."""
+        triples = _Triples(table)
+        code = np.concatenate([triples.words, triples.frequent_pairs(frequent)[1]]).view(np.int64)
+        return pa.table({"part": pa.array(np.full(len(code), table.column("part")[0].as_py(), np.int32)), "code": code})
+
+    return wanted
 
 
 def discounts(kinds: list[float]) -> np.ndarray:
-    """Good-Turing discount of each count, from how many pairs occur once, twice and so on.
+    """Good-Turing discount of each count, from how many n-grams occur once, twice and so on.
 
     Where few or odd counts give no discount between 0 and 1, ``r / (r + 1)`` takes its place.
     """
@@ -185,50 +249,89 @@ def discounts(kinds: list[float]) -> np.ndarray:
     return found
 
 
-def _survey(total: int, spread: np.ndarray):
+def back_off(
+    context: np.ndarray, count: np.ndarray, lower: np.ndarray, seen: np.ndarray, d: np.ndarray, shared: dict[int, list[float]]
+) -> np.ndarray:
+    """Probability of each n-gram's last word after its ``context``.
+
+    ``count`` is the n-gram's, ``seen`` the context's, ``lower`` the last word's
+    probability after a shorter context. For contexts in ``shared``, whose n-grams
+    are not all here, it holds how many occur once, twice and so on, and the sum of
+    their ``lower``.
+    """
+    size, used = len(seen), count > 0
+    kinds = [np.bincount(context[count == r], minlength=size) for r in range(1, DISCOUNTED + 1)]
+    figures = np.stack([*kinds, np.bincount(context[used], lower[used], size)], 1).astype(float)
+    for i, known in shared.items():
+        figures[i] = known
+    # One more than the count keeps some mass for unseen words even if nothing is discounted.
+    freed = 1 + figures[:, :DISCOUNTED] @ ((1 - d[1:]) * np.arange(1, DISCOUNTED + 1))
+    weight = np.where(seen > 0, freed / (seen + 1) / np.maximum(1 - figures[:, DISCOUNTED], 1e-12), 1.0)
+    cut = d[np.where(count <= DISCOUNTED, count, 0)]
+    return np.where(used, cut * count / (seen[context] + 1), weight[context] * lower)
+
+
+def _kinds(count: np.ndarray) -> np.ndarray:
+    """How many of ``count`` are 1, 2 and so on, up to one more than is discounted."""
+    return np.bincount(np.minimum(count, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2].astype(float)
+
+
+def _survey(frequent: Frequent):
     def survey(table: pa.Table, known: pa.Table) -> pa.Table:
-        """Of one part: how many pairs have each count, and the figures of spread first words."""
-        pairs = _Pairs(table)
-        kinds = np.bincount(np.minimum(pairs.count, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
-        at = np.flatnonzero(np.isin(pairs.words, spread))
-        figures = pairs.follower_figures(lower_order(pairs.next, known, total))[at]
-        words_ = [None, *pairs.words[at].view(np.int64).tolist()]
-        return pa.table({"word": pa.array(words_, pa.int64()), "figures": [kinds.astype(float).tolist(), *figures.tolist()]})
+        """Of one part: how many pairs and triples have each count, and the figures of frequent contexts.
+
+        Such a context's figures are how many of its triples have each discounted count,
+        then the summed counts of their last two words, apart for each discounted count.
+        """
+        triples = _Triples(table)
+        triples.complete(known, frequent)
+        codes, figures = [None], [np.concatenate([_kinds(triples.pair_count[triples.own_pair]), _kinds(triples.count)]).tolist()]
+        for code, i in triples.shared.items():
+            at = np.flatnonzero((triples.context == i) & (triples.count > 0))
+            pairs = triples.pair_count[triples.pair[at]]
+            sums = np.bincount(np.where(pairs <= DISCOUNTED, pairs, 0), pairs, DISCOUNTED + 1)
+            codes.append(code)
+            figures.append([*_kinds(triples.count[at])[:DISCOUNTED].tolist(), *sums.tolist(), 0.0])
+        return pa.table({"code": pa.array(codes, pa.int64()), "figures": figures})
 
     return survey
 
 
-def _score(total: int, counts: dict[int, int]):
+def _score(frequent: Frequent):
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
-        """Of one part: each text's sums over its pairs."""
-        pairs = _Pairs(table)
-        totals = {r["word"]: r["figures"] for r in table.column("survey")[0].as_py()}
-        d = discounts(totals[None])
-        lower = lower_order(pairs.next, known, total)
-        figures = pairs.follower_figures(lower)
-        seen = np.bincount(pairs.first, pairs.count, len(pairs.words))
-        for i, word in enumerate(pairs.words.view(np.int64).tolist()):
-            if word in totals:
-                figures[i], seen[i] = totals[word], counts[word]
-        # One more than the count keeps some mass for unseen pairs even if nothing is discounted.
-        freed = 1 + figures[:, :DISCOUNTED] @ ((1 - d[1:]) * np.arange(1, DISCOUNTED + 1))
-        backoff = np.where(seen > 0, freed / (seen + 1) / np.maximum(1 - figures[:, DISCOUNTED], 1e-12), 1.0)
-        cut = d[np.where(pairs.count <= DISCOUNTED, pairs.count, 0)]
-        p = np.where(pairs.count > 0, cut * pairs.count / (seen[pairs.first] + 1), backoff[pairs.first] * lower)
-        log_p, base = np.log10(p)[pairs.pair], np.log10(seen + 0.1)[pairs.first][pairs.pair]
-        is_known = (seen > 0)[pairs.first][pairs.pair]
+        """Of one part: each text's sums over its triples."""
+        triples = _Triples(table)
+        triples.complete(known, frequent)
+        survey = {r["code"]: np.array(r["figures"]) for r in table.column("survey")[0].as_py()}
+        kinds = survey[None][: DISCOUNTED + 1] + sum(np.array(f[: DISCOUNTED + 1]) for f in frequent.followers.values())
+        of_pairs, of_triples = discounts(kinds.tolist()), discounts(survey[None][DISCOUNTED + 1 :].tolist())
+        single = np.maximum(triples.word_count, 1) / (frequent.total + 1)
+        shared = {
+            i: [*frequent.followers[word][:DISCOUNTED], frequent.followers[word][-1]]
+            for i, word in enumerate(triples.words.view(np.int64).tolist())
+            if word in frequent.followers
+        }
+        after_one = back_off(triples.first, triples.pair_count, single[triples.second], triples.first_count, of_pairs, shared)
+        shared = {}
+        for code, i in triples.shared.items():
+            # A triple that was seen ends in a pair that was seen.
+            mass = survey[code][DISCOUNTED : 2 * DISCOUNTED + 1] @ of_pairs / (triples.first_count[triples.context_words[1][i]] + 1)
+            shared[i] = [*survey[code][:DISCOUNTED], mass]
+        p = back_off(triples.context, triples.count, after_one[triples.pair], triples.context_count, of_triples, shared)
+        # Every word but the end stands before another, and as many texts begin as end.
+        seen = triples.first_count[triples.first[triples.pair]]
+        figures = [x[triples.triple] for x in (np.log10(p), np.log10(seen + 0.1), seen > 0)]
         out, at = [], 0
-        blocks = [r for r in table.select(["block", "next", "held_out", "doc_ids", "sizes"]).to_pylist()]
-        texts = iter(pairs.text)
-        for r in blocks:
-            if not r["next"]:
+        texts = iter(triples.text)
+        for r in table.select(["block", "codes", "held_out", "doc_ids", "sizes"]).to_pylist():
+            if not r["codes"]:
                 out.append([r["block"], None, None, None, None, r["held_out"], r["doc_ids"], r["sizes"]])
                 continue
             text = next(texts)
             here = slice(at, at + len(text))
             at += len(text)
             found, which = np.unique(text, return_inverse=True)
-            sums = [np.bincount(which, x[here]) for x in (log_p, base, is_known)]
+            sums = [np.bincount(which, x[here]) for x in figures]
             packed = [found.tobytes(), sums[0].tobytes(), sums[1].tobytes(), sums[2].astype(np.uint32).tobytes()]
             out.append([r["block"], *packed, None, None, None])
         kinds = [pa.string(), *[pa.binary()] * 5, *[pa.list_(pa.int64())] * 2]
@@ -264,6 +367,25 @@ def _total(table: pa.Table) -> pa.Table:
     )
 
 
+def _frequent(learned: DataFrame, vocabulary: DataFrame, total: int) -> tuple[Frequent, DataFrame]:
+    """Figures of frequent words and pairs, and the counts of all pairs that begin with such a word."""
+    words_ = {r["code"]: r["n"] for r in vocabulary.where(F.col("n") > SPREAD * total).collect()}
+    # As many texts begin as end, and nothing follows an end.
+    words_.pop(int(END), None)
+    texts = vocabulary.where(F.col("code") == int(END)).agg(F.sum("n")).first()[0] or 0
+    words_[int(START)] = texts
+    firsts = np.array(sorted(words_), np.int64).view(np.uint64)
+    counted = learned.mapInArrow(partial(_count, firsts=firsts), "code bigint, first bigint, word bigint, n bigint")
+    pairs = staged(counted.groupBy("code", "first", "word").agg(F.sum("n").alias("n")), "pair-counts")
+    contexts = {r["code"]: r["n"] for r in pairs.where((F.col("n") > SPREAD * total) & (F.col("word") != int(END))).collect()}
+    start = np.array([START])
+    contexts[int(pair_code(start, start).view(np.int64)[0])] = texts
+    kinds = [F.count_if(F.col("n") == r).cast("double") for r in range(1, DISCOUNTED + 2)]
+    single = vocabulary.select(F.col("code").alias("word"), F.col("n").alias("single"))
+    followers = pairs.join(single, "word").groupBy("first").agg(F.array(*kinds, F.sum("single") / (total + 1)).alias("figures"))
+    return Frequent(total, words_, contexts, {r["first"]: r["figures"] for r in followers.collect()}), pairs
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
 
@@ -274,34 +396,30 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), held_out.alias("held_out"))
-    counted = rows.where("not held_out").select("text").mapInArrow(_count, "word bigint, n bigint")
-    vocabulary = staged(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    learned = rows.where("not held_out").select("text")
+    schema = "code bigint, first bigint, word bigint, n bigint"
+    vocabulary = staged(learned.mapInArrow(_count, schema).groupBy("code").agg(F.sum("n").alias("n")), "word-counts")
     size = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("kinds")).first()
-    counts = {r["word"]: r["n"] for r in vocabulary.where(F.col("n") > SPREAD * size["n"]).collect()}
-    # As many texts begin as end.
-    ends = vocabulary.where(F.col("word") == int(END)).agg(F.sum("n")).first()[0] or 0
-    counts[int(START)] = ends
-    spread = np.array(sorted(counts), np.int64).view(np.uint64)
+    frequent, pairs = _frequent(learned, vocabulary, size["n"])
+    often, often_pairs = (np.array(sorted(x), np.int64).view(np.uint64) for x in (frequent.words, frequent.pairs))
 
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size["n"] // PAIRS_PER_PART)
-    schema = "block string, part int, first binary, next binary, text binary, held_out binary, doc_ids array<bigint>, sizes array<bigint>"
+    schema = "block string, part int, codes binary, at binary, text binary, held_out binary, doc_ids array<bigint>, sizes array<bigint>"
     # All uses below read the same exchange.
-    published = rows.mapInArrow(partial(_publish, parts=parts, spread=spread), schema).repartition("part")
-    # Second words are known by 32 bits of their code.
-    short = F.col("word").bitwiseAND(F.lit(2**32 - 1)).alias("code")
-    asked = published.groupBy("part").applyInArrow(_second_words, "part int, code bigint")
-    known = asked.join(vocabulary.groupBy(short).agg(F.sum("n").alias("n")), "code").select("part", "code", "n").groupBy("part")
-    surveyed = published.groupBy("part").cogroup(known).applyInArrow(_survey(size["n"], spread), "word bigint, figures array<double>")
-    width = DISCOUNTED + 1
-    figures = F.array(*(F.sum(F.col("figures")[i]) for i in range(width))).alias("figures")
-    survey = surveyed.groupBy("word").agg(figures).agg(F.collect_list(F.struct("word", "figures")).alias("survey"))
+    published = rows.mapInArrow(partial(_publish, parts=parts, words_=often, pairs=often_pairs), schema).repartition("part")
+    asked = published.groupBy("part").applyInArrow(_wanted(frequent), "part int, code bigint")
+    counts = vocabulary.unionByName(pairs.select("code", "n"))
+    known = asked.join(counts, "code").select("part", "code", "n").groupBy("part")
+    surveyed = published.groupBy("part").cogroup(known).applyInArrow(_survey(frequent), "code bigint, figures array<double>")
+    figures = F.array(*(F.sum(F.col("figures")[i]) for i in range(2 * DISCOUNTED + 2))).alias("figures")
+    survey = surveyed.groupBy("code").agg(figures).agg(F.collect_list(F.struct("code", "figures")).alias("survey"))
     # One row of at most 258 entries.
     scored = (
         published.join(F.broadcast(survey), F.lit(True))
         .groupBy("part")
         .cogroup(known)
         .applyInArrow(
-            _score(size["n"], counts),
+            _score(frequent),
             "block string, text binary, score binary, base binary, known binary, held_out binary, doc_ids array<bigint>, sizes array<bigint>",
         )
     )
