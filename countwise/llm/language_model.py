@@ -115,14 +115,18 @@ def _publish(batches: Iterator[pa.RecordBatch], parts: int, words_: np.ndarray,
         context = pair_code(earlier[often], before[often])
         place[often] = np.where(np.isin(context, pairs), mix(context + after[often]), context)
         part = (place % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        cuts = np.searchsorted(part[order], np.arange(parts + 1))
+        by_part = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[by_part], np.arange(parts + 1))
         rows = []
         for p in np.flatnonzero(np.diff(cuts)).tolist():
-            chosen = order[cuts[p] : cuts[p + 1]]
-            # Each word is sent once; triples refer to it.
-            codes, at = np.unique(np.concatenate([earlier[chosen], before[chosen], after[chosen]]), return_inverse=True)
-            packed = [codes.tobytes(), at.astype(_place_type(len(codes))).tobytes(), text[chosen].astype(np.uint16).tobytes()]
+            chosen = by_part[cuts[p] : cuts[p + 1]]
+            # Each word is sent once, the most frequent first; triples refer to it by small numbers.
+            triples = np.concatenate([earlier[chosen], before[chosen], after[chosen]])
+            codes, at, n = np.unique(triples, return_inverse=True, return_counts=True)
+            order = np.argsort(-n, kind="stable")
+            rank = np.empty_like(order)
+            rank[order] = np.arange(len(order))
+            packed = [codes[order].tobytes(), _squeeze(rank[at]), _squeeze(np.diff(text[chosen], prepend=0))]
             rows.append([block, p, *packed, np.packbits(out[text[chosen]]).tobytes(), None, None])
         rows.append([block, len(text) % parts, None, None, None, out.tobytes(), documents.to_pylist(), np.concatenate(sizes).tolist()])
         held.clear(), ids.clear(), held_out.clear(), sizes.clear()
@@ -141,8 +145,16 @@ def _publish(batches: Iterator[pa.RecordBatch], parts: int, words_: np.ndarray,
     yield from flush()
 
 
-def _place_type(words_: int) -> type:
-    return np.uint16 if words_ <= 1 << 16 else np.uint32
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Compress numbers below 2**32, mostly small ones: their high bytes lie together."""
+    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(numbers).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _expand(packed: bytes) -> np.ndarray:
+    n = int.from_bytes(packed[:4], "little")
+    planes = np.frombuffer(pa.decompress(packed[4:], 4 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel().astype(np.int64)
 
 
 def _stable_name(before: np.ndarray, after: np.ndarray) -> str:
@@ -167,13 +179,13 @@ class _Triples:
     def __init__(self, table: pa.Table):
         rows = [r for r in table.select(["codes", "at", "text", "held_out"]).to_pylist() if r["codes"]]
         codes = [np.frombuffer(r["codes"], np.uint64) for r in rows]
-        self.text = [np.frombuffer(r["text"], np.uint16) for r in rows]
+        self.text = [np.cumsum(_expand(r["text"])) for r in rows]
         #: Different words; triples and pairs refer to them.
         self.words, which = np.unique(np.concatenate([*codes, np.zeros(0, np.uint64)]), return_inverse=True)
         starts = np.cumsum([0, *map(len, codes)])
         grams = [np.zeros((3, 0), np.int64)]
-        for r, c, start in zip(rows, codes, starts, strict=False):
-            grams.append(which[start + np.frombuffer(r["at"], _place_type(len(c))).astype(np.int64)].reshape(3, -1))
+        for r, start in zip(rows, starts[:-1], strict=True):
+            grams.append(which[start + _expand(r["at"])].reshape(3, -1))
         earlier, before, after = np.concatenate(grams, axis=1)
         flags = [np.unpackbits(np.frombuffer(r["held_out"], np.uint8), count=len(t)) for r, t in zip(rows, self.text, strict=True)]
         trained = np.concatenate([*flags, np.zeros(0, np.uint8)]) == 0
@@ -206,7 +218,8 @@ class _Triples:
             at = np.searchsorted(codes[:-1], wanted)
             return np.where(codes[at] == wanted, n[at], 0)
 
-        self.word_count = look_up(self.words)
+        #: Words that are not in the table count as single occurrences.
+        self.word_count = np.maximum(look_up(self.words), 1)
         at, wanted = self.frequent_pairs(frequent)
         self.own_pair = np.ones(len(self.first), bool)
         self.own_pair[at] = False
@@ -226,9 +239,9 @@ class _Triples:
 
 def _wanted(frequent: Frequent):
     def wanted(table: pa.Table) -> pa.Table:
-        """Codes of the words and pairs of one part that are counted in tables."""
+        """Codes of the second words and pairs of one part that are counted in tables."""
         triples = _Triples(table)
-        code = np.concatenate([triples.words, triples.frequent_pairs(frequent)[1]]).view(np.int64)
+        code = np.concatenate([triples.words[np.unique(triples.second)], triples.frequent_pairs(frequent)[1]]).view(np.int64)
         return pa.table({"part": pa.array(np.full(len(code), table.column("part")[0].as_py(), np.int32)), "code": code})
 
     return wanted
@@ -305,7 +318,7 @@ def _score(frequent: Frequent):
         survey = {r["code"]: np.array(r["figures"]) for r in table.column("survey")[0].as_py()}
         kinds = survey[None][: DISCOUNTED + 1] + sum(np.array(f[: DISCOUNTED + 1]) for f in frequent.followers.values())
         of_pairs, of_triples = discounts(kinds.tolist()), discounts(survey[None][DISCOUNTED + 1 :].tolist())
-        single = np.maximum(triples.word_count, 1) / (frequent.total + 1)
+        single = triples.word_count / (frequent.total + 1)
         shared = {
             i: [*frequent.followers[word][:DISCOUNTED], frequent.followers[word][-1]]
             for i, word in enumerate(triples.words.view(np.int64).tolist())
@@ -332,7 +345,7 @@ def _score(frequent: Frequent):
             at += len(text)
             found, which = np.unique(text, return_inverse=True)
             sums = [np.bincount(which, x[here]) for x in figures]
-            packed = [found.tobytes(), sums[0].tobytes(), sums[1].tobytes(), sums[2].astype(np.uint32).tobytes()]
+            packed = [found.astype(np.uint16).tobytes(), sums[0].tobytes(), sums[1].tobytes(), sums[2].astype(np.uint32).tobytes()]
             out.append([r["block"], *packed, None, None, None])
         kinds = [pa.string(), *[pa.binary()] * 5, *[pa.list_(pa.int64())] * 2]
         columns = list(zip(*out, strict=True))
@@ -408,7 +421,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     # All uses below read the same exchange.
     published = rows.mapInArrow(partial(_publish, parts=parts, words_=often, pairs=often_pairs), schema).repartition("part")
     asked = published.groupBy("part").applyInArrow(_wanted(frequent), "part int, code bigint")
-    counts = vocabulary.unionByName(pairs.select("code", "n"))
+    counts = vocabulary.where("n > 1").unionByName(pairs.select("code", "n"))
     known = asked.join(counts, "code").select("part", "code", "n").groupBy("part")
     surveyed = published.groupBy("part").cogroup(known).applyInArrow(_survey(frequent), "code bigint, figures array<double>")
     figures = F.array(*(F.sum(F.col("figures")[i]) for i in range(2 * DISCOUNTED + 2))).alias("figures")
