@@ -36,7 +36,7 @@ DISCOUNTED = 5
 SPREAD = 2.0**-8
 PAIRS_PER_PART = 1 << 21
 #: A block of texts is sent once it holds so many pairs.
-PAIRS_PER_BLOCK = 1 << 22
+PAIRS_PER_BLOCK = 1 << 21
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +96,7 @@ def _publish(batches: Iterator[pa.RecordBatch], parts: int, words_: np.ndarray,
     ``words_`` and ``pairs`` are the frequent ones, whose triples are spread. One more
     row for each block, without triples, lists its documents.
     """
-    held: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+    held: list[tuple[np.ndarray, np.ndarray]] = []
     ids: list[pa.Array] = []
     held_out: list[np.ndarray] = []
     sizes: list[np.ndarray] = []
@@ -106,7 +106,9 @@ def _publish(batches: Iterator[pa.RecordBatch], parts: int, words_: np.ndarray,
     def flush() -> Iterator[pa.RecordBatch]:
         if not ids:
             return
-        earlier, before, after, text = (np.concatenate(x) for x in zip(*held, strict=True))
+        after, text = (np.concatenate(x) for x in zip(*held, strict=True))
+        held.clear()
+        before, earlier = lines_up(after, text)
         out = np.concatenate(held_out)
         documents = pa.concat_arrays(ids)
         block = f"{_stable_name(before, after)}-{len(text)}"
@@ -114,7 +116,8 @@ def _publish(batches: Iterator[pa.RecordBatch], parts: int, words_: np.ndarray,
         often = np.flatnonzero(np.isin(before, words_))
         context = pair_code(earlier[often], before[often])
         place[often] = np.where(np.isin(context, pairs), mix(context + after[often]), context)
-        part = (place % np.uint64(parts)).astype(np.int64)
+        part = (place % np.uint64(parts)).astype(np.int32)
+        del place, often, context
         by_part = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[by_part], np.arange(parts + 1))
         rows = []
@@ -126,10 +129,10 @@ def _publish(batches: Iterator[pa.RecordBatch], parts: int, words_: np.ndarray,
             order = np.argsort(-n, kind="stable")
             rank = np.empty_like(order)
             rank[order] = np.arange(len(order))
-            packed = [codes[order].tobytes(), _squeeze(rank[at]), _squeeze(np.diff(text[chosen], prepend=0))]
+            packed = [codes[order].tobytes(), _squeeze(rank[at]), _squeeze(np.diff(text[chosen], prepend=np.uint16(0)))]
             rows.append([block, p, *packed, np.packbits(out[text[chosen]]).tobytes(), None, None])
         rows.append([block, len(text) % parts, None, None, None, out.tobytes(), documents.to_pylist(), np.concatenate(sizes).tolist()])
-        held.clear(), ids.clear(), held_out.clear(), sizes.clear()
+        ids.clear(), held_out.clear(), sizes.clear()
         columns = list(zip(*rows, strict=True))
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
@@ -137,8 +140,7 @@ def _publish(batches: Iterator[pa.RecordBatch], parts: int, words_: np.ndarray,
         if sum(map(len, ids)) + chunk.num_rows > 65_000 or sum(len(h[0]) for h in held) > PAIRS_PER_BLOCK:
             yield from flush()
         code, row = tokens(chunk.column("text"))
-        before, earlier = lines_up(code, row)
-        held.append((earlier, before, code, row + sum(map(len, ids))))
+        held.append((code, (row + sum(map(len, ids))).astype(np.uint16)))
         ids.append(chunk.column("doc_id"))
         held_out.append(chunk.column("held_out").to_numpy(zero_copy_only=False).astype(bool))
         sizes.append(np.bincount(row, minlength=chunk.num_rows))
@@ -186,20 +188,26 @@ class _Triples:
         grams = [np.zeros((3, 0), np.int64)]
         for r, start in zip(rows, starts[:-1], strict=True):
             grams.append(which[start + _expand(r["at"])].reshape(3, -1))
-        earlier, before, after = np.concatenate(grams, axis=1)
+        self.grams = np.concatenate(grams, axis=1)
+        _, before, after = self.grams
         flags = [np.unpackbits(np.frombuffer(r["held_out"], np.uint8), count=len(t)) for r, t in zip(rows, self.text, strict=True)]
-        trained = np.concatenate([*flags, np.zeros(0, np.uint8)]) == 0
+        self.trained = np.concatenate([*flags, np.zeros(0, np.uint8)]) == 0
         size = max(len(self.words), 1)
-        keys, pair = np.unique(before * size + after, return_inverse=True)
+        keys, self.pair_at = np.unique(before * size + after, return_inverse=True)
         self.first, self.second = keys // size, keys % size
-        self.pair_count = np.bincount(pair[trained], minlength=len(keys))
+        self.pair_count = np.bincount(self.pair_at[self.trained], minlength=len(keys))
+
+    def _count_triples(self) -> None:
+        size = max(len(self.words), 1)
+        earlier, before, after = self.grams
         contexts, context = np.unique(earlier * size + before, return_inverse=True)
         self.context_words = contexts // size, contexts % size
         #: The triple at each position; of each triple, its first two words and its last two.
         keys, self.triple = np.unique(context * size + after, return_inverse=True)
         self.context, self.pair = keys // size, np.zeros(len(keys), np.int64)
-        self.pair[self.triple] = pair
-        self.count = np.bincount(self.triple[trained], minlength=len(keys))
+        self.pair[self.triple] = self.pair_at
+        self.count = np.bincount(self.triple[self.trained], minlength=len(keys))
+        del self.grams, self.pair_at
 
     def frequent_pairs(self, frequent: Frequent) -> tuple[np.ndarray, np.ndarray]:
         """Pairs that begin with a frequent word, and their codes."""
@@ -208,7 +216,8 @@ class _Triples:
         return at, pair_code(self.words[self.first[at]], self.words[self.second[at]])
 
     def complete(self, known: pa.Table, frequent: Frequent) -> None:
-        """Fill in counts that other parts share: single words, and pairs that begin with a frequent word."""
+        """Count triples, and fill in what other parts share: single words, and pairs that begin with a frequent word."""
+        self._count_triples()
         codes, n = known.column("code").to_numpy(), known.column("n").to_numpy()
         order = np.argsort(codes)
         codes, n = np.append(codes[order], 0), np.append(n[order], 0)
