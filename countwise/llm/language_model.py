@@ -48,7 +48,8 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = np.cumsum(n + 1) - 1
     inner = np.ones(len(row), bool)
     inner[ends] = False
-    code[inner] = w.code
+    # 48 bits tell the words of any corpus apart, but for a few in a million.
+    code[inner] = w.code >> np.uint64(16)
     return code, row
 
 
@@ -126,10 +127,11 @@ def _publish(batches: Iterator[pa.RecordBatch], parts: int, words_: np.ndarray,
             # Each word is sent once, the most frequent first; triples refer to it by small numbers.
             triples = np.concatenate([earlier[chosen], before[chosen], after[chosen]])
             codes, at, n = np.unique(triples, return_inverse=True, return_counts=True)
-            order = np.argsort(-n, kind="stable")
+            # Words of like frequency stay in order of their codes, so that differences are small.
+            order = np.argsort(-np.frexp(n)[1], kind="stable")
             rank = np.empty_like(order)
             rank[order] = np.arange(len(order))
-            packed = [codes[order].tobytes(), _squeeze(rank[at]), _squeeze(np.diff(text[chosen], prepend=np.uint16(0)))]
+            packed = [_squeeze(np.diff(codes[order], prepend=np.uint64(0)), "<u8"), _squeeze(rank[at]), _squeeze(np.diff(text[chosen], prepend=np.uint16(0)))]
             rows.append([block, p, *packed, np.packbits(out[text[chosen]]).tobytes(), None, None])
         rows.append([block, len(text) % parts, None, None, None, out.tobytes(), documents.to_pylist(), np.concatenate(sizes).tolist()])
         ids.clear(), held_out.clear(), sizes.clear()
@@ -147,16 +149,16 @@ def _publish(batches: Iterator[pa.RecordBatch], parts: int, words_: np.ndarray,
     yield from flush()
 
 
-def _squeeze(numbers: np.ndarray) -> bytes:
-    """Compress numbers below 2**32, mostly small ones: their high bytes lie together."""
-    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _squeeze(numbers: np.ndarray, kind: str = "<u4") -> bytes:
+    """Compress whole numbers, mostly small ones: their high bytes lie together."""
+    planes = numbers.astype(kind).view(np.uint8).reshape(len(numbers), -1).T.tobytes()
     return len(numbers).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _expand(packed: bytes) -> np.ndarray:
-    n = int.from_bytes(packed[:4], "little")
-    planes = np.frombuffer(pa.decompress(packed[4:], 4 * n, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel().astype(np.int64)
+def _expand(packed: bytes, kind: str = "<u4") -> np.ndarray:
+    n, width = int.from_bytes(packed[:4], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed[4:], width * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
 
 
 def _stable_name(before: np.ndarray, after: np.ndarray) -> str:
@@ -180,14 +182,14 @@ class _Triples:
 
     def __init__(self, table: pa.Table):
         rows = [r for r in table.select(["codes", "at", "text", "held_out"]).to_pylist() if r["codes"]]
-        codes = [np.frombuffer(r["codes"], np.uint64) for r in rows]
-        self.text = [np.cumsum(_expand(r["text"])) for r in rows]
+        codes = [np.cumsum(_expand(r["codes"], "<u8")) for r in rows]
+        self.text = [np.cumsum(_expand(r["text"]), dtype=np.int64) for r in rows]
         #: Different words; triples and pairs refer to them.
         self.words, which = np.unique(np.concatenate([*codes, np.zeros(0, np.uint64)]), return_inverse=True)
         starts = np.cumsum([0, *map(len, codes)])
         grams = [np.zeros((3, 0), np.int64)]
         for r, start in zip(rows, starts[:-1], strict=True):
-            grams.append(which[start + _expand(r["at"])].reshape(3, -1))
+            grams.append(which[start + _expand(r["at"]).astype(np.int64)].reshape(3, -1))
         self.grams = np.concatenate(grams, axis=1)
         _, before, after = self.grams
         flags = [np.unpackbits(np.frombuffer(r["held_out"], np.uint8), count=len(t)) for r, t in zip(rows, self.text, strict=True)]
