@@ -130,6 +130,20 @@ def test_similarity_join_equals_brute_force(docs, rows, nothing):
     assert len({i for i in root if root[i] != i}) > 8 and near_dedup.join_similar(nothing).count() == 0
 
 
+@pytest.mark.parametrize("block", [near_dedup.BLOCK_SETS, 5])
+def test_every_link_of_near_copies_counts(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", block)
+    base = [prose(n, n) for n in (120, 900)]
+    texts = [edited(b, c, 40 * i + c) for i, b in enumerate(base) for c in (0, 1, 1, *range(1, 12))]
+    texts += [None, "", "alone", prose(200, 5)]
+    sets = [shingles(t) for t in texts]
+    similar = [[bool(x) and 100 * len(x & y) >= 80 * len(x | y) for y in sets] for x in sets]
+    expected = {i: max(0, sum(row) - 1) for i, row in enumerate(similar)}
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.n_links for r in near_dedup.join_similar(docs).collect()} == expected
+    assert max(expected.values()) > 8 and len(set(expected.values())) > 4
+
+
 @pytest.mark.parametrize("common", [False, True])
 def test_similar_sets_always_share_a_key(common):
     rng = np.random.default_rng(8)
