@@ -334,6 +334,14 @@ def test_toxicity_on_held_out_texts(spark, nothing):
     assert toxicity.score_toxicity(nothing, toxicity.train(nothing, labels)).count() == 0
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # A rare language among many others has just enough examples for a threshold of its own.
+    rows = [(i, f"{VOCABULARY[i % 300]} {'mean' if i % 2 else 'kind'} words", "rare" if i < 50 else "en", None, 0) for i in range(12_000)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(12_000)], "doc_id bigint, toxic int")
+    net = toxicity.train(spark.createDataFrame(rows, SCHEMA), labels)
+    assert set(net.thresholds) == {"rare", "en"}
+
+
 def test_language_of_held_out_texts(spark, nothing):
     def text(letters, seed):
         rng = np.random.default_rng(seed)
