@@ -244,6 +244,25 @@ def plain_back_off(texts):
     return p, [w for w, in grams[0]]
 
 
+def test_triples_are_counted_alike_in_one_or_two_sorts():
+    rng = np.random.default_rng(9)
+    grams, trained = rng.integers(0, 12, (3, 3000)), rng.random(3000) < 0.8
+
+    def counts(size):
+        triples = object.__new__(language_model._Triples)
+        triples.words = np.zeros(size, np.uint64)
+        triples._count(grams, trained)
+        pairs = list(zip(triples.first.tolist(), triples.second.tolist(), strict=True))
+        contexts = list(zip(*(x.tolist() for x in triples.context_words), strict=True))
+        of_triples = {(*contexts[c], pairs[p][1]): n for c, p, n in zip(triples.context, triples.pair, triples.count, strict=True)}
+        return {k: n for k, n in of_triples.items() if n}, {k: n for k, n in zip(pairs, triples.pair_count, strict=True) if n}
+
+    learned = [tuple(g) for g in grams[:, trained].T.tolist()]
+    wanted = Counter(learned), Counter(g[1:] for g in learned)
+    # Three numbers below the second size no longer fit in 64 bits.
+    assert counts(12) == wanted and counts(1 << 22) == wanted
+
+
 START = object()
 
 
