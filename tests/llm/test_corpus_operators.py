@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -400,3 +401,21 @@ def test_word_hashes_follow_the_text():
     w = language_model.words(pa.array(["The the\tTHE", None, "été", ""]))
     assert len(set(w.code[:3].tolist())) == 1 and w.bounds.tolist() == [0, 3, 3, 4, 4]
     assert hashlib.sha256(w.code.tobytes()).digest() == hashlib.sha256(language_model.words(pa.array(["the the the", "", "été"])).code.tobytes()).digest()
+
+
+def test_tasks_over_texts_need_little_memory():
+    texts = [prose(400, i) for i in range(2500)]
+    columns = {"doc_id": range(len(texts)), "text": texts, "label": pa.array([i % 2 for i in range(len(texts))], pa.int32())}
+    batch = pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in columns.items()})
+    tasks = [
+        (near_dedup._measure, 16),
+        (partial(near_dedup._publish, common=np.zeros(near_dedup.COUNTERS, bool), parts=8), 48),
+        (toxicity._count_features, 20),
+    ]
+    for task, most in tasks:
+        tracemalloc.start()
+        for _ in task([batch]):
+            pass
+        peak = tracemalloc.get_traced_memory()[1] / 1e6
+        tracemalloc.stop()
+        assert peak < most, task
