@@ -419,3 +419,23 @@ def test_tasks_over_texts_need_little_memory():
         peak = tracemalloc.get_traced_memory()[1] / 1e6
         tracemalloc.stop()
         assert peak < most, task
+
+
+def peak_mb(run) -> float:
+    tracemalloc.start()
+    run()
+    peak = tracemalloc.get_traced_memory()[1] / 1e6
+    tracemalloc.stop()
+    return peak
+
+
+def test_comparing_the_keys_of_a_part_needs_little_memory():
+    rng = np.random.default_rng(3)
+    blocks = [(0, rng.integers(-(2**31), 2**31, 100_000), rng.integers(0, 4000, 100_000), rng.integers(0, 2**60, 4000)) for _ in range(20)]
+    kinds = (np.int32, np.uint16, np.int64)
+    columns = zip(*[(part, *(x.astype(k).tobytes() for x, k in zip(packed, kinds, strict=True))) for part, *packed in blocks], strict=True)
+    table = pa.table([pa.array(c) for c in columns], near_dedup.PUBLISHED)
+    assert peak_mb(lambda: near_dedup._shared(table)) < 24
+    # Each key that two sets share is reported for both.
+    keys = np.concatenate([b[1] for b in blocks])
+    assert sum(len(k) for k in near_dedup._shared(table).column("keys").to_pylist()) == sum(n for n in Counter(keys.tolist()).values() if n > 1)
