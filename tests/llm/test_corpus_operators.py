@@ -439,3 +439,17 @@ def test_comparing_the_keys_of_a_part_needs_little_memory():
     # Each key that two sets share is reported for both.
     keys = np.concatenate([b[1] for b in blocks])
     assert sum(len(k) for k in near_dedup._shared(table).column("keys").to_pylist()) == sum(n for n in Counter(keys.tolist()).values() if n > 1)
+
+
+def test_scoring_the_triples_of_a_part_needs_little_memory():
+    texts = [prose(400, i) for i in range(2500)]
+    held_out = pa.array([i % 10 == 0 for i in range(len(texts))])
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(len(texts))), "text": pa.array(texts), "held_out": held_out})
+    none = np.zeros(0, np.uint64)
+    table = pa.Table.from_batches(language_model._publish([batch], 1, none, none))
+    frequent = language_model.Frequent(1_000_000, {}, {}, {})
+    known = pa.table({"code": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+    survey = language_model._survey(frequent)(table, known).to_pylist()
+    surveyed = table.append_column("survey", pa.array([survey] * table.num_rows))
+    assert peak_mb(lambda: language_model._survey(frequent)(table, known)) < 90
+    assert peak_mb(lambda: language_model._score(frequent)(surveyed, known)) < 100
