@@ -81,6 +81,14 @@ def test_encoding_equals_the_library_and_decodes(docs, rows, nothing, vocabulary
     assert len(found) == len(rows) and bpe.encode(nothing, vocabulary).count() == 0
 
 
+def test_words_seen_before_are_not_encoded_again(vocabulary, monkeypatch):
+    tool = bpe.Encoder(vocabulary)
+    texts = [" ".join(map(str, range(n, n + 250_000))) for n in (0, 250_000)]
+    first = [tool.encode_all([t]) for t in texts]
+    monkeypatch.setattr(tool, "_propose", None)
+    assert [tool.encode_all([t]) for t in texts] == first
+
+
 def test_packing_is_gapless_and_tight(docs, rows, nothing, vocabulary):
     tool = Tokenizer.from_file(vocabulary)
     placed = packing.pack(docs, vocabulary, capacity=256).collect()
