@@ -8,6 +8,7 @@ import re
 import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache, partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from countwise.llm import bpe, exact_dedup, language, language_model, near_dedup, packing, quality, secrets, sharding, toxicity
+from countwise.llm import bpe, exact_dedup, language, language_model, near_dedup, packing, quality, secrets, sharding, text_arrays, toxicity
 from countwise.llm.components import connected
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -437,6 +438,21 @@ def peak_mb(run) -> float:
     return peak
 
 
+def test_tasks_give_their_memory_back():
+    def held() -> int:
+        return int(re.search(r"Anonymous: +(\d+)", Path("/proc/self/smaps_rollup").read_text())[1]) // 1024
+
+    def batches():
+        made = [pa.RecordBatch.from_pydict({"text": [f"{i} " * 4000] * 1000}) for i in range(10, 30)]
+        while made:
+            yield made.pop()
+
+    before = held()
+    for part in text_arrays.chunks(batches()):
+        assert part.num_rows
+    assert held() - before < 60
+
+
 def test_comparing_the_keys_of_a_part_needs_little_memory():
     rng = np.random.default_rng(3)
     blocks = [(0, rng.integers(-(2**31), 2**31, 100_000), rng.integers(0, 4000, 100_000), rng.integers(0, 2**60, 4000)) for _ in range(20)]
